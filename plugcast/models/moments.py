@@ -1,0 +1,102 @@
+"""The sufficient statistics of a linear model, gathered in one pass over the train rows."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from plugcast.columns import LOCATION, SERIES, STATION
+from plugcast.functions.arrays import from_matrix, to_matrix
+from plugcast.features.examples import INPUTS
+from plugcast.models.fitted import Model, Predictor, Scorer
+from plugcast.models.preparation import Training, join_categories
+from plugcast.operators.partials import PARTIAL, add_up, packed
+from plugcast.runtime import checkpoint, lookup_table
+
+LEVEL_COLUMNS = ("station_level", "location_level")
+
+# A feature that varies by less than this is constant but for rounding noise.
+MIN_SPREAD = 1e-12
+
+
+@dataclass(frozen=True)
+class Linear(Predictor):
+    """An intercept plus a weighted sum of the inputs."""
+
+    intercept: float
+    weights: np.ndarray
+
+    def predict(self, inputs: np.ndarray) -> np.ndarray:
+        return self.intercept + self.weights @ inputs
+
+    def predict_variants(self, inputs: np.ndarray, swaps: Iterable[tuple[int, np.ndarray]]) -> Iterator[np.ndarray]:
+        unchanged = self.predict(inputs)
+        return (unchanged + self.weights[row] * (inputs[row, order] - inputs[row]) for row, order in swaps)
+
+
+@dataclass(frozen=True)
+class Moments:
+    """Sums over the vectors v = (1, features minus their fill values, target) of all train rows.
+
+    `series` has the sum of v in `totals` for each series, with the levels of its station and location; a
+    series may be spread over a few rows. `standardize @ v` has the features centred and scaled, and `gram`
+    is the sum of the outer products of those standardised vectors.
+    """
+
+    training: Training
+    gram: np.ndarray
+    standardize: np.ndarray
+    series: DataFrame
+
+    @staticmethod
+    def of(training: Training) -> Moments:
+        rows = training.train.rows.selectExpr(*SERIES, INPUTS, f"double({training.target}) AS target")
+        schema = f"{STATION} string, {LOCATION} string, totals array<double>, {PARTIAL} binary"
+        sums = checkpoint(rows.mapInArrow(_summing_task(training.positions, training.fills), schema))
+        size = len(training.features) + 2
+        products = add_up(sums.where(f"{PARTIAL} IS NOT NULL").select(PARTIAL), sums.rdd.getNumPartitions())
+        products = products.reshape(size, size)
+
+        means = products[0, 1:-1] / training.row_count
+        spreads = np.sqrt(np.maximum(np.diag(products)[1:-1] / training.row_count - means**2, 0))
+        spreads[spreads < MIN_SPREAD] = 1
+        standardize = np.diag([1, *(1 / spreads), 1]).astype(float)
+        standardize[1:-1, 0] = -means / spreads
+
+        series = join_categories(sums.where(f"{PARTIAL} IS NULL"), training.levels, "level", LEVEL_COLUMNS)
+        gram = standardize @ products @ standardize.T
+        return Moments(training, gram, standardize, checkpoint(series.select(*LEVEL_COLUMNS, "totals")))
+
+    def model(self, coefficients: np.ndarray, effects: DataFrame) -> Model:
+        """The model with this intercept and these standardised coefficients, and a `value` per `level`."""
+        training = self.training
+        shifted = coefficients @ self.standardize[:-1, :-1]
+        linear = Linear(float(shifted[0] - shifted[1:] @ training.fills), np.r_[shifted[1:], np.ones(len(SERIES))])
+        categories = lookup_table(training.levels.join(effects, "level").select("column_name", "category", "value"))
+        return Model(training.target, Scorer(training.features, training.fills, linear), categories)
+
+
+def _summing_task(positions: list[int], fills: np.ndarray):
+    """A task that emits the sums per series of each batch, and at its end one row of summed products."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        products = np.zeros((len(positions) + 2,) * 2)
+        for batch in filter(len, batches):
+            shifted = np.nan_to_num(to_matrix(batch[INPUTS])[:, positions] - fills, nan=0, posinf=0, neginf=0)
+            vectors = np.column_stack([np.ones(len(batch)), shifted, batch["target"].to_numpy()])
+            products += vectors.T @ vectors
+
+            series = batch.select(SERIES).to_pandas().groupby(list(SERIES), dropna=False).ngroup().to_numpy()
+            order = np.argsort(series, kind="stable")
+            starts = np.flatnonzero(np.diff(series[order], prepend=-1))
+            keys = {key: batch[key].take(order[starts]) for key in SERIES}
+            totals = from_matrix(np.add.reduceat(vectors[order], starts))
+            yield pa.record_batch({**keys, "totals": totals, PARTIAL: pa.nulls(len(starts), pa.binary())})
+        no_series = {key: pa.nulls(1, pa.string()) for key in SERIES}
+        yield pa.record_batch({**no_series, "totals": from_matrix(np.empty((1, 0))), PARTIAL: packed(products)})
+
+    return run

@@ -1,0 +1,19 @@
+"""Publish an hourly station forecast together with its daily and network totals."""
+
+from pyspark.sql import DataFrame
+
+from plugcast.columns import FORECAST_HOUR, SERIES
+from plugcast.operators.forecast_reports import network_forecast, ranked_station_days
+from plugcast.sources.results import ResultFolder
+
+
+def publish_forecast(forecast: DataFrame, results: ResultFolder) -> DataFrame:
+    """Write the three forecast tables and return the hourly one."""
+    results.write_csvs(
+        {
+            "station_hour_forecast": forecast.orderBy(FORECAST_HOUR, *SERIES),
+            "station_daily_forecast": lambda: ranked_station_days(forecast).orderBy("forecast_date", "day_rank"),
+            "network_hour_forecast": network_forecast(forecast).orderBy(FORECAST_HOUR),
+        }
+    )
+    return forecast
