@@ -1,21 +1,18 @@
-"""Compute features for every row of a panel with window functions.
+"""Compute features for every row of a panel.
 
-All series windows are partitioned by the series or by something finer, so they share one shuffle. No
-feature looks at the current row: a row's features never depend on its own measures.
+All series windows are partitioned by the series or by something finer, so they share the panel's shuffle.
 """
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plugcast.columns import HISTORY, HOUR, SERIES
+from plugcast.columns import HISTORY, HOUR, PANEL_KEY, require_columns
+from plugcast.features import windows
 from plugcast.features.kinds import (
-    ANY_HOUR,
-    MIN_LEVEL_HOURS,
     Calendar,
     Feature,
     FeatureSet,
@@ -31,52 +28,41 @@ from plugcast.features.kinds import (
 from plugcast.operators.panel import network_load
 from plugcast.runtime import checkpoint, keep_wide_stages_compiled
 
-EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
-# Moving windows are put together from pieces of an hour, a quarter day, a day or a week.
-PIECE_HOURS = (1, 6, 24, 168)
-
 # Network features are broadcast up to this many hours (about 20 years, 50 MB), and shuffled beyond it.
 MAX_BROADCAST_HOURS = 175_000
 
-# Over one smoothing block, weights fall by a factor between e^40 (below double precision) and e^600.
-BLOCK_DECAY_RANGE = (40, 600)
-# The block length that satisfies this for every span from 12 to 168 hours, so that they share a window.
-COMMON_BLOCK_HOURS = 144 * 24
-
 
 def with_features(panel: DataFrame, features: FeatureSet) -> DataFrame:
     """Add the named features to a gap-free panel.
 
-    Network-wide features read the panel a second time, so pass a checkpointed panel when using them.
+    Network-wide features read the panel a second time, so build it on a checkpoint when using them.
     """
+    require_columns(panel, PANEL_KEY)
     keep_wide_stages_compiled(panel.sparkSession)
     column_of = {feature: f"_f{number}" for number, feature in enumerate(ingredients(features.values()))}
 
-    def of_kind(kind: type, network_wide: bool = False) -> dict:
-        return {f: name for f, name in column_of.items() if isinstance(f, kind) and is_network_wide(f) == network_wide}
+    def of_kind(kind: type) -> dict:
+        return {f: name for f, name in column_of.items() if isinstance(f, kind) and not is_network_wide(f)}
 
-    # Steps that sort the rows come first, while the rows are still narrow.
-    blocks, block_sums, levels = _smoothing_steps(of_kind(Smoothed))
-    slots, slot_means, overall_means = _slot_mean_steps(of_kind(SlotMean))
-    frame = reduce(_add, (blocks, block_sums, slots, slot_means, levels | overall_means), panel)
-    frame = _with_recent_history(frame, of_kind(Lag | Rolling), SERIES)
-    frame = _with_network_history(frame, panel, of_kind(Lag | Rolling, network_wide=True))
-    frame = _add(frame, {name: feature.sql for feature, name in of_kind(Calendar).items()})
+    numbering = {} if HISTORY in panel.columns else {HISTORY: f"row_number() {windows.over()} - 1"}
+    blocks, block_sums, levels = windows.smoothing_steps(of_kind(Smoothed))
+    slots, slot_means, overall_means = windows.slot_mean_steps(of_kind(SlotMean))
+    hour_pieces, *merges, moving = windows.moving_steps(of_kind(Rolling))
+    lags = {name: windows.direct_sql(feature) for feature, name in of_kind(Lag).items()}
+    calendar = {name: feature.sql for feature, name in of_kind(Calendar).items()}
+
+    # Steps that sort the rows come first, while rows are narrow, and those that add most columns come last.
+    steps = [numbering, blocks, block_sums | slots, slot_means, levels | overall_means | hour_pieces, *merges]
+    frame = reduce(_add, [*steps, moving | lags | calendar], panel)
+    frame = _with_network_history(frame, panel, {f: name for f, name in column_of.items() if is_network_wide(f)})
 
     combined = {name: _combine(f, column_of) for name, f in features.items() if f not in column_of}
     named = (f"{column_of.get(feature, name)} AS {name}" for name, feature in features.items())
     return frame.withColumns(combined).selectExpr(*panel.columns, *named)
 
 
-def _add(frame: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
-    if not expressions:
-        return frame
-    return frame.selectExpr("*", *(f"{sql} AS {name}" for name, sql in expressions.items()))
-
-
-def _over(keys: Sequence[str], rows: str = "") -> str:
-    return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {HOUR} {rows})"
+def _add(frame: DataFrame, step: windows.Step) -> DataFrame:
+    return frame.selectExpr("*", *(f"{sql} AS {name}" for name, sql in step.items())) if step else frame
 
 
 def _combine(feature: Feature, column_of: Mapping[Feature, str]) -> Column:
@@ -89,122 +75,20 @@ def _combine(feature: Feature, column_of: Mapping[Feature, str]) -> Column:
     return F.try_divide(total, reduce(add, (operand.isNotNull().cast("int") for operand in operands)))
 
 
-def _with_recent_history(frame: DataFrame, wanted: Mapping[Lag | Rolling, str], keys: Sequence[str]) -> DataFrame:
-    """Lags and moving statistics.
-
-    Spark rereads a sliding frame for every row, 336 values for a two-week window. Here a window is
-    merged from lagged summaries of a few shorter ones instead. Nothing is ever subtracted from a sum, so
-    a span of zeros gives exactly 0.
-    """
-    windows = {(feature.measure, feature.hours) for feature in wanted if isinstance(feature, Rolling)}
-    for piece in reversed(PIECE_HOURS[1:]):
-        windows |= {(measure, piece) for measure, hours in windows if _piece_hours(hours) == piece}
-    for piece in PIECE_HOURS:
-        level = sorted((measure, hours) for measure, hours in windows if _piece_hours(hours) == piece)
-        frame = _with_window_summaries(frame, level, piece, keys)
-
-    def sql(feature: Lag | Rolling) -> str:
-        if isinstance(feature, Lag):
-            return f"double(lag({feature.measure}, {feature.hours}) {_over(keys)})"
-        window, known = f"_{feature.measure}_{feature.hours}", f"least({HISTORY}, {feature.hours})"
-        derived = {"mean": f"{window}_sum / {known}", "std": f"sqrt({window}_squares / ({known} - 1))"}
-        value = derived.get(feature.statistic, f"{window}_{feature.statistic}")
-        return f"IF({HISTORY} >= {feature.min_hours}, {value}, NULL)"
-
-    return _add(frame, {name: sql(feature) for feature, name in wanted.items()})
-
-
-def _piece_hours(hours: int) -> int:
-    return max(piece for piece in PIECE_HOURS if piece == 1 or (piece < hours and hours % piece == 0))
-
-
-def _with_window_summaries(
-    frame: DataFrame, windows: Sequence[tuple[str, int]], piece: int, keys: Sequence[str]
-) -> DataFrame:
-    """Sum, minimum, maximum and squared deviations of each (measure, hours), merged from equal pieces.
-
-    A piece that lies before the start of the series is null and takes no part.
-    """
-
-    def of(part: str, summary: str) -> str:
-        return part if piece == 1 else f"{part}_{summary}"
-
-    pieces, totals, spreads = {}, {}, {}
-    for measure, hours in windows:
-        window = f"_{measure}_{hours}"
-        parts = {back: f"_{measure}_{piece}_back{back}" for back in range(0, hours, piece)}
-        for back, part in parts.items():
-            if piece == 1:
-                pieces[part] = f"double(lag({measure}, {back + 1}) {_over(keys)})"
-                continue
-            for summary in ("sum", "min", "max", "squares"):
-                newest = f"_{measure}_{piece}_{summary}"
-                pieces[f"{part}_{summary}"] = f"lag({newest}, {back}) {_over(keys)}" if back else newest
-        totals[f"{window}_sum"] = " + ".join(f"coalesce({of(part, 'sum')}, 0D)" for part in parts.values())
-        totals[f"{window}_min"] = f"least(NULL, {', '.join(of(part, 'min') for part in parts.values())})"
-        totals[f"{window}_max"] = f"greatest(NULL, {', '.join(of(part, 'max') for part in parts.values())})"
-        mean = f"{window}_sum / greatest(least({HISTORY}, {hours}), 1)"
-        squares = []
-        for back, part in parts.items():
-            size = f"least({HISTORY} - {back}, {piece})"
-            around_mean = f"{part}_squares + {size} * pow({part}_sum / {size} - {mean}, 2)"
-            squares.append(f"IF({HISTORY} > {back}, {f'pow({part} - {mean}, 2)' if piece == 1 else around_mean}, 0D)")
-        spreads[f"{window}_squares"] = " + ".join(squares)
-    return reduce(_add, (pieces, totals, spreads), frame).drop(*pieces)
-
-
-def _slot_mean_steps(wanted: Mapping[SlotMean, str]) -> tuple[dict, dict, dict]:
-    """The columns that number the slots, the means within them, and the means over all hours."""
-    slots, slot_means, overall_means = {}, {}, {}
-    divisions = list(dict.fromkeys(feature.slots for feature in wanted))
-    for feature, name in wanted.items():
-        keys, means = SERIES, overall_means
-        if feature.slots != ANY_HOUR:
-            slot = f"_slot{divisions.index(feature.slots)}"
-            # Led by a hash, the sort settles most comparisons without reading the names.
-            slots |= {slot: feature.slots.sql, f"{slot}_hash": f"hash({', '.join(SERIES)}, {feature.slots.sql})"}
-            keys, means = (f"{slot}_hash", slot, *SERIES), slot_means
-        over = _over(keys, EARLIER_ROWS)
-        means[name] = f"IF(count(*) {over} >= {MIN_LEVEL_HOURS}, avg({feature.measure}) {over}, NULL)"
-    return slots, slot_means, overall_means
-
-
-def _smoothing_steps(wanted: Mapping[Smoothed, str]) -> tuple[dict, dict, dict]:
-    """Exponential smoothing as a running sum of values with growing weights.
-
-    The weights would overflow on a long series, so they restart in every block of rows and the previous
-    block's sum is carried over. Anything older than that weighs less than a double can resolve.
-    """
-    least_decay, most_decay = BLOCK_DECAY_RANGE
-    blocks, sums, levels = {}, {}, {}
-    for feature, name in wanted.items():
-        rate = -math.log1p(-feature.gain)
-        size = min(max(COMMON_BLOCK_HOURS, math.ceil(least_decay / rate)), math.floor(most_decay / rate))
-        place = f"{HISTORY} % {size}"
-        growth = f"exp({rate}D * ({place} - {size // 2}))"
-        blocks[f"_block{size}"] = f"{HISTORY} DIV {size}"
-        term = f"{feature.measure} * IF({HISTORY} = 0, 1D, {feature.gain}D) * {growth}"
-        sums[f"{name}_sum"] = f"sum({term}) {_over([*SERIES, f'_block{size}'], 'ROWS UNBOUNDED PRECEDING')}"
-        this_block = f"IF({place} = 0, 0D, lag({name}_sum) {_over(SERIES)})"
-        last_block = f"last(IF({place} = {size - 1}, {name}_sum, NULL), true) {_over(SERIES, EARLIER_ROWS)}"
-        carried = f"coalesce({last_block}, 0D) * {math.exp(-rate * size)}D"
-        level = f"({this_block} + {carried}) / ({growth} * {1 - feature.gain}D)"
-        levels[name] = f"IF({HISTORY} >= {MIN_LEVEL_HOURS}, {level}, NULL)"
-    return blocks, sums, levels
-
-
 def _with_network_history(frame: DataFrame, panel: DataFrame, wanted: Mapping[Lag | Rolling, str]) -> DataFrame:
-    """Join lags and moving means of the network's hourly totals, which are computed a year at a time."""
+    """Join lags and moving means of the network's hourly totals. A task takes one year and its lead-in."""
     if not wanted:
         return frame
-    hourly = checkpoint(network_load(panel).withColumn("_year", F.year(HOUR)))
-    hours_in = dict(hourly.groupBy("_year").count().collect())
+    hourly = checkpoint(network_load(panel).withColumn("year", F.year(HOUR)))
+    hours_in = dict(hourly.groupBy("year").count().collect())
     served = _years_served(hours_in, reach=max(feature.hours for feature in wanted))
     lookup = ", ".join(f"{year}, array({', '.join(map(str, years))})" for year, years in served.items())
-    with_lead_in = _add(hourly, {"_served": f"explode(map({lookup})[_year])" if served else "_year"})
-    numbered = _add(with_lead_in, {HISTORY: f"row_number() {_over(['_served'])} - 1"})
-    history = _with_recent_history(numbered, wanted, ["_served"]).where("_served = _year")
-    history = history.select(HOUR, *wanted.values())
+    history = (
+        _add(hourly, {"served": f"explode(map({lookup})[year])" if served else "year"})
+        .transform(_add, {name: windows.direct_sql(feature, ["served"]) for feature, name in wanted.items()})
+        .where("served = year")
+        .select(HOUR, *wanted.values())
+    )
     return frame.join(F.broadcast(history) if sum(hours_in.values()) <= MAX_BROADCAST_HOURS else history, HOUR, "left")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plugcast.columns import SERIES, require_columns
-from plugcast.functions.arrays import to_matrix
+from plugcast.functions.arrays import double_sql, to_matrix
 from plugcast.features.examples import INPUTS, Examples
 from plugcast.models.preparation import join_categories
 
@@ -96,18 +96,20 @@ def with_category_values(rows: DataFrame, categories: DataFrame | None, unseen_v
     if categories is None:
         return rows.withColumn(name, F.array_repeat(F.lit(unseen_value), len(SERIES)))
     parts = [f"_{key}_value" for key in SERIES]
-    values = F.array(*(F.coalesce(part, F.lit(unseen_value)) for part in parts))
-    return join_categories(rows, categories, "value", parts).select(*rows.columns, values.alias(name))
+    values = ", ".join(f"coalesce({part}, {double_sql(unseen_value)})" for part in parts)
+    return join_categories(rows, categories, "value", parts).select(*rows.columns, F.expr(f"array({values}) AS {name}"))
 
 
 def predict(examples: Examples, models: Mapping[str, Model]) -> Examples:
     """Add each model's raw prediction under its name. All models share one pass over the rows."""
-    rows, predictions = examples.rows, []
-    for number, (name, model) in enumerate(models.items()):
-        category_values = f"_{CATEGORY_VALUES}{number}"
-        rows = model.with_category_values(rows, category_values)
+    rows, joined, predictions = examples.rows, {}, []
+    for name, model in models.items():
+        lookup = (id(model.categories), model.unseen_value)
+        if lookup not in joined:
+            joined[lookup] = f"_{CATEGORY_VALUES}{len(joined)}"
+            rows = model.with_category_values(rows, joined[lookup])
         score = _scoring_function(model.scorer, examples.positions(model.features))
-        predictions.append(score(INPUTS, category_values).alias(name))
+        predictions.append(score(INPUTS, joined[lookup]).alias(name))
     return examples.with_rows(rows.select(*examples.rows.columns, *predictions))
 
 

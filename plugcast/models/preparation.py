@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from functools import cached_property
+from threading import Lock
 from typing import TypeVar
 
 import numpy as np
@@ -16,7 +17,7 @@ from plugcast.functions.cells import finite
 from plugcast.features.examples import INPUTS, Examples
 from plugcast.operators.quantiles import exact_quantile, exact_quantiles
 from plugcast.operators.ranking import with_rank
-from plugcast.runtime import lookup_table, small_table
+from plugcast.runtime import concurrently, lookup_table, small_table
 
 T = TypeVar("T")
 
@@ -80,7 +81,7 @@ def category_totals(rows: DataFrame, **addends: Column) -> DataFrame:
 def join_categories(rows: DataFrame, table: DataFrame, value: str, names: Iterable[str]) -> DataFrame:
     """Look up `value` for each row's station and location, giving two columns. Unknown names get null."""
     for key, name in zip(SERIES, names, strict=True):
-        side = table.where(F.col("column_name") == key).select(F.col("category").alias(key), F.col(value).alias(name))
+        side = table.where(f"column_name = '{key}'").selectExpr(f"category AS {key}", f"{value} AS {name}")
         rows = rows.join(side, key, "left")
     return rows
 
@@ -116,11 +117,15 @@ class Training(Preparation):
         super().__init__(train, features)
         self.target = target
         self._shared: dict[Callable, object] = {}
+        self._locks: dict[Callable, Lock] = {}
+        # Every learner needs these two, and learners may run side by side.
+        concurrently(train.rows.sparkSession, [lambda: self.fills, lambda: self.levels])
 
     def shared(self, build: Callable[[Training], T]) -> T:
         """`build(self)`, computed for the first learner that asks for it."""
-        if build not in self._shared:
-            self._shared[build] = build(self)
+        with self._locks.setdefault(build, Lock()):
+            if build not in self._shared:
+                self._shared[build] = build(self)
         return self._shared[build]
 
     @cached_property

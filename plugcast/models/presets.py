@@ -13,7 +13,7 @@ ENERGY_LASSO = Lasso(penalty=0.001)
 BOOSTED_SQUARED = Boosting("squared", learning_rate=0.04, max_trees=500, max_depth=8, max_leaves=31, min_leaf_rows=30)
 BOOSTED_POISSON = Boosting("poisson", learning_rate=0.04, max_trees=500, max_depth=8, max_leaves=31, min_leaf_rows=30)
 BOOSTED_WIDE = Boosting("squared", learning_rate=0.03, max_trees=900, max_leaves=63, min_leaf_rows=35, l2=1.0)
-BOOSTED_SHALLOW = Boosting("squared", learning_rate=0.04, max_trees=450, max_depth=7, max_leaves=128)
+BOOSTED_SHALLOW = Boosting("squared", learning_rate=0.04, max_trees=450, max_depth=7, max_leaves=64)
 SELECTOR = Boosting("poisson", learning_rate=0.05, max_trees=260, max_depth=8, max_leaves=31, min_leaf_rows=40)
 
 PRODUCTION_CONTEST = Contest(

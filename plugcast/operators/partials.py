@@ -4,14 +4,17 @@ Iterative fits call this once per pass. Each task reduces its rows to one vector
 depend on the data, and the vectors are added in a tree so that no process receives more than a few.
 """
 
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 PARTIAL = "partial"
+PARTIAL_SCHEMA = StructType().add(PARTIAL, "binary")
 FAN_IN = 32
 
 
@@ -25,6 +28,15 @@ def unpacked(cell: pa.BinaryScalar, dtype=np.float64) -> np.ndarray:
     return np.frombuffer(cell.as_buffer(), dtype)
 
 
+def _shorten_worker_pauses() -> None:
+    """Exempt the loaded modules from the garbage collection that a Python worker runs after every task.
+
+    With pandas and Arrow loaded, that collection takes longer than a short pass itself.
+    """
+    if not gc.get_freeze_count():
+        gc.freeze()
+
+
 class PartialSums:
     """Repeated summing passes over one DataFrame, which should be cached or checkpointed."""
 
@@ -36,6 +48,7 @@ class PartialSums:
         """The flat sum of `summarize` over all batches of rows, or None if there are no rows."""
 
         def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            _shorten_worker_pauses()
             total = None
             for batch in filter(len, batches):
                 summary = np.asarray(summarize(batch), np.float64)
@@ -43,7 +56,7 @@ class PartialSums:
             if total is not None:
                 yield pa.record_batch({PARTIAL: packed(total)})
 
-        return add_up(self.frame.mapInArrow(per_task, f"{PARTIAL} binary"), self.partitions)
+        return add_up(self.frame.mapInArrow(per_task, PARTIAL_SCHEMA), self.partitions)
 
 
 def add_up(partials: DataFrame, count: int) -> np.ndarray | None:

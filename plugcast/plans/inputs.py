@@ -14,7 +14,7 @@ from plugcast.features.examples import Examples
 from plugcast.operators.cleaning import cleaning_report, judge_sessions, sound_sessions
 from plugcast.operators.panel import busy_hours, fill_idle_hours
 from plugcast.operators.splits import TEST_SHARE, TemporalSplit, plan_split
-from plugcast.runtime import checkpoint
+from plugcast.runtime import checkpoint, concurrently
 
 
 class CleanedLog:
@@ -63,9 +63,10 @@ class Network:
 
     def model_data(self, features: FeatureSet, rule: AuditRule) -> ModelData:
         """Compute and store the features of the train and test rows."""
-        stored = self.examples(features).where(self.split.is_model_row).checkpointed()
-        train = stored.where(self.split.is_train)
-        return ModelData(stored, train, stored.where(self.split.is_test), FeatureAudit(train, rule))
+        examples, split = concurrently(self.spark, [lambda: self.examples(features), lambda: self.split])
+        stored = examples.where(split.is_model_row).checkpointed()
+        train = stored.where(split.is_train)
+        return ModelData(stored, train, stored.where(split.is_test), FeatureAudit(train, rule))
 
     @cached_property
     def core_data(self) -> ModelData:
