@@ -148,4 +148,5 @@ def permutation_importance(spark: SparkSession, data_dir: str, output_dir: str |
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One answer per submitted feature row: the saved model's prediction, or the reason for refusal."""
-    return terms.answer_requests(read_table(spark, data_dir, SCORING_REQUESTS), load_terms(spark, data_dir)).distinct()
+    saved = load_terms(spark, data_dir)
+    return terms.answer_requests(read_table(spark, data_dir, SCORING_REQUESTS), saved).distinct()

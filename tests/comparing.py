@@ -1,15 +1,17 @@
 """Compare results regardless of row order, and run the SQL restatements."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from plugcast.queries import restated
+from plugcast.runtime import concurrently
 
 
 def run_sql(name: str, tables: str | Path | Mapping[str, pa.Table]) -> pa.Table:
@@ -24,6 +26,25 @@ def run_sql(name: str, tables: str | Path | Mapping[str, pa.Table]) -> pa.Table:
     return pa.table(database.sql(restated.statement(name)))
 
 
+def run_side_by_side(spark: SparkSession, data_dir: str, queries: Sequence[Callable]) -> Callable[[Callable], pa.Table]:
+    """Run queries together, as each leaves most cores idle. The result gives a query's rows or raises its error."""
+
+    def attempt(query: Callable) -> pa.Table | Exception:
+        try:
+            return query(spark, data_dir).toArrow()
+        except Exception as error:
+            return error
+
+    outcomes = dict(zip(queries, concurrently(spark, [partial(attempt, query) for query in queries])))
+
+    def rows_of(query: Callable) -> pa.Table:
+        if isinstance(outcomes[query], Exception):
+            raise outcomes[query]
+        return outcomes[query]
+
+    return rows_of
+
+
 def _is_inexact(kind: pa.DataType) -> bool:
     return pa.types.is_floating(kind.value_type if pa.types.is_list(kind) else kind)
 
