@@ -32,10 +32,10 @@ from plugcast.runtime import checkpoint, keep_wide_stages_compiled
 MAX_BROADCAST_HOURS = 175_000
 
 
-def with_features(panel: DataFrame, features: FeatureSet) -> DataFrame:
+def with_features(panel: DataFrame, features: FeatureSet, hourly: DataFrame | None = None) -> DataFrame:
     """Add the named features to a gap-free panel.
 
-    Network-wide features read the panel a second time, so build it on a checkpoint when using them.
+    Network-wide features read the panel a second time, unless its stored `network_load` is given as `hourly`.
     """
     require_columns(panel, PANEL_KEY)
     keep_wide_stages_compiled(panel.sparkSession)
@@ -54,7 +54,9 @@ def with_features(panel: DataFrame, features: FeatureSet) -> DataFrame:
     # Steps that sort the rows come first, while rows are narrow, and those that add most columns come last.
     steps = [numbering, blocks, block_sums | slots, slot_means, levels | overall_means | hour_pieces, *merges]
     frame = reduce(_add, [*steps, moving | lags | calendar], panel)
-    frame = _with_network_history(frame, panel, {f: name for f, name in column_of.items() if is_network_wide(f)})
+    if network_wide := {feature: name for feature, name in column_of.items() if is_network_wide(feature)}:
+        hourly = checkpoint(network_load(panel)) if hourly is None else hourly
+        frame = frame.join(_network_history(hourly, network_wide), HOUR, "left")
 
     combined = {name: _combine(f, column_of) for name, f in features.items() if f not in column_of}
     named = (f"{column_of.get(feature, name)} AS {name}" for name, feature in features.items())
@@ -75,11 +77,9 @@ def _combine(feature: Feature, column_of: Mapping[Feature, str]) -> Column:
     return F.try_divide(total, reduce(add, (operand.isNotNull().cast("int") for operand in operands)))
 
 
-def _with_network_history(frame: DataFrame, panel: DataFrame, wanted: Mapping[Lag | Rolling, str]) -> DataFrame:
-    """Join lags and moving means of the network's hourly totals. A task takes one year and its lead-in."""
-    if not wanted:
-        return frame
-    hourly = checkpoint(network_load(panel).withColumn("year", F.year(HOUR)))
+def _network_history(hourly: DataFrame, wanted: Mapping[Lag | Rolling, str]) -> DataFrame:
+    """Lags and moving means of the network's hourly totals. A task takes one year and its lead-in."""
+    hourly = hourly.withColumn("year", F.year(HOUR))
     hours_in = dict(hourly.groupBy("year").count().collect())
     served = _years_served(hours_in, reach=max(feature.hours for feature in wanted))
     lookup = ", ".join(f"{year}, array({', '.join(map(str, years))})" for year, years in served.items())
@@ -89,7 +89,7 @@ def _with_network_history(frame: DataFrame, panel: DataFrame, wanted: Mapping[La
         .where("served = year")
         .select(HOUR, *wanted.values())
     )
-    return frame.join(F.broadcast(history) if sum(hours_in.values()) <= MAX_BROADCAST_HOURS else history, HOUR, "left")
+    return F.broadcast(history) if sum(hours_in.values()) <= MAX_BROADCAST_HOURS else history
 
 
 def _years_served(hours_in: Mapping[int, int], reach: int) -> dict[int, list[int]]:

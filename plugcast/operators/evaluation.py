@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plugcast.columns import HOUR, PANEL_KEY, SERIES
 from plugcast.functions.cells import is_finite
 from plugcast.functions.metrics import comparable, error_measures
-from plugcast.operators.ranking import with_rank
+from plugcast.operators.ranking import Order, with_rank
 
 MODEL_KEY = ("task_name", "model_name")
 LAST_HOUR_BASELINE = "baseline_lag_1h"
@@ -57,11 +57,24 @@ def with_model_rank(metrics: DataFrame) -> DataFrame:
     return metrics.withColumn("model_rank", F.row_number().over(best_first))
 
 
+def _per_series(predictions: DataFrame) -> DataFrame:
+    return usable(predictions).groupBy(*MODEL_KEY, *SERIES).agg(*_totals(), *error_measures())
+
+
+def _worst_first() -> Order:
+    return [comparable("rmse").desc(), comparable("mae").desc(), *SERIES]
+
+
 def station_metrics(predictions: DataFrame) -> DataFrame:
     """Totals and error measures per series, with `worst_rank` 1 where a model does worst."""
-    metrics = usable(predictions).groupBy(*MODEL_KEY, *SERIES).agg(*_totals(), *error_measures())
-    worst_first = [comparable("rmse").desc(), comparable("mae").desc(), *SERIES]
-    return with_rank(metrics, worst_first, "worst_rank", MODEL_KEY).withColumn("worst_rank", F.expr("int(worst_rank)"))
+    ranked = with_rank(_per_series(predictions), _worst_first(), "worst_rank", within=MODEL_KEY)
+    return ranked.withColumn("worst_rank", F.col("worst_rank").cast("int"))
+
+
+def worst_stations(predictions: DataFrame, limit: int = 10) -> DataFrame:
+    """The first rows of `station_metrics` for each model. Each task passes on only its own worst few."""
+    rank = F.row_number().over(Window.partitionBy(*MODEL_KEY).orderBy(*_worst_first()))
+    return _per_series(predictions).withColumn("worst_rank", rank).where(F.col("worst_rank") <= limit)
 
 
 def network_totals(predictions: DataFrame) -> DataFrame:

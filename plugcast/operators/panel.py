@@ -4,7 +4,7 @@ Sessions are summed to station-hours before anything is grouped by series. Howev
 its series therefore holds one row per calendar hour, and later windows over a series see no skew.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plugcast.columns import (
@@ -105,10 +105,11 @@ def station_hour_panel(sessions: DataFrame) -> DataFrame:
     return fill_idle_hours(busy_hours(sessions))
 
 
-def network_load(panel: DataFrame) -> DataFrame:
-    """Demand and energy of all series together, for every hour that the panel covers."""
+def network_load(panel: DataFrame, *also: Column) -> DataFrame:
+    """Demand and energy of all series together, and any further aggregates, for every hour of the panel."""
     return panel.groupBy(HOUR).agg(
         F.sum(DEMAND).alias(NETWORK_DEMAND),
         F.sum(ENERGY).alias(NETWORK_ENERGY),
         F.count("*").alias("series_count"),
+        *also,
     )

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 PARTIAL = "partial"
 PARTIAL_SCHEMA = StructType().add(PARTIAL, "binary")
-FAN_IN = 32
+FAN_IN = 16
 
 
 def packed(array: np.ndarray) -> pa.Array:

@@ -58,9 +58,13 @@ def plan_split(panel: DataFrame, test_share: float = TEST_SHARE) -> TemporalSpli
 
     If no series is longer than a week, one day of warm-up has to do.
     """
+    return split_hours(checkpoint(panel.groupBy(HOUR).agg(F.max(HISTORY).alias(HISTORY))), test_share)
+
+
+def split_hours(hours: DataFrame, test_share: float = TEST_SHARE) -> TemporalSplit:
+    """`plan_split`, given one row per hour with the longest `history_hours` that any series has then."""
     if not 0 < test_share < 1:
         raise ValueError("The test share must lie between 0 and 1")
-    hours = checkpoint(panel.groupBy(HOUR).agg(F.max(HISTORY).alias(HISTORY)))
     after_week, after_day = hours.selectExpr(
         f"count_if({HISTORY} >= {WARM_UP_HOURS})", f"count_if({HISTORY} >= {SHORT_WARM_UP_HOURS})"
     ).first()

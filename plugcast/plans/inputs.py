@@ -4,17 +4,18 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from plugcast.columns import DEMAND, ENERGY, HISTORY, PANEL_KEY, SERIES
 from plugcast.features.audit import PRODUCTION_RULE, STUDY_RULE, AuditRule, FeatureAudit
 from plugcast.features.catalog import CORE, STUDY_CANDIDATES, pick
+from plugcast.features.examples import Examples
 from plugcast.features.kinds import FeatureSet
 from plugcast.features.table import with_features
-from plugcast.features.examples import Examples
 from plugcast.operators.cleaning import cleaning_report, judge_sessions, sound_sessions
-from plugcast.operators.panel import busy_hours, fill_idle_hours
-from plugcast.operators.splits import TEST_SHARE, TemporalSplit, plan_split
-from plugcast.runtime import checkpoint, concurrently
+from plugcast.operators.panel import busy_hours, fill_idle_hours, network_load
+from plugcast.operators.splits import TEST_SHARE, TemporalSplit, split_hours
+from plugcast.runtime import checkpoint
 
 
 class CleanedLog:
@@ -53,20 +54,27 @@ class Network:
         tasks = max(self.spark.sparkContext.defaultParallelism, self.busy_hours.rdd.getNumPartitions())
         self.panel = fill_idle_hours(self.busy_hours.repartition(tasks, *SERIES))
 
+    @cached_property
+    def hourly(self) -> DataFrame:
+        """The network's totals, and the longest history that any series has, in each hour."""
+        return checkpoint(network_load(self.panel, F.max(HISTORY).alias(HISTORY)))
+
     @cached_property
     def split(self) -> TemporalSplit:
-        return plan_split(self.panel, self.test_share)
+        return split_hours(self.hourly, self.test_share)
+
+    def feature_table(self, features: FeatureSet) -> DataFrame:
+        return with_features(self.panel, features, self.hourly)
 
     def examples(self, features: FeatureSet) -> Examples:
         """Every panel row with its targets and the given features. Nothing is stored."""
-        return Examples.assemble(with_features(self.panel, features), features, (*PANEL_KEY, HISTORY, DEMAND, ENERGY))
+        return Examples.assemble(self.feature_table(features), features, (*PANEL_KEY, HISTORY, DEMAND, ENERGY))
 
     def model_data(self, features: FeatureSet, rule: AuditRule) -> ModelData:
         """Compute and store the features of the train and test rows."""
-        examples, split = concurrently(self.spark, [lambda: self.examples(features), lambda: self.split])
-        stored = examples.where(split.is_model_row).checkpointed()
-        train = stored.where(split.is_train)
-        return ModelData(stored, train, stored.where(split.is_test), FeatureAudit(train, rule))
+        stored = self.examples(features).where(self.split.is_model_row).checkpointed()
+        train = stored.where(self.split.is_train)
+        return ModelData(stored, train, stored.where(self.split.is_test), FeatureAudit(train, rule))
 
     @cached_property
     def core_data(self) -> ModelData:

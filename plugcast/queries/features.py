@@ -49,7 +49,7 @@ def expanding_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def system_load_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network's past load, and each station's share of it."""
-    return _keyed(load_network(spark, data_dir).panel, catalog.SYSTEM_LOAD)
+    return load_network(spark, data_dir).feature_table(catalog.SYSTEM_LOAD).select(*PANEL_KEY, *catalog.SYSTEM_LOAD)
 
 
 def momentum_ratio_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,12 +64,12 @@ def energy_interaction_features(spark: SparkSession, data_dir: str) -> DataFrame
 
 def feature_table_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel with the 86 features of the production run."""
-    return with_features(load_network(spark, data_dir).panel, catalog.CORE).drop(HISTORY)
+    return load_network(spark, data_dir).feature_table(catalog.CORE).drop(HISTORY)
 
 
 def feature_table_extended(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel with the 188 features of the studies."""
-    return with_features(load_network(spark, data_dir).panel, catalog.EXTENDED).drop(HISTORY)
+    return load_network(spark, data_dir).feature_table(catalog.EXTENDED).drop(HISTORY)
 
 
 def lag_alignment_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from plugcast.columns import DEMAND, ENERGY, FORECAST_HOUR, PANEL_KEY, PREDICTED_DEMAND, SERIES
 from plugcast.features.catalog import CORE, pick
-from plugcast.features.table import with_features
+from plugcast.features.examples import Examples
 from plugcast.forecasting.recursive import next_hour_features
 from plugcast.models import baselines, importance, presets, selection, terms
 from plugcast.models.comparison import CV_METRICS, Contest, Learner, Problem, cross_validate
-from plugcast.features.examples import Examples
 from plugcast.models.fitted import Model, clipped, predict
 from plugcast.models.preparation import Training, prediction_cap
 from plugcast.models.store import load_model, save_model
@@ -130,7 +129,7 @@ def score_test_rows(spark: SparkSession, data_dir: str, output_dir: str | None =
     saved, network = load_terms(spark, data_dir), load_network(spark, data_dir)
     features = pick(CORE, (term.feature for term in saved if term.feature in CORE))
     cap = prediction_cap(network.panel.where(network.split.is_train), DEMAND)
-    test = with_features(network.panel, features).where(network.split.is_test)
+    test = network.feature_table(features).where(network.split.is_test)
     scored = test.select(*PANEL_KEY, DEMAND, clipped(terms.weighted_sum(saved, features)).alias(PREDICTED_DEMAND))
     judged = evaluation.with_errors(scored, DEMAND, PREDICTED_DEMAND)
     predictions = judged.withColumn("capped_prediction", clipped(PREDICTED_DEMAND, cap))
@@ -146,6 +145,12 @@ def permutation_importance(spark: SparkSession, data_dir: str, output_dir: str |
     return table
 
 
+def top_features(spark: SparkSession, data_dir: str, output_dir: str | None = None, limit: int = 15) -> DataFrame:
+    """The features that the saved linear model depends on most."""
+    ranked = permutation_importance(spark, data_dir, output_dir)
+    return ranked.where(F.col("feature_rank") <= limit).select("feature_rank", "feature", "importance_mean")
+
+
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One answer per submitted feature row: the saved model's prediction, or the reason for refusal."""
     saved = load_terms(spark, data_dir)

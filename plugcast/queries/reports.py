@@ -22,11 +22,21 @@ def station_metrics(spark: SparkSession, data_dir: str, output_dir: str | None =
     return metrics
 
 
+def worst_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten stations at which each model does worst."""
+    return evaluation.worst_stations(read_table(spark, data_dir, PAST_PREDICTIONS))
+
+
 def system_actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual and predicted totals of the network in each test hour."""
     return evaluation.network_totals(read_table(spark, data_dir, PAST_PREDICTIONS))
 
 
+def performance_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MAE, RMSE, R² and WMAPE of the listed models, unrounded and in listing order."""
+    return evaluation.performance_table(regression_metrics(spark, data_dir))
+
+
 def task_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One presentation table of the listed models' accuracy on demand and energy."""
     return publish_task_comparison(regression_metrics(spark, data_dir), ResultFolder(spark, output_dir))
@@ -37,6 +47,11 @@ def gain_over_baseline(spark: SparkSession, data_dir: str, output_dir: str | Non
     return publish_gain(regression_metrics(spark, data_dir), ResultFolder(spark, output_dir))
 
 
+def improvement_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The R² of each task's baseline and of its best model, one row each."""
+    return evaluation.r2_long_form(evaluation.gain_over_baseline(regression_metrics(spark, data_dir)))
+
+
 def blend_predictions(
     spark: SparkSession, data_dir: str, squared_weight: float = 1.0, wide_weight: float = 1.0
 ) -> DataFrame:

@@ -15,6 +15,11 @@ from plugcast.sources.results import ResultFolder
 from plugcast.sources.tables import read_table
 
 
+def session_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Idle time, mean power and start flags of every clean session that has a driver."""
+    return profiles.session_behavior(load_sessions(spark, data_dir))
+
+
 def driver_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's charging habits in eleven figures."""
     return profiles.driver_profiles(load_sessions(spark, data_dir))

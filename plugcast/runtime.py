@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -24,6 +25,12 @@ MAX_BROADCAST_BYTES = 32 << 20
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One location can hold a large share of the stations whose learned values are joined to the rows.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A feature table alone generates more classes than the 100 that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression slows the building of wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams remember every session they have seen, so their state belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -54,11 +61,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None)
-    if context.getCheckpointDir() is None:
-        if not configured and not re.fullmatch(r"local(\[.*])?", context.master):
+    configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if configured and not (current and urlparse(configured).path.strip("./") in current):
+        context.setCheckpointDir(configured)
+    elif not current:
+        if not re.fullmatch(r"local(\[.*])?", context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="plugcast-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="plugcast-"))
     return context.getCheckpointDir()
 
 

@@ -6,14 +6,16 @@ combined before the shuffle, so a busy station or a shared account causes no ske
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from plugcast.columns import DEMAND, PANEL_KEY, SERIES
 from plugcast.models.terms import Term, answer_requests
-from plugcast.operators.cleaning import FINGERPRINT, fingerprinted_sessions
+from plugcast.operators.cleaning import CLEAN_COLUMNS, FINGERPRINT, PARSED_COLUMNS, fingerprinted_sessions
 from plugcast.operators.panel import busy_hours
 from plugcast.runtime import matching_paths, small_table
 from plugcast.segments.profiles import DRIVER, VISIT_KEY, finite_profiles, profiles_from_visits, visit_totals
@@ -21,9 +23,23 @@ from plugcast.sources.upserts import UpsertTable
 from plugcast.streaming.series_state import series_state
 
 
-def new_sessions(log: DataFrame) -> DataFrame:
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """The first row of a stream with each value of `key`.
+
+    Streaming `dropDuplicates` sends all copies of a row to one task. Dropping those that share a batch
+    of rows beforehand keeps a flood of one repeated record from doing so.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
+def new_sessions(log: DataFrame, columns: Sequence[str] = PARSED_COLUMNS) -> DataFrame:
     """The clean sessions of a stream of raw rows, each the first time that it is seen."""
-    return fingerprinted_sessions(log).dropDuplicates([FINGERPRINT]).drop(FINGERPRINT)
+    return first_arrivals(fingerprinted_sessions(log).select(*columns, FINGERPRINT), FINGERPRINT).drop(FINGERPRINT)
 
 
 class StreamJob(ABC):
@@ -108,14 +124,14 @@ class CleanSessionsJob(AppendJob):
     """Cleans raw rows as they arrive and appends each new session once."""
 
     def __init__(self, log: DataFrame, folder: str):
-        super().__init__(new_sessions(log), folder)
+        super().__init__(new_sessions(log, CLEAN_COLUMNS), folder)
 
 
 class ScoringJob(AppendJob):
     """Answers each prediction request once, however late it is retried."""
 
     def __init__(self, requests: DataFrame, terms: Sequence[Term], folder: str):
-        super().__init__(answer_requests(requests, terms).dropDuplicates(["request_id"]), folder)
+        super().__init__(first_arrivals(answer_requests(requests, terms), "request_id"), folder)
 
 
 class StationHoursJob(UpsertJob):

@@ -14,8 +14,8 @@ def design(train: pd.DataFrame, rows: pd.DataFrame, features: Sequence[str]) ->
     """A column of ones, the filled and standardised features, and the indicators, all learned on `train`."""
     medians = train[list(features)].median().dropna()
     filled = train[medians.index].fillna(medians)
-    spreads = filled.std(ddof=0)
-    columns = [np.ones(len(rows)), (rows[medians.index].fillna(medians) - filled.mean()) / spreads.mask(spreads < 1e-12, 1)]
+    spreads = filled.std(ddof=0).mask(lambda spread: spread < 1e-12, 1)
+    columns = [np.ones(len(rows)), (rows[medians.index].fillna(medians) - filled.mean()) / spreads]
     for key in SERIES:
         sizes = train[key].value_counts()
         columns += [rows[key] == name for name in sizes.index[sizes >= 3]] + [rows[key].isin(sizes.index[sizes < 3])]

@@ -59,7 +59,8 @@ def commuter_sessions(days: int = 24, seed: int = 1) -> list[dict]:
             for _ in range(random.poisson(rate)):
                 start = START + timedelta(days=day, minutes=int(np.clip(random.normal(600, 180), 0, 1439)))
                 minutes, account = int(random.integers(30, 300)), f"d{random.integers(30)}"
-                sessions.append(session(start, minutes, station, account, round(minutes * random.uniform(0.05, 0.1), 3)))
+                energy = round(minutes * random.uniform(0.05, 0.1), 3)
+                sessions.append(session(start, minutes, station, account, energy))
     return sessions
 
 

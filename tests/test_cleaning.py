@@ -36,7 +36,7 @@ def parsed(spark, cell, texts, column):
 
 def test_numbers_must_be_finite_decimals(spark):
     readable = {"1": 1, "+1.": 1, "-.5": -0.5, "1E3": 1000, "\xa012.50\t": 12.5}
-    unreadable = dict.fromkeys(["1d", "12,5", "0x10", "1e999", "Infinity", " NaN", "1 2", "١", ".", "NA", None])
+    unreadable = dict.fromkeys(["1d", "12,5", "0x10", "1e999", "Infinity", " NaN", "1 2", "\u0661", ".", "NA", None])
     cases = readable | unreadable
     assert parsed(spark, "energy_provided_kwh", cases, "energy_provided_kwh") == list(cases.values())
 
@@ -58,7 +58,7 @@ def test_clocks_are_time_since_midnight(spark):
 
 
 def test_names_are_trimmed_but_markers_are_matched_untrimmed(spark):
-    texts = [" a B\xa0", " NA ", "NA", " nan ", " "]
+    texts = ["\u2003a B\xa0", " NA ", "NA", " nan ", " "]
     assert parsed(spark, "station_name", texts, "station_name") == ["a B", "NA", None, None, None]
     assert parsed(spark, "driver_id", texts, "driver_id") == ["a B", "NA", None, "nan", None]
 

@@ -69,7 +69,8 @@ def test_a_single_energy_value_gets_a_range_around_it(spark):
 
 
 @pytest.mark.parametrize(
-    ("hours", "warm_up", "cutoff_hour"), [(178, 168, 176), (169, 168, 168), (168, 24, 139), (26, 24, 25), (24, 24, None)]
+    ("hours", "warm_up", "cutoff_hour"),
+    [(178, 168, 176), (169, 168, 168), (168, 24, 139), (26, 24, 25), (24, 24, None)],
 )
 def test_split_follows_the_longest_series(spark, hours, warm_up, cutoff_hour):
     rows = to_spark(spark, panel_frame({("A", "N"): (0, [1] * hours), ("B", "N"): (500, [1] * 20)}))

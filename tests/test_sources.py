@@ -34,7 +34,8 @@ def files(spark, *texts):
 
 
 def read_export(text: str | None) -> tuple[list[str], list[list[str]]]:
-    header, *records = [*filter(None, csv.reader(io.StringIO((text or "").removeprefix("﻿"), newline="")))] or [[]]
+    lines = io.StringIO((text or "").removeprefix("\ufeff"), newline="")
+    header, *records = [record for record in csv.reader(lines) if record] or [[]]
     return [exports.UNIT_HEADERS.get(name, name.strip().lower().replace(" ", "_")) for name in header], records
 
 
@@ -68,7 +69,7 @@ def test_exports_are_read_like_the_csv_module_reads_them(spark, data_dir, tmp_pa
 
 
 def test_awkward_csv_syntax(spark):
-    text = f'﻿\r\n{HEADER}, DRIVER id ,Country\r\n\r\n1/5/2024,"a,""b""\r\nc", 5" x\n\n{RECORD},d2,US,surplus'
+    text = f'\ufeff\r\n{HEADER}, DRIVER id ,Country\r\n\r\n1/5/2024,"a,""b""\r\nc", 5" x\n\n{RECORD},d2,US,surplus'
     short, full = exports.export_log(files(spark, text)).collect()
     assert (short.station_name, short.location_name, short.driver_id) == ('a,"b"\r\nc', ' 5" x', None)
     assert (full.driver_id, full.country, full.id_tag) == ("d1", "US", None)
@@ -118,7 +119,7 @@ def test_json_numbers_keep_their_spelling(spark):
 @pytest.mark.parametrize(
     ("file_format", "text"),
     [
-        ("csv", f'﻿{HEADER},Note.1\r\n{RECORD},"two\r\nlines"\r\n'),
+        ("csv", f'\ufeff{HEADER},Note.1\r\n{RECORD},"two\r\nlines"\r\n'),
         ("csv-lines", f"{HEADER}\n{RECORD}\n"),
         ("csv-exports", f"{HEADER}\n{RECORD}\n"),
         ("json-lines", f"{PAYLOAD}\n\n{PAYLOAD[:20]}\n"),
