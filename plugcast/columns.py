@@ -10,6 +10,7 @@ HOUR = "hour_ts"
 
 # A series is one station at one location. The panel has one row per series and hour.
 SERIES = (STATION, LOCATION)
+SERIES_SCHEMA = f"{STATION} string, {LOCATION} string"
 PANEL_KEY = (*SERIES, HOUR)
 
 DEMAND = "session_count"

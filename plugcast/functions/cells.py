@@ -75,3 +75,8 @@ def read_clock(text: Column) -> Column:
     minutes = F.substring(F.substring_index(text, ":", -2), 1, 2).try_cast("int")
     seconds = F.substring_index(text, ":", -1).try_cast("decimal(18,6)")
     return F.when(text.rlike(CLOCK), F.make_dt_interval(F.lit(0), hours, minutes, seconds))
+
+
+def digest(*names: str) -> Column:
+    """32 bytes that stand for the names and values of these columns."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*names)), 256))

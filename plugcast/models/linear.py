@@ -1,4 +1,4 @@
-"""The sufficient statistics of a linear model, gathered in one pass over the train rows."""
+"""Linear predictors, and the sums from which they are fitted, gathered in one pass over the train rows."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from plugcast.columns import LOCATION, SERIES, STATION
+from plugcast.columns import SERIES, SERIES_SCHEMA
 from plugcast.features.examples import INPUTS
 from plugcast.functions.arrays import from_matrix, to_matrix
 from plugcast.models.fitted import Model, Predictor, Scorer
@@ -55,7 +55,7 @@ class Moments:
     @staticmethod
     def of(training: Training) -> Moments:
         rows = training.train.rows.selectExpr(*SERIES, INPUTS, f"double({training.target}) AS target")
-        schema = f"{STATION} string, {LOCATION} string, totals array<double>, {PARTIAL} binary"
+        schema = f"{SERIES_SCHEMA}, totals array<double>, {PARTIAL} binary"
         sums = checkpoint(rows.mapInArrow(_summing_task(training.positions, training.fills), schema))
         size = len(training.features) + 2
         products = add_up(sums.where(f"{PARTIAL} IS NOT NULL").select(PARTIAL), sums.rdd.getNumPartitions())

@@ -12,7 +12,7 @@ from plugcast.functions.arrays import array_literal, dot
 from plugcast.functions.cells import read_number, stripped
 from plugcast.functions.json_text import read_object
 from plugcast.models.fitted import Model, Scorer, clipped
-from plugcast.models.moments import Linear
+from plugcast.models.linear import Linear
 from plugcast.runtime import collect_at_most
 
 INTERCEPT = "intercept"

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plugcast.columns import NUMBER_CELLS, RAW_CELLS, REQUIRED_CELLS, SERIES, TEXT_CELLS, require_columns
-from plugcast.functions.cells import present, read_clock, read_date, read_number, stripped
+from plugcast.functions.cells import digest, present, read_clock, read_date, read_number, stripped
 from plugcast.functions.wall_clock import MICROS_PER_MINUTE, micros_between, midnight
 
 MIN_STAY_MINUTES = 1
@@ -121,10 +121,9 @@ def fingerprinted_sessions(log: DataFrame) -> DataFrame:
 
     Incremental jobs remember these 32 bytes rather than the cells. The log may be a stream.
     """
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*IDENTITY)), 256))
     # Adding zero turns -0.0 into 0.0, which would otherwise be written differently.
     cells = comparable_cells(raw_cells(log)).withColumns({name: F.col(name) + 0.0 for name in NUMBER_CELLS})
-    judged = _judged(cells.withColumn(FINGERPRINT, digest))
+    judged = _judged(cells.withColumn(FINGERPRINT, digest(*IDENTITY)))
     return judged.where("reject_reason IS NULL").select(*CLEAN_COLUMNS, FINGERPRINT)
 
 
@@ -137,11 +136,8 @@ def rejected_rows(log: DataFrame) -> DataFrame:
     cells = raw_cells(log).withColumns({"raw": F.struct(*RAW_CELLS), "heat": F.spark_partition_id()})
     wins_heat = F.row_number().over(Window.partitionBy("heat", *IDENTITY).orderBy("raw")) == 1
     final_heat = -1
-    ranked = (
-        comparable_cells(cells)
-        .withColumn("heat", F.when(wins_heat, final_heat).otherwise(F.col("heat")))
-        .withColumn("is_first", wins_heat & (F.col("heat") == final_heat))
-    )
+    promoted = comparable_cells(cells).withColumn("heat", F.when(wins_heat, final_heat).otherwise(F.col("heat")))
+    ranked = promoted.withColumn("is_first", wins_heat & (F.col("heat") == final_heat))
     reason = F.when(F.col("is_first"), F.col("reject_reason")).otherwise("duplicate")
     return _judged(ranked).select(reason.alias("reject_reason"), "raw.*").where("reject_reason IS NOT NULL")
 

@@ -5,7 +5,7 @@ depend on the data, and the vectors are added in a tree so that no process recei
 """
 
 import gc
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -49,10 +49,7 @@ class PartialSums:
 
         def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             _shorten_worker_pauses()
-            total = None
-            for batch in filter(len, batches):
-                summary = np.asarray(summarize(batch), np.float64)
-                total = summary if total is None else total + summary
+            total = _total(summarize(batch) for batch in batches if len(batch))
             if total is not None:
                 yield pa.record_batch({PARTIAL: packed(total)})
 
@@ -63,7 +60,7 @@ def add_up(partials: DataFrame, count: int) -> np.ndarray | None:
     """Add the packed vectors of `count` partitions, each of which holds at most one."""
 
     def merge(key: tuple, group: pa.Table) -> pa.Table:
-        total = sum(map(unpacked, group[PARTIAL]))
+        total = _total(map(unpacked, group[PARTIAL]))
         return pa.table({"branch": pa.array([key[0].as_py()], pa.int32()), PARTIAL: packed(total)})
 
     if count > FAN_IN:
@@ -72,5 +69,11 @@ def add_up(partials: DataFrame, count: int) -> np.ndarray | None:
         count = -(-count // FAN_IN)
         branches = partials.withColumn("branch", F.col("branch") % count).groupBy("branch")
         partials = branches.applyInArrow(merge, f"branch int, {PARTIAL} binary")
-    vectors = [np.frombuffer(row[PARTIAL]) for row in partials.collect()]
-    return sum(vectors) if vectors else None
+    return _total(map(unpacked, partials.toArrow()[PARTIAL]))
+
+
+def _total(vectors: Iterable[np.ndarray]) -> np.ndarray | None:
+    total = None
+    for vector in vectors:
+        total = np.array(vector, np.float64) if total is None else np.add(total, vector, out=total)
+    return total

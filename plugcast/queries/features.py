@@ -6,7 +6,7 @@ from plugcast.columns import HISTORY, PANEL_KEY, SERIES
 from plugcast.features import audit, catalog, naming
 from plugcast.features.kinds import FeatureSet
 from plugcast.features.table import with_features
-from plugcast.plans.full_analysis import publish_feature_groups
+from plugcast.plans.publishing import publish_feature_groups
 from plugcast.plans.studies import PREDICTED_DEMAND_FEATURE
 from plugcast.queries.tables import load_network, load_panel
 from plugcast.runtime import checkpoint

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plugcast.columns import PANEL_KEY
 from plugcast.operators import evaluation
-from plugcast.plans.full_analysis import publish_gain, publish_task_comparison
+from plugcast.plans.publishing import publish_gain, publish_task_comparison
 from plugcast.queries.tables import PAST_PREDICTIONS
 from plugcast.sources.results import ResultFolder
 from plugcast.sources.tables import read_table

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plugcast.columns import SERIES
 from plugcast.plans.segmentation import SEGMENTS, search_cluster_counts
 from plugcast.queries.tables import SEGMENT_CATALOG, load_sessions
 from plugcast.runtime import checkpoint
 from plugcast.segments import kmeans, profiles
 from plugcast.segments.named import labelled_summary, nearest_segments
-from plugcast.segments.profiles import CLUSTER, DRIVER, Points
+from plugcast.segments.profiles import BEHAVIOR, CLUSTER, DRIVER, Points
 from plugcast.segments.projection import COORDINATES, principal_coordinates
 from plugcast.segments.silhouette import cluster_silhouettes
 from plugcast.sources.results import ResultFolder
@@ -17,7 +18,7 @@ from plugcast.sources.tables import read_table
 
 def session_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
     """Idle time, mean power and start flags of every clean session that has a driver."""
-    return profiles.session_behavior(load_sessions(spark, data_dir))
+    return profiles.with_behavior(load_sessions(spark, data_dir)).select(DRIVER, *SERIES, "session_start", *BEHAVIOR)
 
 
 def driver_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,16 +11,18 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from plugcast.columns import DEMAND, PANEL_KEY, SERIES
+from plugcast.columns import PANEL_KEY, SERIES
+from plugcast.functions.cells import digest
 from plugcast.models.terms import Term, answer_requests
 from plugcast.operators.cleaning import CLEAN_COLUMNS, FINGERPRINT, PARSED_COLUMNS, fingerprinted_sessions
 from plugcast.operators.panel import busy_hours
-from plugcast.runtime import matching_paths, small_table
-from plugcast.segments.profiles import DRIVER, VISIT_KEY, finite_profiles, profiles_from_visits, visit_totals
+from plugcast.runtime import checkpoint, matching_paths, small_table
+from plugcast.segments.profiles import BEHAVIOR, DRIVER, finite_profiles, profile_figures, with_behavior
 from plugcast.sources.upserts import UpsertTable
-from plugcast.streaming.series_state import series_state
+from plugcast.streaming.series_state import SUMMARY_SCHEMA, hour_summaries, merge_summaries, series_state
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
@@ -80,44 +82,28 @@ class AppendJob(StreamJob):
 
 
 class UpsertJob(StreamJob):
-    """Upserts the rows that each batch changes in a streaming aggregation."""
+    """Upserts the rows that each batch changes, and leaves the rest of the table alone."""
 
-    def __init__(self, totals: DataFrame, key: Sequence[str], folder: str):
-        super().__init__(totals, folder)
-        self.totals = UpsertTable(self.spark, f"{folder}/totals", totals.schema, key)
+    def __init__(self, stream: DataFrame, key: Sequence[str], folder: str, schema: str | None = None):
+        super().__init__(stream, folder)
+        self.stored = UpsertTable(self.spark, f"{folder}/table", schema or stream.schema, key)
+
+    def changed_rows(self, batch_rows: DataFrame, batch: int) -> DataFrame:
+        """The new versions of the table's rows. A streaming aggregation emits just those."""
+        return batch_rows
 
     def writer(self) -> DataStreamWriter:
-        return self.stream.writeStream.outputMode("update").foreachBatch(self.publish)
+        return self.stream.writeStream.outputMode("update").foreachBatch(self._publish)
 
-    def publish(self, changed: DataFrame, batch: int) -> None:
-        if batch in self.totals.batches():
+    def _publish(self, batch_rows: DataFrame, batch: int) -> None:
+        if batch in self.stored.batches():
             # A batch that is replayed after a stop must still be run through, to rebuild the stream's state.
-            changed.write.save(format="noop", mode="overwrite")
-        self.totals.write(batch, changed)
-
-    def table(self) -> DataFrame:
-        return self.totals.read()
-
-
-class SummaryJob(UpsertJob):
-    """Also keeps a summary of the totals by a coarser key, redone only for the keys that a batch changes."""
-
-    def __init__(self, totals: DataFrame, key: Sequence[str], summary_key: Sequence[str], folder: str):
-        super().__init__(totals, key, folder)
-        schema = self.summarize(small_table(self.spark, [], totals.schema)).schema
-        self.summaries = UpsertTable(self.spark, f"{folder}/summaries", schema, summary_key)
-
-    @abstractmethod
-    def summarize(self, totals: DataFrame) -> DataFrame:
-        """One row per summary key, from all its totals."""
-
-    def publish(self, changed: DataFrame, batch: int) -> None:
-        super().publish(changed, batch)
-        changed_keys = self.totals.read_batch(batch).select(*self.summaries.key)
-        self.summaries.write(batch, self.summarize(self.totals.matching(changed_keys, through=batch)))
+            batch_rows.write.save(format="noop", mode="overwrite")
+        else:
+            self.stored.write(batch, self.changed_rows(batch_rows, batch))
 
     def table(self) -> DataFrame:
-        return self.summaries.read()
+        return self.stored.read()
 
 
 class CleanSessionsJob(AppendJob):
@@ -141,24 +127,35 @@ class StationHoursJob(UpsertJob):
         super().__init__(busy_hours(new_sessions(log)), PANEL_KEY, folder)
 
 
-class SeriesStateJob(SummaryJob):
+class SeriesStateJob(UpsertJob):
     """Keeps each series' latest smoothed and moving demand ready for scoring."""
 
     def __init__(self, log: DataFrame, folder: str):
-        super().__init__(busy_hours(new_sessions(log)).select(*PANEL_KEY, DEMAND), PANEL_KEY, SERIES, folder)
+        super().__init__(new_sessions(log), SERIES, folder, SUMMARY_SCHEMA)
 
-    def summarize(self, totals: DataFrame) -> DataFrame:
-        return series_state(totals)
+    def changed_rows(self, batch_rows: DataFrame, batch: int) -> DataFrame:
+        added = checkpoint(hour_summaries(busy_hours(batch_rows)))
+        return merge_summaries(added.unionByName(self.stored.matching(added.select(*SERIES), through=batch - 1)))
 
+    def table(self) -> DataFrame:
+        return series_state(super().table())
 
-class DriverProfilesJob(SummaryJob):
-    """Keeps driver profiles current, with exact counts of stations and locations."""
 
-    def __init__(self, log: DataFrame, folder: str):
-        super().__init__(visit_totals(new_sessions(log)), VISIT_KEY, [DRIVER], folder)
+class DriverProfilesJob(UpsertJob):
+    """Keeps driver profiles current, with exact counts of stations and locations.
 
-    def summarize(self, totals: DataFrame) -> DataFrame:
-        return profiles_from_visits(totals)
+    A row states three facts: the session, its driver at its station, and its driver at its location. Each
+    fact counts the first time it is stated, which turns the distinct counts into plain running counts.
+    """
+
+    def __init__(self, log: DataFrame, folder: str):
+        keys = {"session": F.col(FINGERPRINT), **{name: digest(DRIVER, name) for name in SERIES}}
+        sessions = with_behavior(fingerprinted_sessions(log)).withColumns(keys)
+        facts = sessions.unpivot([DRIVER, *BEHAVIOR], list(keys), "about", "fact")
+        figures = profile_figures(
+            sessions_where="about = 'session'", distinct_count=lambda name: f"count_if(about = '{name}')"
+        )
+        super().__init__(first_arrivals(facts, "fact").groupBy(DRIVER).agg(*figures), [DRIVER], folder)
 
     def table(self) -> DataFrame:
         return finite_profiles(super().table())

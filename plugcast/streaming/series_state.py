@@ -1,39 +1,76 @@
-"""The latest demand features of each series, computed from its busy hours alone."""
+"""The latest demand features of each series, from a summary of fixed size.
+
+Every feature is a sum of hourly counts weighted by their age, so the summaries of any two sets of sessions
+can be merged, in any order. A late session therefore needs no replay of the hours after it.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plugcast.columns import DEMAND, HISTORY, HOUR, SERIES
+from plugcast.columns import DEMAND, HISTORY, HOUR, SERIES, SERIES_SCHEMA
 from plugcast.features.kinds import MIN_LEVEL_HOURS, Smoothed
 from plugcast.functions.wall_clock import hours_between
 
 MEAN_HOURS = (24, 168)
-SMOOTHING_SPANS = (24, 72)
-
-
-def series_state(busy: DataFrame) -> DataFrame:
-    """One row per series that describes its demand up to and including its own last hour.
-
-    Each figure is a sum of hourly counts weighted by their age, to which idle hours add nothing. A late
-    session therefore needs no replay of the hours after it.
-    """
-    last_hour = F.max(HOUR).over(Window.partitionBy(*SERIES))
-    aged = busy.withColumn("age", hours_between(F.col(HOUR), last_hour))
-    hours = "(max(age) + 1L)"
-
-    def smoothed(span: int) -> str:
-        gain = Smoothed(DEMAND, span).gain
-        first_value = f"max_by({DEMAND}, age) * pow({1 - gain}D, {hours})"
-        return f"sum({DEMAND} * {gain}D * pow({1 - gain}D, age)) + {first_value}"
-
-    levels = {
-        **{f"rolling_{n}h_sessions": f"sum(IF(age < {n}, {DEMAND}, 0)) / least({hours}, {n})" for n in MEAN_HOURS},
-        "station_expanding_mean": f"sum({DEMAND}) / {hours}",
-        **{f"station_ewm_{span}h_sessions": smoothed(span) for span in SMOOTHING_SPANS},
-    }
-    return aged.groupBy(*SERIES).agg(
-        F.max(HOUR).alias("last_hour_ts"),
-        F.expr(hours).alias(HISTORY),
-        F.min_by(DEMAND, "age").cast("double").alias("lag_1h_sessions"),
-        *(F.expr(f"IF({hours} >= {MIN_LEVEL_HOURS}, {sql}, NULL) AS {name}") for name, sql in levels.items()),
+LEVELS = {f"weighted_{span}": Smoothed(DEMAND, span) for span in (24, 72)}
+
+# `recent` has the demand of the last hours, newest first. A weighted total fades with each hour of age.
+SUMMARY_SCHEMA = (
+    f"{SERIES_SCHEMA}, first_hour timestamp_ntz, last_hour timestamp_ntz, first_count long, total long,"
+    f" recent array<long>, {', '.join(f'{name} double' for name in LEVELS)}"
+)
+
+
+def hour_summaries(busy: DataFrame) -> DataFrame:
+    """Each busy station-hour as the summary of a history one hour long."""
+    return busy.selectExpr(
+        *SERIES,
+        f"{HOUR} AS first_hour",
+        f"{HOUR} AS last_hour",
+        f"{DEMAND} AS first_count",
+        f"{DEMAND} AS total",
+        f"array({DEMAND}) AS recent",
+        *(f"double({DEMAND}) AS {name}" for name in LEVELS),
+    )
+
+
+def merge_summaries(summaries: DataFrame) -> DataFrame:
+    """One summary per series from those of different sessions: its stored one, and one per new hour."""
+    series = Window.partitionBy(*SERIES)
+    aligned = summaries.withColumns(
+        {
+            "age": hours_between(F.col("last_hour"), F.max("last_hour").over(series)),
+            "is_earliest": F.col("first_hour") == F.min("first_hour").over(series),
+        }
+    )
+    merged = aligned.groupBy(*SERIES).agg(
+        F.expr("min(first_hour) AS first_hour"),
+        F.expr("max(last_hour) AS last_hour"),
+        F.expr("sum(first_count) FILTER (WHERE is_earliest) AS first_count"),
+        F.expr("sum(total) AS total"),
+        F.expr(f"collect_list(struct(age, recent)) FILTER (WHERE age < {max(MEAN_HOURS)}) AS recent"),
+        *(F.expr(f"sum({name} * pow({1 - level.gain}D, age)) AS {name}") for name, level in LEVELS.items()),
+    )
+    at_age = "aggregate(recent, 0L, (so_far, part) -> so_far + coalesce(get(part.recent, back - part.age), 0))"
+    return merged.withColumn("recent", F.expr(f"transform(sequence(0, {max(MEAN_HOURS) - 1}), back -> {at_age})"))
+
+
+def series_state(summaries: DataFrame) -> DataFrame:
+    """The features that describe each series' demand up to and including its own last hour."""
+    levels = {}
+    for hours in MEAN_HOURS:
+        window_total = f"aggregate(slice(recent, 1, {hours}), 0L, (so_far, demand) -> so_far + demand)"
+        levels[f"rolling_{hours}h_sessions"] = f"{window_total} / least({HISTORY}, {hours})"
+    levels["station_expanding_mean"] = f"total / {HISTORY}"
+    for name, level in LEVELS.items():
+        # Smoothing starts at the first value, which so weighs as much as all the hours before it would.
+        start = f"first_count * pow({1 - level.gain}D, {HISTORY})"
+        levels[f"station_ewm_{level.span}h_sessions"] = f"{level.gain}D * {name} + {start}"
+    history = hours_between(F.col("first_hour"), F.col("last_hour")).cast("long") + 1
+    return summaries.withColumn(HISTORY, history).selectExpr(
+        *SERIES,
+        "last_hour AS last_hour_ts",
+        HISTORY,
+        "double(recent[0]) AS lag_1h_sessions",
+        *(f"IF({HISTORY} >= {MIN_LEVEL_HOURS}, {sql}, NULL) AS {name}" for name, sql in levels.items()),
     )

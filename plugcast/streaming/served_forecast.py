@@ -3,16 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plugcast.columns import FORECAST_HOUR, FORECAST_STEP, LOCATION, PREDICTED_DEMAND, SERIES, STATION
+from plugcast.columns import FORECAST_HOUR, FORECAST_STEP, PREDICTED_DEMAND, SERIES, SERIES_SCHEMA
 from plugcast.functions.cells import is_finite
 from plugcast.operators.forecast_reports import RUN
 from plugcast.sources.upserts import UpsertTable
 
 KEY = (*SERIES, FORECAST_HOUR)
-SCHEMA = (
-    f"{STATION} string, {LOCATION} string, {FORECAST_HOUR} timestamp_ntz, {RUN} long, {FORECAST_STEP} int,"
-    f" {PREDICTED_DEMAND} double"
-)
+SCHEMA = f"{SERIES_SCHEMA}, {FORECAST_HOUR} timestamp_ntz, {RUN} long, {FORECAST_STEP} int, {PREDICTED_DEMAND} double"
 
 # The newest run wins; within a run the highest prediction, and then the lowest step.
 PRECEDENCE = (RUN, PREDICTED_DEMAND, f"-bigint({FORECAST_STEP})")

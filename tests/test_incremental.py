@@ -32,8 +32,10 @@ def expected(name: str, deliveries: list[list[dict]]):
     return run_sql(name, {"charging_sessions": log_table(row for delivery in deliveries for row in delivery)})
 
 
-def stop_at_write(monkeypatch, table: UpsertTable) -> None:
+def stop_at_write(monkeypatch, table: UpsertTable, after: bool = False) -> None:
     def write(batch, rows):
+        if after:
+            UpsertTable.write(table, batch, rows)
         raise OSError("simulated stop")
 
     monkeypatch.setattr(table, "write", write)
@@ -70,12 +72,15 @@ def test_batches_and_restarts_give_the_batch_result(open_job, deliveries, job_ty
 
 def test_a_stream_stopped_within_a_batch_neither_loses_nor_repeats_it(open_job, deliveries, monkeypatch):
     open_job(jobs.SeriesStateJob, deliveries[0]).catch_up()
-    stopping = open_job(jobs.SeriesStateJob, *deliveries[1:])
-    stop_at_write(monkeypatch, stopping.summaries)
-    with pytest.raises(StreamingQueryException, match="simulated stop"):
-        stopping.catch_up()
-    assert_same_rows(stopping.table(), expected("stream_series_state", deliveries[:1]))
-    assert_same_rows(open_job(jobs.SeriesStateJob).catch_up(), expected("stream_series_state", deliveries))
+    open_job(jobs.SeriesStateJob, deliveries[1])
+    for after_write, published_batches in ((False, 1), (True, 2)):
+        stopping = open_job(jobs.SeriesStateJob)
+        stop_at_write(monkeypatch, stopping.stored, after_write)
+        with pytest.raises(StreamingQueryException, match="simulated stop"):
+            stopping.catch_up()
+        assert_same_rows(stopping.table(), expected("stream_series_state", deliveries[:published_batches]))
+    finished = open_job(jobs.SeriesStateJob, deliveries[2] + deliveries[1]).catch_up()
+    assert_same_rows(finished, expected("stream_series_state", deliveries))
 
 
 def test_requests_retried_after_a_restart_get_no_second_answer(spark, data_dir, tmp_path):
