@@ -38,12 +38,19 @@ def _shorten_worker_pauses() -> None:
 
 
 class PartialSums:
-    """Repeated summing passes over one DataFrame, which should be cached or checkpointed."""
+    """Summing passes over one checkpointed DataFrame. Inside a `with` block, its rows stay cached."""
 
     def __init__(self, frame: DataFrame):
         self.frame = frame
         self.partitions = frame.rdd.getNumPartitions()
 
+    def __enter__(self) -> "PartialSums":
+        self.frame.persist()
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.frame.unpersist()
+
     def of(self, summarize: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray | None:
         """The flat sum of `summarize` over all batches of rows, or None if there are no rows."""
 

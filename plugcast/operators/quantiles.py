@@ -20,8 +20,9 @@ from plugcast.runtime import small_table
 
 SUBDIVISIONS = 2048
 
-# Steps of the eighth root: about 3% wide near 1, fine enough at any scale, and at most 32,769 in all.
-COARSE_BUCKET = "signum(value) * least(ceil(sqrt(sqrt(sqrt(abs(value)))) * 256.5), 16384)"
+# Steps of the eighth root: about 3% wide near 1, fine enough at any scale, and at most 32,769 per group.
+# Group and step share one integer, which Spark aggregates on much faster than on two columns.
+COARSE_BUCKET = "group * 40503L + int(signum(value) * least(sqrt(sqrt(sqrt(abs(value)))) * 256.5D + 1, 16384D))"
 
 
 @dataclass(frozen=True)
@@ -42,18 +43,13 @@ def long_form(frame: DataFrame, values: Column | str) -> DataFrame:
     return frame.select(F.posexplode(values).alias("group", "value")).where(is_finite("value"))
 
 
-def histograms(values: DataFrame, group: str = "group", bucket: str = COARSE_BUCKET) -> dict[int, Histogram]:
-    """The histogram of every group that has values."""
-    buckets = (
-        values.groupBy(group, F.expr(bucket))
-        .agg(F.count("*").alias("count"), F.min("value").alias("low"), F.max("value").alias("high"))
-        .select(group, "count", "low", "high")
-        .toArrow()
-        .to_pandas()
-    )
+def histograms(values: DataFrame, bucket: Sequence[str] = (COARSE_BUCKET,)) -> dict[int, Histogram]:
+    """The histogram of every group that has values. The SQL keys in `bucket` must tell groups apart."""
+    figures = ("min(group) AS of_group", "count(*) AS count", "min(value) AS low", "max(value) AS high")
+    buckets = values.groupBy(*map(F.expr, bucket)).agg(*map(F.expr, figures)).toArrow().to_pandas()
     return {
-        int(key): Histogram(rows["count"].to_numpy(), rows["low"].to_numpy(), rows["high"].to_numpy())
-        for key, rows in buckets.sort_values("low").groupby(group)
+        int(group): Histogram(rows["count"].to_numpy(), rows["low"].to_numpy(), rows["high"].to_numpy())
+        for group, rows in buckets.sort_values("low").groupby("of_group")
     }
 
 
@@ -88,7 +84,7 @@ def _subdivide(values: DataFrame, brackets: Mapping[tuple, int]) -> dict[int, Hi
     )
     inside = values.join(F.broadcast(table), "group").where("value BETWEEN first AND last")
     bucket = f"IF(size <= {SUBDIVISIONS}, value, floor((value - first) / (last - first) * {SUBDIVISIONS}))"
-    return histograms(inside, "bracket", bucket)
+    return histograms(inside.withColumn("group", F.col("bracket")), ("group", bucket))
 
 
 def exact_quantiles(

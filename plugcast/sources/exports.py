@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from plugcast.columns import RAW_CELLS, REQUIRED_CELLS, delivered_name
 from plugcast.functions import csv_text
 from plugcast.functions.cells import stripped
+from plugcast.runtime import small_table
 
 # Headers with a unit in parentheses, and their column names.
 UNIT_HEADERS = {
@@ -20,9 +21,14 @@ UNIT_HEADERS = {
 
 def read_export_folder(spark: SparkSession, path: str) -> DataFrame:
     """The files under `path` as rows. Those that are not valid UTF-8 are read as Latin-1."""
-    return spark.read.load(path, format="binaryFile").selectExpr(
-        "xxhash64(path) AS file_id",
-        "substring_index(path, '/', -1) AS file_name",
+    files = spark.read.load(path, format="binaryFile")
+    place = "regexp_replace({}, '^[^/]*/+', '') AS place".format
+    filled = files.selectExpr(place("_metadata.file_path"), "content")
+    # Spark lists empty files but reads no row for them. They must still be reported as refused.
+    listed = small_table(spark, zip(files.inputFiles()), "uri string").selectExpr(place("uri"))
+    return filled.unionByName(listed.join(filled, "place", "left_anti"), allowMissingColumns=True).selectExpr(
+        "xxhash64(place) AS file_id",
+        "url_decode(replace(substring_index(place, '/', -1), '+', '%2B')) AS file_name",
         "coalesce(try_validate_utf8(string(content)), decode(content, 'ISO-8859-1')) AS file_text",
     )
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -48,36 +49,36 @@ _SLOT_OF = {
 }
 
 
-def next_value(feature, own: pd.DataFrame, network: pd.DataFrame, hour: pd.Timestamp, calendar: dict) -> float:
-    """One feature of one series for `hour`, from its whole history and the network's."""
+_STATISTICS = {"mean": np.mean, "std": partial(np.std, ddof=1), "min": np.min, "max": np.max, "sum": np.sum}
+
+
+def next_value(feature, known: dict, hour: pd.Timestamp) -> float:
+    """One feature for `hour`. `known` has that hour's calendar, and all past values of a series and the network."""
     if isinstance(feature, kinds.Calendar):
-        return calendar[feature]
+        return known[feature]
     if isinstance(feature, kinds.Formula | kinds.MeanOfKnown):
-        operands = [next_value(operand, own, network, hour, calendar) for operand in feature.operands]
+        operands = [next_value(operand, known, hour) for operand in feature.operands]
         return feature.compute(*operands) if isinstance(feature, kinds.Formula) else pd.Series(operands).mean()
-    past = (network if feature.measure in network else own)[feature.measure].to_numpy(float)
+    past = known[feature.measure].astype(float)
     if isinstance(feature, kinds.Lag):
         return past[-feature.hours] if len(past) >= feature.hours else np.nan
     if isinstance(feature, kinds.Rolling):
         enough = len(past) >= feature.min_hours_ahead
-        return pd.Series(past[-feature.hours :]).agg(feature.statistic) if enough else np.nan
+        return _STATISTICS[feature.statistic](past[-feature.hours :]) if enough else np.nan
     if isinstance(feature, kinds.Smoothed):
-        level = past[0]
-        for value in past[1:]:
-            level += feature.gain * (value - level)
-        return level if len(past) > 1 else np.nan
-    alike = past[_SLOT_OF[feature.slots](own.index) == _SLOT_OF[feature.slots](hour)]
+        gain = 2 / (feature.span + 1)
+        return reduce(lambda level, value: level + gain * (value - level), past.tolist()) if len(past) > 1 else np.nan
+    alike = past[_SLOT_OF[feature.slots](pd.DatetimeIndex(known["hour_ts"])) == _SLOT_OF[feature.slots](hour)]
     return alike.mean() if len(alike) > (feature.slots == kinds.ANY_HOUR) else np.nan
 
 
 def next_hour_table(history: pd.DataFrame, features: kinds.FeatureSet, calendar_at: Callable) -> pd.DataFrame:
     hour = history.hour_ts.max() + timedelta(hours=1)
     network = history.groupby("hour_ts")[["session_count", "total_energy_kwh"]].sum().add_prefix("global_")
-    calendar = calendar_at(hour)
-    rows = [
-        (*series, hour, *(next_value(feature, own, network, hour, calendar) for feature in features.values()))
-        for series, own in history.set_index("hour_ts").sort_index().groupby(SERIES)
-    ]
+    rows = []
+    for series, own in history.sort_values("hour_ts").groupby(SERIES):
+        known = calendar_at(hour) | {name: past.to_numpy() for name, past in (*own.items(), *network.items())}
+        rows.append((*series, hour, *(next_value(feature, known, hour) for feature in features.values())))
     return pd.DataFrame(rows, columns=[*SERIES, "hour_ts", *features])
 
 

@@ -17,14 +17,12 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving shows up any expression that is not purely wall-clock.
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.sql.shuffle.partitions": "4",
-        "spark.default.parallelism": "4",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.default.parallelism": "2",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         # Many short queries on few rows: start quickly rather than optimise.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "5000",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from plugcast import cli
 from plugcast.columns import RAW_CELLS, REQUIRED_CELLS, delivered_name
 from plugcast.operators.cleaning import clean_sessions
 from plugcast.queries import forecasts, incremental, sessions
@@ -89,6 +90,16 @@ def test_files_without_required_columns_are_refused(spark):
     assert clean_sessions(exports.export_log(delivered)).count() == 1
 
 
+def test_a_folder_of_exports_is_ingested_and_its_empty_files_reported(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "site 1+2.csv").write_bytes(f"{HEADER},Country\n{RECORD},Curaçao".encode("latin-1"))
+    (inbox / "nothing 100%.csv").touch()
+    cli.main(["ingest", "--format", "csv-exports", "--input", str(inbox), "--output", str(tmp_path)])
+    assert published(tmp_path, "refused_files").file_name.tolist() == ["nothing 100%.csv"]
+    assert spark.read.parquet(str(tmp_path / "clean_sessions")).select("country").collect() == [("Curaçao",)]
+
+
 def test_portal_records_are_read_like_the_json_module_reads_them(spark, data_dir, tmp_path):
     rows = portal_rows(data_dir)
     expected = run_sql("clean_sessions", {"charging_sessions": rows})
