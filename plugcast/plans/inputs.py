@@ -70,6 +70,10 @@ class Network:
         """Every panel row with its targets and the given features. Nothing is stored."""
         return Examples.assemble(self.feature_table(features), features, (*PANEL_KEY, HISTORY, DEMAND, ENERGY))
 
+    def train_examples(self, features: FeatureSet) -> Examples:
+        """The train rows, for jobs that need their features only once."""
+        return self.examples(features).where(self.split.is_train)
+
     def model_data(self, features: FeatureSet, rule: AuditRule) -> ModelData:
         """Compute and store the features of the train and test rows."""
         stored = self.examples(features).where(self.split.is_model_row).checkpointed()

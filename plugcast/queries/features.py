@@ -93,19 +93,22 @@ def feature_audit(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return table
 
 
+def _study_audit(spark: SparkSession, data_dir: str) -> audit.FeatureAudit:
+    return audit.FeatureAudit(load_network(spark, data_dir).train_examples(catalog.STUDY_CANDIDATES), audit.STUDY_RULE)
+
+
 def feature_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit of the studies' 179 candidate features, each tagged with its family."""
-    return load_network(spark, data_dir).study_data.audit.families()
+    return _study_audit(spark, data_dir).families()
 
 
 def feature_groups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The inputs of the demand and energy tasks, counted by group."""
-    kept = load_network(spark, data_dir).study_data.audit.kept
+    kept = _study_audit(spark, data_dir).kept
     groups = naming.feature_groups(spark, kept, [PREDICTED_DEMAND_FEATURE], SERIES)
     return publish_feature_groups(groups, ResultFolder(spark, output_dir))
 
 
 def approx_feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and distinct count of each study feature on the train rows, from a single pass."""
-    network = load_network(spark, data_dir)
-    return audit.approximate_statistics(network.examples(catalog.STUDY_CANDIDATES).where(network.split.is_train))
+    return audit.approximate_statistics(load_network(spark, data_dir).train_examples(catalog.STUDY_CANDIDATES))
