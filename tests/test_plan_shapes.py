@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide how the queries scale."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 
@@ -62,3 +63,9 @@ def test_tables_are_broadcast_only_below_their_size_limits(spark, data_dir, plan
 
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in runtime.fresh_folder(spark, "anything")
+
+
+def test_a_cluster_session_must_name_its_shared_folder():
+    on_cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        runtime.shared_folder(on_cluster)
