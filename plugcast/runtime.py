@@ -82,6 +82,17 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame, label: str) -> DataFrame:
+    """Write `frame` as Parquet in the shared folder and read it back.
+
+    Unlike a checkpoint, the result can be read by column and knows its true size. Loops need the latter: a
+    checkpoint keeps its plan's size estimate, which every further join multiplies until planning stalls.
+    """
+    path = fresh_folder(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def lookup_table(frame: DataFrame) -> DataFrame:
     """Checkpoint one side of a join, and mark it for broadcast only if its measured size allows."""
     stored = checkpoint(frame)
