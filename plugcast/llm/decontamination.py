@@ -130,7 +130,7 @@ def _template(tokens: Column) -> Column:
 
 
 def _numbered_windows(template: Column, rules: LeakRules) -> Column:
-    return F.posexplode(let(template, lambda bound: window_hashes(bound, rules.window)))
+    return F.posexplode(window_hashes(template, rules.window))
 
 
 def _readings(benchmark: DataFrame) -> DataFrame:
@@ -166,7 +166,7 @@ def _alignments(hits: DataFrame, rules: LeakRules) -> DataFrame:
     )
     covered = F.array_distinct(F.flatten(F.transform("starts", lambda at: F.sequence(at, at + rules.window - 1))))
     return (
-        copies.select("document", "reading", "shift", F.size("starts").alias("n"), F.explode(covered).alias("item_place"))
+        copies.select("*", F.size("starts").alias("n"), F.explode(covered).alias("item_place"))
         .groupBy("document", "reading", "item_place")
         .agg((F.col("item_place") + F.max_by("shift", F.struct("n", -F.col("shift")))).alias("place"))
         .groupBy("document", "reading")

@@ -26,8 +26,20 @@ def count_up_to(last: Column) -> Column:
 
 
 def window_hashes(tokens: Column, width: int) -> Column:
-    """A 64-bit hash of every `width` consecutive tokens, in order. `tokens` should be bound by `let`."""
-    return F.transform(count_up_to(F.size(tokens) - width + 1), lambda at: F.xxhash64(F.slice(tokens, at, width)))
+    """A 64-bit hash of every `width` consecutive tokens, in order.
+
+    A window's hash is built from those of its two halves, which is several times cheaper than slicing it out.
+    """
+    if width == 1:
+        return F.transform(tokens, lambda token: F.xxhash64(token))
+    shift = width // 2
+
+    def paired(halves: Column) -> Column:
+        count = F.greatest(F.size(halves) - shift, F.lit(0))
+        firsts, seconds = F.slice(halves, 1, count), F.slice(halves, shift + 1, count)
+        return F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second))
+
+    return let(tokens if width == 2 else window_hashes(tokens, width - shift), paired)
 
 
 def document_key() -> Column:
