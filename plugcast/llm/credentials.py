@@ -182,7 +182,7 @@ def _linked_parts(parts: DataFrame, reach: int) -> DataFrame:
     offers = in_cells(0).select(
         "document", "scope", "cell", is_secret.alias("wants_secret"), F.struct("start", "end").alias("other")
     )
-    gap = F.greatest(F.col("other.start") - F.col("start"), F.col("start") - F.col("other.end"))
+    gap = F.greatest(F.col("other.start") - F.col("end"), F.col("start") - F.col("other.end"))
     same = [F.col(f"seeker.{key}") == F.col(f"offer.{key}") for key in ("document", "scope", "cell", "wants_secret")]
     linked = seekers.alias("seeker").join(offers.alias("offer"), [*same, gap.between(0, reach)], "left_semi")
     return linked.select("document", "start", "detector").distinct()
