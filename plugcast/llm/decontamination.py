@@ -89,14 +89,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     )
     by_document = candidates.groupBy("document").agg(F.collect_list(F.struct(*candidates.columns[1:])).alias("found"))
     judged = let(_tokens(), lambda tokens: F.transform("found", lambda match: _judged(match, tokens)))
-    best = F.max(F.struct("coverage", "matched_tokens", "slots", "changed_slots"))
+    best = F.max(F.struct("coverage", "consistent", "slots", "changed_slots", "matched_tokens"))
     return (
         texts.join(lookup_table(by_document), "document")
         .select("document", F.inline(judged))
-        .where(F.col("consistent") | (F.col("changed_slots") <= rules.max_edited_slots * F.col("slots")))
         .groupBy("document", "item_id")
         .agg(best.alias("best"))
         .select("document", "item_id", "best.*")
+        .where(F.col("consistent") | (F.col("changed_slots") <= rules.max_edited_slots * F.col("slots")))
+        .drop("consistent")
     )
 
 
