@@ -106,11 +106,13 @@ def _inflated(payload: bytes, encoding: str) -> bytes:
         raise DamagedRecord(f"unsupported content encoding {encoding}")
     with_header, raw = zlib.MAX_WBITS | 32, -zlib.MAX_WBITS
     for framing in (with_header, raw):
+        inflater = zlib.decompressobj(framing)
         try:
-            inflated = zlib.decompressobj(framing).decompress(payload, MAX_PAYLOAD_BYTES + 1)
+            inflated = inflater.decompress(payload, MAX_PAYLOAD_BYTES + 1)
         except zlib.error:
             continue
         if len(inflated) > MAX_PAYLOAD_BYTES:
             raise DamagedRecord(f"the payload inflates to over {MAX_PAYLOAD_BYTES} bytes")
-        return inflated
+        if inflated or inflater.eof or not payload:
+            return inflated
     raise DamagedRecord(f"the payload is not in {encoding} encoding")
