@@ -66,9 +66,10 @@ def recurring_lines(docs: DataFrame, min_documents: int = 5, depth: int = 3, sim
         .select("document", "line_number", "leaf", let(words_of(F.col("line")), _masked).alias("tokens"))
         .withColumn("shape", F.xxhash64("leaf", "tokens"))
     )
-    templates = _templates(suspects, min_documents, similarity)
+    # Counts are stored before they are joined back, since Spark splits a hot key only between two plain inputs.
+    templates = checkpoint(_templates(suspects, min_documents, similarity))
     parsed = checkpoint(suspects.join(templates, "shape").select("document", "line_number", "template_id"))
-    return parsed.join(_in_many_texts(parsed, "template_id", min_documents), "template_id", "left_semi")
+    return parsed.join(checkpoint(_in_many_texts(parsed, "template_id", min_documents)), "template_id", "left_semi")
 
 
 def _mask(token: Column) -> Column:
@@ -96,7 +97,7 @@ def _templates(suspects: DataFrame, min_documents: int, similarity: float) -> Da
     shapes = suspects.groupBy("shape", "leaf", "tokens").agg(F.count_distinct("document.text_hash").alias("texts"))
     votes = checkpoint(shapes).select("shape", "leaf", "texts", F.posexplode("tokens").alias("position", "token"))
     votes = votes.select("shape", "texts", F.xxhash64("leaf", "position", "token").alias("field"))
-    tally = votes.groupBy("field").agg(F.sum("texts").alias("support"))
+    tally = checkpoint(votes.groupBy("field").agg(F.sum("texts").alias("support")))
     ranked = F.sort_array(F.collect_list(F.struct("support", "field")), asc=False)
     lines = votes.join(tally, "field").groupBy("shape").agg(ranked.alias("fields"))
 
