@@ -83,4 +83,4 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     untouched = docs.join(affected.select("doc_id"), "doc_id", "left_anti")
     repeated = docs.join(affected.where("kept").select("doc_id"), "doc_id", "left_semi")
     once = repeated.groupBy("doc_id").agg(F.min_by(F.struct("*"), F.struct("text")).alias("row")).select("row.*")
-    return untouched.union(once)
+    return untouched.unionByName(once)
