@@ -4,6 +4,8 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,12 +20,22 @@ def array_literal(values: Iterable[float]) -> Column:
     return F.expr(f"CAST(array({', '.join(map(double_sql, values))}) AS array<double>)")
 
 
-def dot(vector: Column | str, weights: Iterable[float]) -> Column:
-    """The dot product of an array column with constant weights."""
-    products = F.zip_with(vector, array_literal(weights), lambda value, weight: value * weight)
+def dot(vector: Column | str, weights: Column | Iterable[float]) -> Column:
+    """The dot product of an array column with another or with constant weights."""
+    weights = weights if isinstance(weights, Column) else array_literal(weights)
+    products = F.zip_with(vector, weights, lambda value, weight: value * weight)
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
+def scaled(vector: Column | str, factor: Column) -> Column:
+    return F.transform(vector, lambda value: value * factor)
+
+
+def vector_sum(vector: Column | str) -> Column:
+    """The aggregate that adds equally long arrays element by element."""
+    return vector_to_array(Summarizer.sum(array_to_vector(vector)))
+
+
 def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Equally long arrays as the rows of a matrix, with NaN for null elements."""
     lists = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from plugcast.columns import SERIES, require_columns
 from plugcast.features.examples import INPUTS, Examples
 from plugcast.functions.arrays import double_sql, to_matrix
-from plugcast.models.preparation import join_categories
+from plugcast.models.preparation import Categories, Training
 
 CATEGORY_VALUES = "category_values"
 
@@ -64,12 +64,12 @@ def input_matrix(values: np.ndarray, fills: np.ndarray, category_values: np.ndar
 class Model:
     """A fitted model with all its preparation.
 
-    `categories` has `column_name`, `category` and `value`. Names that it lacks take `unseen_value`.
+    `categories` has a `value` per station and location. Names that it lacks take `unseen_value`.
     """
 
     target: str
     scorer: Scorer
-    categories: DataFrame | None = None
+    categories: Categories | None = None
     unseen_value: float = 0.0
 
     @property
@@ -82,7 +82,12 @@ class Model:
         return self.features if self.categories is None else (*self.features, *SERIES)
 
     def with_category_values(self, rows: DataFrame, name: str = CATEGORY_VALUES) -> DataFrame:
-        return with_category_values(rows, self.categories, self.unseen_value, name)
+        """Add the values of each row's station and location as an array of two."""
+        if self.categories is None:
+            return rows.withColumn(name, F.array_repeat(F.lit(self.unseen_value), len(SERIES)))
+        parts = [f"_{key}_value" for key in SERIES]
+        values = ", ".join(f"coalesce({part}, {double_sql(self.unseen_value)})" for part in parts)
+        return self.categories.join_to(rows, "value", parts).select(*rows.columns, F.expr(f"array({values}) AS {name}"))
 
     def transform(self, table: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the raw prediction to a table that has the features as columns."""
@@ -91,13 +96,16 @@ class Model:
         return scored.rows.select(*table.columns, name)
 
 
-def with_category_values(rows: DataFrame, categories: DataFrame | None, unseen_value: float, name: str) -> DataFrame:
-    """Add the values of each row's station and location as an array of two."""
-    if categories is None:
-        return rows.withColumn(name, F.array_repeat(F.lit(unseen_value), len(SERIES)))
-    parts = [f"_{key}_value" for key in SERIES]
-    values = ", ".join(f"coalesce({part}, {double_sql(unseen_value)})" for part in parts)
-    return join_categories(rows, categories, "value", parts).select(*rows.columns, F.expr(f"array({values}) AS {name}"))
+class Learner(ABC):
+    """A kind of model with its settings."""
+
+    @abstractmethod
+    def fit_each(self, training: Training) -> list[Model]:
+        """A model for each fit of `training`."""
+
+    def fit(self, training: Training) -> Model:
+        """The model of all train rows."""
+        return self.fit_each(training)[-1]
 
 
 def predict(examples: Examples, models: Mapping[str, Model]) -> Examples:

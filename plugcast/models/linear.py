@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from plugcast.columns import SERIES, SERIES_SCHEMA
 from plugcast.features.examples import INPUTS
-from plugcast.functions.arrays import from_matrix, to_matrix
+from plugcast.functions.arrays import dot, from_matrix, to_matrix
 from plugcast.models.fitted import Model, Predictor, Scorer
-from plugcast.models.preparation import Training, join_categories
+from plugcast.models.preparation import FIRST_FIT, FIT, Categories, Training
 from plugcast.operators.partials import PARTIAL, add_up, packed
-from plugcast.runtime import checkpoint, lookup_table
+from plugcast.runtime import checkpoint, small_table
 
 LEVEL_COLUMNS = ("station_level", "location_level")
 
@@ -40,11 +41,11 @@ class Linear(Predictor):
 
 @dataclass(frozen=True)
 class Moments:
-    """Sums over the vectors v = (1, features minus their fill values, target) of all train rows.
+    """Sums over the vectors v = (1, features minus their fill values, target) of the train rows of each fit.
 
-    `series` has the sum of v in `totals` for each series, with the levels of its station and location; a
-    series may be spread over a few rows. `standardize @ v` has the features centred and scaled, and `gram`
-    is the sum of the outer products of those standardised vectors.
+    `series` has the sum of v in `totals` for each fit and series, with the levels of its station and location;
+    a series may be spread over a few rows. `standardize[fit] @ v` has the features centred and scaled, and
+    `gram[fit]` is the sum of the outer products of those standardised vectors.
     """
 
     training: Training
@@ -54,49 +55,62 @@ class Moments:
 
     @staticmethod
     def of(training: Training) -> Moments:
-        rows = training.train.rows.selectExpr(*SERIES, INPUTS, f"double({training.target}) AS target")
-        schema = f"{SERIES_SCHEMA}, totals array<double>, {PARTIAL} binary"
+        rows = training.rows.selectExpr(*SERIES, FIRST_FIT, INPUTS, f"double({training.target}) AS target")
+        schema = f"{FIT} int, {SERIES_SCHEMA}, totals array<double>, {PARTIAL} binary"
         sums = checkpoint(rows.mapInArrow(_summing_task(training.positions, training.fills), schema))
         size = len(training.features) + 2
         products = add_up(sums.where(f"{PARTIAL} IS NOT NULL").select(PARTIAL), sums.rdd.getNumPartitions())
-        products = products.reshape(size, size)
-
-        means = products[0, 1:-1] / training.row_count
-        spreads = np.sqrt(np.maximum(np.diag(products)[1:-1] / training.row_count - means**2, 0))
-        spreads[spreads < MIN_SPREAD] = 1
-        standardize = np.diag([1, *(1 / spreads), 1]).astype(float)
-        standardize[1:-1, 0] = -means / spreads
-
-        series = join_categories(sums.where(f"{PARTIAL} IS NULL"), training.levels, "level", LEVEL_COLUMNS)
-        gram = standardize @ products @ standardize.T
-        return Moments(training, gram, standardize, checkpoint(series.select(*LEVEL_COLUMNS, "totals")))
-
-    def model(self, coefficients: np.ndarray, effects: DataFrame) -> Model:
-        """The model with this intercept and these standardised coefficients, and a `value` per `level`."""
-        training = self.training
-        shifted = coefficients @ self.standardize[:-1, :-1]
-        linear = Linear(float(shifted[0] - shifted[1:] @ training.fills), np.r_[shifted[1:], np.ones(len(SERIES))])
-        categories = lookup_table(training.levels.join(effects, "level").select("column_name", "category", "value"))
-        return Model(training.target, Scorer(training.features, training.fills, linear), categories)
+        products = products.reshape(-1, size, size)
+        standardize = np.array([_standardizer(own) for own in products])
+        series = training.levels.join_to(sums.where(f"{PARTIAL} IS NULL"), "level", LEVEL_COLUMNS)
+        gram = standardize @ products @ standardize.swapaxes(1, 2)
+        return Moments(training, gram, standardize, checkpoint(series.select(FIT, *LEVEL_COLUMNS, "totals")))
+
+    def with_residual(self, sums: DataFrame, coefficients: Sequence[np.ndarray]) -> DataFrame:
+        """Add to rows with `totals` the summed `residual` that each fit's intercept and features leave."""
+        weights = (np.r_[-own, 1] @ standardize for own, standardize in zip(coefficients, self.standardize))
+        table = small_table(sums.sparkSession, enumerate(weights), f"{FIT} int, weights array<double>")
+        return sums.join(F.broadcast(table), FIT).select(*sums.columns, dot("totals", table.weights).alias("residual"))
+
+    def models(self, coefficients: Sequence[np.ndarray], effects: DataFrame) -> list[Model]:
+        """The models with these intercepts and standardised coefficients, and a `value` per `fit` and `level`."""
+        training, models = self.training, []
+        categories = Categories.of(training.levels.table.join(effects, [FIT, "level"]).drop("level"))
+        for fit, fills in enumerate(training.fills):
+            shifted = coefficients[fit] @ self.standardize[fit, :-1, :-1]
+            linear = Linear(float(shifted[0] - shifted[1:] @ fills), np.r_[shifted[1:], np.ones(len(SERIES))])
+            models.append(Model(training.target, Scorer(training.features, fills, linear), categories.of_fit(fit)))
+        return models
+
+
+def _standardizer(products: np.ndarray) -> np.ndarray:
+    means = products[0, 1:-1] / products[0, 0]
+    spreads = np.sqrt(np.maximum(np.diag(products)[1:-1] / products[0, 0] - means**2, 0))
+    spreads[spreads < MIN_SPREAD] = 1
+    standardize = np.diag([1, *(1 / spreads), 1]).astype(float)
+    standardize[1:-1, 0] = -means / spreads
+    return standardize
 
 
 def _summing_task(positions: list[int], fills: np.ndarray):
-    """A task that emits the sums per series of each batch, and at its end one row of summed products."""
+    """A task that emits the sums per fit and series of each batch, and at its end one row of summed products."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        products = np.zeros((len(positions) + 2,) * 2)
+        products = np.zeros((len(fills), len(positions) + 2, len(positions) + 2))
         for batch in filter(len, batches):
-            shifted = np.nan_to_num(to_matrix(batch[INPUTS])[:, positions] - fills, nan=0, posinf=0, neginf=0)
-            vectors = np.column_stack([np.ones(len(batch)), shifted, batch["target"].to_numpy()])
-            products += vectors.T @ vectors
-
             series = batch.select(SERIES).to_pandas().groupby(list(SERIES), dropna=False).ngroup().to_numpy()
-            order = np.argsort(series, kind="stable")
-            starts = np.flatnonzero(np.diff(series[order], prepend=-1))
-            keys = {key: batch[key].take(order[starts]) for key in SERIES}
-            totals = from_matrix(np.add.reduceat(vectors[order], starts))
-            yield pa.record_batch({**keys, "totals": totals, PARTIAL: pa.nulls(len(starts), pa.binary())})
-        no_series = {key: pa.nulls(1, pa.string()) for key in SERIES}
-        yield pa.record_batch({**no_series, "totals": from_matrix(np.empty((1, 0))), PARTIAL: packed(products)})
+            by_series, values = np.argsort(series, kind="stable"), to_matrix(batch[INPUTS])[:, positions]
+            first_fits = batch[FIRST_FIT].to_numpy()[by_series]
+            for fit in range(first_fits.min(), len(fills)):
+                rows = by_series[first_fits <= fit]
+                shifted = np.nan_to_num(values[rows] - fills[fit], copy=False, nan=0, posinf=0, neginf=0)
+                vectors = np.column_stack([np.ones(len(rows)), shifted, batch["target"].to_numpy()[rows]])
+                products[fit] += vectors.T @ vectors
+                starts = np.flatnonzero(np.diff(series[rows], prepend=-1))
+                keys = {FIT: np.full(len(starts), fit, np.int32)} | {key: batch[key].take(rows[starts]) for key in SERIES}
+                totals = from_matrix(np.add.reduceat(vectors, starts))
+                yield pa.record_batch({**keys, "totals": totals, PARTIAL: pa.nulls(len(starts), pa.binary())})
+        no_keys = {FIT: pa.nulls(1, pa.int32())} | {key: pa.nulls(1, pa.string()) for key in SERIES}
+        yield pa.record_batch({**no_keys, "totals": from_matrix(np.empty((1, 0))), PARTIAL: packed(products)})
 
     return run

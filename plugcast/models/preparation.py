@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property
 from threading import Lock
 from typing import TypeVar
@@ -14,10 +15,10 @@ from pyspark.sql import functions as F
 from plugcast.columns import SERIES
 from plugcast.features.examples import INPUTS, Examples
 from plugcast.functions.arrays import array_literal, double_sql
-from plugcast.functions.cells import finite
-from plugcast.operators.quantiles import exact_quantile, exact_quantiles
+from plugcast.functions.cells import finite, is_finite
+from plugcast.operators.quantiles import Histogram, exact_quantile, exact_quantiles, histograms, merged
 from plugcast.operators.ranking import with_rank
-from plugcast.runtime import concurrently, lookup_table, small_table
+from plugcast.runtime import checkpoint, concurrently, may_broadcast, small_table
 
 T = TypeVar("T")
 
@@ -25,6 +26,9 @@ T = TypeVar("T")
 MIN_CATEGORY_ROWS = 3
 CAP_SHARE = 0.999
 
+# The number of a fit, and that of the first fit which learns from a row.
+FIT, FIRST_FIT = "fit", "first_fit"
+
 
 class Preparation:
     """Fill values and scales of numeric features. A feature without any value is left out."""
@@ -71,19 +75,48 @@ class Preparation:
         return F.expr(f"CAST(array({', '.join(values)}) AS array<double>)")
 
 
-def category_totals(rows: DataFrame, **addends: Column) -> DataFrame:
+def category_totals(rows: DataFrame, within: Sequence[str] = (), **addends: Column) -> DataFrame:
     """Sums of the given expressions for every station name and every location name."""
-    per_series = rows.groupBy(*SERIES).agg(*(F.sum(addend).alias(name) for name, addend in addends.items()))
-    stacked = per_series.unpivot(list(addends), list(SERIES), "column_name", "category")
-    return stacked.groupBy("column_name", "category").agg(*(F.sum(name).alias(name) for name in addends))
+    per_series = rows.groupBy(*within, *SERIES).agg(*(F.sum(addend).alias(name) for name, addend in addends.items()))
+    stacked = per_series.unpivot([*within, *addends], list(SERIES), "column_name", "category")
+    return stacked.groupBy(*within, "column_name", "category").agg(*(F.sum(name).alias(name) for name in addends))
+
+
+@dataclass(frozen=True)
+class Categories:
+    """A table of what is known per station and location, by `column_name` and `category`; it grows with the network."""
+
+    table: DataFrame
+    is_small: bool
+
+    @staticmethod
+    def of(table: DataFrame) -> Categories:
+        fixed = checkpoint(table)
+        return Categories(fixed, may_broadcast(fixed))
+
+    def of_fit(self, fit: int) -> Categories:
+        return replace(self, table=self.table.where(F.col(FIT) == fit).drop(FIT))
 
+    def join_to(self, rows: DataFrame, value: str, names: Sequence[str]) -> DataFrame:
+        """Look up `value` for each row's station and location, giving two columns. Unknown names get null.
 
-def join_categories(rows: DataFrame, table: DataFrame, value: str, names: Iterable[str]) -> DataFrame:
-    """Look up `value` for each row's station and location, giving two columns. Unknown names get null."""
-    for key, name in zip(SERIES, names, strict=True):
-        side = table.where(f"column_name = '{key}'").selectExpr(f"category AS {key}", f"{value} AS {name}")
-        rows = rows.join(side, key, "left")
-    return rows
+        A table that cannot be broadcast is resolved per series first. The wide rows are then shuffled once, and
+        not by location, which can be a hot key.
+        """
+        within = [FIT] if FIT in self.table.columns else []
+
+        def looked_up(frame: DataFrame) -> DataFrame:
+            for key, name in zip(SERIES, names, strict=True):
+                side = self.table.where(f"column_name = '{key}'")
+                side = side.selectExpr(*within, f"category AS {key}", f"{value} AS {name}")
+                frame = frame.join(F.broadcast(side) if self.is_small else side, [*within, key], "left")
+            return frame
+
+        if self.is_small:
+            return looked_up(rows)
+        series = F.struct(*within, *SERIES)
+        resolved = looked_up(rows.select(*within, *SERIES).distinct()).select(series.alias("_series"), *names)
+        return rows.withColumn("_series", series).join(resolved, "_series", "left").drop("_series")
 
 
 def category_slots(rows: DataFrame, is_train: Column) -> DataFrame:
@@ -107,20 +140,34 @@ def prediction_cap(train: DataFrame, target: str) -> float | None:
     return cap if cap and cap > 0 else None
 
 
-class Training(Preparation):
-    """Train rows, features and a target. Learners fitted to one `Training` share its passes over the rows."""
+class Training:
+    """Train rows, features and a target, prepared for one fit or for several that share their passes.
+
+    Each condition in `earlier` selects the rows of a fit, and includes those of the one before, as expanding
+    folds do. The last fit learns from all rows. Every fit has its own preparation, learned from its rows alone.
+    A feature without any value is left out; where it has none in an earlier fit, it is constant there.
+    """
 
-    def __init__(self, train: Examples, features: Iterable[str], target: str):
-        self.row_count, self.target_mean = train.rows.agg(F.count("*"), F.avg(target)).first()
-        if not self.row_count:
+    def __init__(self, train: Examples, features: Iterable[str], target: str, earlier: Sequence[Column] = ()):
+        self.train, self.target, self.conditions = train, target, (*earlier, F.lit(True))
+        self.fits = range(len(self.conditions))
+        self.rows = train.rows.withColumn(FIRST_FIT, F.coalesce(*map(F.when, self.conditions, self.fits)))
+        sums = np.zeros((len(self.fits), 2))
+        for fit, *figures in self.rows.groupBy(FIRST_FIT).agg(F.count("*"), F.sum(target)).collect():
+            sums[fit:] += figures
+        if not sums[0, 0]:
             raise ValueError("There are no train rows to fit a model on")
-        super().__init__(train, features)
-        self.target = target
+        self.row_counts, self.target_means = sums[:, 0].astype(int).tolist(), (sums[:, 1] / sums[:, 0]).tolist()
+        self._offered = tuple(features)
         self._shared: dict[Callable, object] = {}
         self._locks: dict[Callable, Lock] = {}
         # Every learner needs these two, and learners may run side by side.
         concurrently(train.rows.sparkSession, [lambda: self.fills, lambda: self.levels])
 
+    def only(self, fit: int) -> Training:
+        """One of the fits by itself."""
+        return Training(self.train.where(self.conditions[fit]), self._offered, self.target)
+
     def shared(self, build: Callable[[Training], T]) -> T:
         """`build(self)`, computed for the first learner that asks for it."""
         with self._locks.setdefault(build, Lock()):
@@ -128,9 +175,60 @@ class Training(Preparation):
                 self._shared[build] = build(self)
         return self._shared[build]
 
+    def per_fit(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every `fit` that learns from it."""
+        return rows.withColumn(FIT, F.explode(F.sequence(FIRST_FIT, F.lit(self.fits[-1])))).drop(FIRST_FIT)
+
+    @cached_property
+    def features(self) -> tuple[str, ...]:
+        return tuple(name for name in self._offered if name in self.histograms[-1])
+
+    @cached_property
+    def positions(self) -> list[int]:
+        return self.train.positions(self.features)
+
+    @cached_property
+    def histograms(self) -> list[dict[str, Histogram]]:
+        """Per fit, the distribution of each feature that has values. Every row is counted only once."""
+        if len(self.fits) == 1:
+            return [self.train.histograms]
+        blocks, found = histograms(self._values(self.rows, FIRST_FIT)), [{} for _ in self.fits]
+        for name, position in zip(self._offered, self.train.positions(self._offered)):
+            for fit in self.fits:
+                groups = (self._group(block, position) for block in range(fit + 1))
+                if parts := [blocks[group] for group in groups if group in blocks]:
+                    found[fit][name] = merged(parts)
+        return found
+
+    @cached_property
+    def fills(self) -> np.ndarray:
+        """The exact median of each feature (column) in each fit (row)."""
+        coarse = {
+            self._group(fit, position): self.histograms[fit][name]
+            for fit in self.fits
+            for name, position in zip(self.features, self.positions)
+            if name in self.histograms[fit]
+        }
+        medians = exact_quantiles(self._values(self.per_fit(self.rows), FIT), [0.5], coarse)
+        return np.array([[medians.get(self._group(fit, at), [0.0])[0] for at in self.positions] for fit in self.fits])
+
+    @cached_property
+    def caps(self) -> list[float | None]:
+        """The `prediction_cap` of each fit."""
+        targets = self.per_fit(self.rows).selectExpr(f"{FIT} AS group", f"double({self.target}) AS value")
+        return [cap if cap > 0 else None for _, (cap,) in sorted(exact_quantiles(targets, [CAP_SHARE]).items())]
+
     @cached_property
-    def levels(self) -> DataFrame:
-        """Each category's train rows, target sum and `level`, which is unique unless the category is rare."""
-        totals = category_totals(self.train.rows, train_rows=F.lit(1), target_sum=F.col(self.target))
+    def levels(self) -> Categories:
+        """Each category's `level` in each fit, which is unique unless the category is rare."""
+        counts = self.per_fit(self.rows.groupBy(*SERIES, FIRST_FIT).count())
+        totals = category_totals(counts, [FIT], train_rows=F.col("count"))
         level = f"concat_ws('=', column_name, IF(train_rows >= {MIN_CATEGORY_ROWS}, category, NULL)) AS level"
-        return lookup_table(totals.selectExpr("*", level))
+        return Categories.of(totals.selectExpr(FIT, "column_name", "category", level))
+
+    def _group(self, fit, position):
+        return fit * len(self.train.features) + position
+
+    def _values(self, rows: DataFrame, fit: str) -> DataFrame:
+        values = rows.select(fit, F.posexplode(INPUTS).alias("position", "value")).where(is_finite("value"))
+        return values.select(self._group(F.col(fit), F.col("position")).alias("group"), "value")

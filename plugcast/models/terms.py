@@ -1,4 +1,4 @@
-"""A saved linear demand model given as a table of terms, and the scoring of rows and requests with it."""
+"""A saved linear demand model given as a table of terms, and the scoring of rows with it."""
 
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
@@ -7,11 +7,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plugcast.columns import DEMAND, PREDICTED_DEMAND, SERIES
-from plugcast.functions.arrays import array_literal, dot
-from plugcast.functions.cells import read_number, stripped
-from plugcast.functions.json_text import read_object
-from plugcast.models.fitted import Model, Scorer, clipped
+from plugcast.columns import DEMAND, SERIES
+from plugcast.models.fitted import Model, Scorer
 from plugcast.models.linear import Linear
 from plugcast.runtime import collect_at_most
 
@@ -27,9 +24,9 @@ class Term(NamedTuple):
     weight: float
 
 
-def read_terms(table: DataFrame) -> list[Term]:
-    """The terms of a saved model, by name."""
-    terms = sorted(Term(*row) for row in collect_at_most(table.select(*Term._fields), MAX_TERMS, "model terms"))
+def read_terms(table: DataFrame, max_terms: int = MAX_TERMS) -> list[Term]:
+    """The terms of a saved model, by name. More than `max_terms` is an error."""
+    terms = sorted(Term(*row) for row in collect_at_most(table.select(*Term._fields), max_terms, "model terms"))
     if not terms:
         raise ValueError("No saved model exists: the table of model terms is empty")
     return terms
@@ -51,36 +48,3 @@ def as_model(terms: Sequence[Term], features: Collection[str]) -> Model:
     linear = Linear(_constant_part(terms, features), np.r_[[term.weight for term in used], np.zeros(len(SERIES))])
     fills = np.array([term.fill_value for term in used])
     return Model(DEMAND, Scorer(tuple(term.feature for term in used), fills, linear))
-
-
-def answer_requests(requests: DataFrame, terms: Sequence[Term]) -> DataFrame:
-    """Validate and score each request row; a refusal is an answer too. The requests may be a stream."""
-    inputs = [term for term in terms if term.feature != INTERCEPT]
-    names = [term.feature for term in inputs]
-    submitted = F.col("submitted")
-    checked = (
-        requests.withColumn("submitted", read_object(F.col("payload"), "features map<string, string>")["features"])
-        .withColumns(
-            {
-                "absent": F.array_except(F.lit(sorted({*SERIES, *names})), F.map_keys(submitted)),
-                "texts": F.array(*(submitted[name] for name in names)).cast("array<string>"),
-            }
-        )
-        .withColumn("numbers", F.transform("texts", lambda text: read_number(stripped(text))))
-    )
-    status = (
-        F.when(submitted.isNull(), "malformed")
-        .when(F.size("absent") > 0, "missing_features")
-        .when(F.size(F.array_compact("numbers")) < F.size(F.array_compact("texts")), "bad_value")
-        .otherwise("ok")
-    )
-    fills = array_literal(term.fill_value for term in inputs)
-    filled = F.zip_with("numbers", fills, lambda number, fill: F.coalesce(number, fill))
-    output = dot(filled, [term.weight for term in inputs]) + _constant_part(terms, names)
-    return checked.withColumn("status", status).select(
-        "request_id",
-        "received_at",
-        "status",
-        F.coalesce("absent", F.array()).alias("missing_features"),
-        F.when(F.col("status") == "ok", clipped(output)).alias(PREDICTED_DEMAND),
-    )

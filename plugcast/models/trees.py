@@ -10,56 +10,66 @@ import numpy as np
 from plugcast.models.fitted import Predictor
 from plugcast.operators.quantiles import Histogram
 
-BINS = 64
-NEVER = BINS
+MAX_BINS = 254
+# The bin of a category that training has not seen, and a bin that nothing has.
+UNSEEN, NEVER = 254, 255
 
 # Trees times examples handled in one piece, so that the work stays in the processor's cache.
-PIECE_CELLS = 1 << 18
+PIECE_CELLS = 1 << 17
 
 
-def bin_edges(histogram: Histogram) -> np.ndarray:
-    """`BINS - 1` rising cut points for one input, padded with infinity.
+def bin_edges(histogram: Histogram | None, bins: int) -> np.ndarray:
+    """`bins - 1` rising cut points for one feature, padded with infinity.
 
     Some cuts follow the quantiles and some divide the range evenly. Quantiles alone would put all hours
     of the few very busy stations into one bin.
     """
-    gaps = (histogram.highs[:-1] + histogram.lows[1:]) / 2
-    if len(gaps) >= BINS:
-        by_rank = np.searchsorted(histogram.counts.cumsum(), np.linspace(0, histogram.total, BINS // 2 + 1)[1:-1])
+    gaps = (histogram.highs[:-1] + histogram.lows[1:]) / 2 if histogram else np.empty(0)
+    if len(gaps) >= bins:
+        by_rank = np.searchsorted(histogram.counts.cumsum(), np.linspace(0, histogram.total, bins // 2 + 1)[1:-1])
         roots = np.sign(gaps) * np.sqrt(np.abs(gaps))
-        by_range = np.searchsorted(roots, np.linspace(roots[0], roots[-1], BINS // 2))
+        by_range = np.searchsorted(roots, np.linspace(roots[0], roots[-1], bins // 2))
         gaps = gaps[np.unique(np.minimum(np.r_[by_rank, by_range], len(gaps) - 1))]
-    return np.r_[gaps, np.full(BINS - 1 - len(gaps), np.inf)]
+    return np.r_[gaps, np.full(bins - 1 - len(gaps), np.inf)]
 
 
-def to_bins(inputs: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """The bin of every value, given one row of cut points per row of `inputs`."""
-    return np.array([cuts.searchsorted(values) for cuts, values in zip(edges, inputs)], np.uint8)
+def to_bins(inputs: np.ndarray, edges: np.ndarray, digits: int) -> np.ndarray:
+    """A row of bins per feature, and then `digits` rows for each of the category numbers that follow the features.
+
+    A category's number is written in digits that fit a bin. With few categories one split singles out any of
+    them, and with any larger number a split per digit does.
+    """
+    base, numbers = edges.shape[1] + 1, inputs[len(edges) :].astype(np.int64)
+    features = [cuts.searchsorted(values) for cuts, values in zip(edges, inputs)]
+    places = [np.where(row < 0, UNSEEN, row // base**place % base) for row in numbers for place in range(digits)]
+    return np.array(features + places, np.uint8)
 
 
 def find_leaves(splits: np.ndarray, bins: np.ndarray) -> np.ndarray:
     """The leaf of every example (column) in every tree (row).
 
-    `splits[tree, s]` is (leaf, input, bin): those of that leaf whose input lies above that bin move on
-    to the new leaf s + 1. All trees take their s-th split together, in a few byte-wide operations.
+    `splits[tree, s]` is (leaf, row of `bins`, low, high): those of that leaf whose bin lies in that range move
+    on to the new leaf s + 1. All trees take their s-th split together, in a few byte-wide operations.
     """
     leaves = np.zeros((len(splits), bins.shape[1]), np.uint8)
-    parents, thresholds = splits[:, :, 0, None].astype(np.uint8), splits[:, :, 2, None].astype(np.uint8)
+    parents, lows, highs = (splits[:, :, part, None].astype(np.uint8) for part in (0, 2, 3))
     trees_per_piece = max(1, PIECE_CELLS // max(bins.shape[1], 1))
     for first in range(0, len(splits), trees_per_piece):
         trees = slice(first, first + trees_per_piece)
         piece = leaves[trees]
         for s in np.flatnonzero((splits[trees, :, 2] < NEVER).any(axis=0)):
-            moves = (bins[splits[trees, s, 1]] > thresholds[trees, s]) & (piece == parents[trees, s])
+            # Bytes wrap round, so a bin below the range ends up above it.
+            in_range = bins[splits[trees, s, 1]] - lows[trees, s] <= highs[trees, s] - lows[trees, s]
+            moves = in_range & (piece == parents[trees, s])
             np.maximum(piece, moves.view(np.uint8) * np.uint8(s + 1), out=piece)
     return leaves
 
 
 def stack_splits(trees: Sequence[Sequence[Sequence[int]]]) -> np.ndarray:
     """The splits of several trees in one array. Smaller trees are padded with splits that move nothing."""
-    stacked = np.tile([0, 0, NEVER], (len(trees), max(map(len, trees), default=0), 1))
+    stacked = np.tile(np.int16([0, 0, NEVER, NEVER]), (len(trees), max(map(len, trees), default=0), 1))
     for padded, splits in zip(stacked, trees):
-        padded[: len(splits)] = np.reshape(splits, (-1, 3))
+        padded[: len(splits)] = np.reshape(splits, (-1, 4))
     return stacked
 
 
@@ -81,9 +91,13 @@ def sum_of_leaves(splits: np.ndarray, values: np.ndarray, bins: np.ndarray) -> n
 
 @dataclass(frozen=True)
 class TreeEnsemble(Predictor):
-    """A base value plus the sum of the trees. With `log_link`, that is the prediction's logarithm."""
+    """A base value plus the sum of the trees. With `log_link`, that is the prediction's logarithm.
+
+    Consecutive trees of one shape are held as one, with their leaf values added.
+    """
 
     edges: np.ndarray
+    digits: int
     splits: np.ndarray
     values: np.ndarray
     base: float
@@ -93,21 +107,23 @@ class TreeEnsemble(Predictor):
         return np.exp(self.base + total) if self.log_link else self.base + total
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
-        return self._response(sum_of_leaves(self.splits, self.values, to_bins(inputs, self.edges)))
+        return self._response(sum_of_leaves(self.splits, self.values, to_bins(inputs, self.edges, self.digits)))
 
     def predict_variants(self, inputs: np.ndarray, swaps: Iterable[tuple[int, np.ndarray]]) -> Iterator[np.ndarray]:
         """Only the trees that look at the rearranged input are evaluated again."""
-        bins = to_bins(inputs, self.edges)
+        bins, features = to_bins(inputs, self.edges, self.digits), len(self.edges)
+        input_of = np.r_[:features, np.arange(features, len(inputs)).repeat(self.digits)]
         total, changed = sum_of_leaves(self.splits, self.values, bins), bins.copy()
-        current_row = None
-        for row, order in swaps:
-            if row != current_row:
-                affected = ((self.splits[:, :, 1] == row) & (self.splits[:, :, 2] < NEVER)).any(axis=1)
-                current_row, splits, values = row, self.splits[affected], self.values[affected]
+        current_input = None
+        for swapped, order in swaps:
+            if swapped != current_input:
+                current_input, rows = swapped, np.flatnonzero(input_of == swapped)
+                affected = (np.isin(self.splits[:, :, 1], rows) & (self.splits[:, :, 2] < NEVER)).any(axis=1)
+                splits, values = self.splits[affected], self.values[affected]
                 others = total - sum_of_leaves(splits, values, bins)
-            changed[row] = bins[row, order]
+            changed[rows] = bins[rows][:, order]
             yield self._response(others + sum_of_leaves(splits, values, changed))
-            changed[row] = bins[row]
+            changed[rows] = bins[rows]
 
     @staticmethod
     def weighted_mean(ensembles: Sequence[TreeEnsemble], shares: Sequence[float]) -> TreeEnsemble:

@@ -28,7 +28,7 @@ def unpacked(cell: pa.BinaryScalar, dtype=np.float64) -> np.ndarray:
     return np.frombuffer(cell.as_buffer(), dtype)
 
 
-def _shorten_worker_pauses() -> None:
+def shorten_worker_pauses() -> None:
     """Exempt the loaded modules from the garbage collection that a Python worker runs after every task.
 
     With pandas and Arrow loaded, that collection takes longer than a short pass itself.
@@ -55,7 +55,7 @@ class PartialSums:
         """The flat sum of `summarize` over all batches of rows, or None if there are no rows."""
 
         def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            _shorten_worker_pauses()
+            shorten_worker_pauses()
             total = _total(summarize(batch) for batch in batches if len(batch))
             if total is not None:
                 yield pa.record_batch({PARTIAL: packed(total)})
@@ -79,6 +79,20 @@ def add_up(partials: DataFrame, count: int) -> np.ndarray | None:
     return _total(map(unpacked, partials.toArrow()[PARTIAL]))
 
 
+def add_up_by_key(partials: DataFrame, count: int) -> DataFrame:
+    """One packed vector per integer `key`, from up to `count` per key in consecutive partitions."""
+
+    def merge(group: pa.Table) -> pa.Table:
+        return group.slice(0, 1).set_column(1, PARTIAL, packed(_total(map(unpacked, group[PARTIAL]))))
+
+    partials = partials.select("key", PARTIAL, F.spark_partition_id().alias("branch"))
+    while count > 1:
+        count = -(-count // FAN_IN)
+        branches = partials.withColumn("branch", F.col("branch") % count)
+        partials = branches.groupBy("key", "branch").applyInArrow(merge, f"key int, {PARTIAL} binary, branch int")
+    return partials.drop("branch")
+
+
 def _total(vectors: Iterable[np.ndarray]) -> np.ndarray | None:
     total = None
     for vector in vectors:

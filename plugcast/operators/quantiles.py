@@ -22,7 +22,10 @@ SUBDIVISIONS = 2048
 
 # Steps of the eighth root: about 3% wide near 1, fine enough at any scale, and at most 32,769 per group.
 # Group and step share one integer, which Spark aggregates on much faster than on two columns.
-COARSE_BUCKET = "group * 40503L + int(signum(value) * least(sqrt(sqrt(sqrt(abs(value)))) * 256.5D + 1, 16384D))"
+STEPS_TO_ONE, LAST_STEP = 256.5, 16384
+COARSE_BUCKET = (
+    f"group * 40503L + int(signum(value) * least(sqrt(sqrt(sqrt(abs(value)))) * {STEPS_TO_ONE}D + 1, {LAST_STEP}D))"
+)
 
 
 @dataclass(frozen=True)
@@ -38,6 +41,17 @@ class Histogram:
         return int(self.counts.sum())
 
 
+def merged(parts: Sequence[Histogram]) -> Histogram:
+    """The coarse histogram of several sets of values together, given that of each."""
+    counts, lows, highs = map(np.concatenate, zip(*((part.counts, part.lows, part.highs) for part in parts)))
+    order = np.argsort(lows)
+    steps = np.sign(lows) * np.minimum(np.sqrt(np.sqrt(np.sqrt(np.abs(lows)))) * STEPS_TO_ONE + 1, LAST_STEP)
+    starts = np.flatnonzero(np.diff(np.trunc(steps[order]), prepend=-np.inf))
+    return Histogram(
+        np.add.reduceat(counts[order], starts), lows[order][starts], np.maximum.reduceat(highs[order], starts)
+    )
+
+
 def long_form(frame: DataFrame, values: Column | str) -> DataFrame:
     """The finite elements of an array column, with their position as `group`."""
     return frame.select(F.posexplode(values).alias("group", "value")).where(is_finite("value"))

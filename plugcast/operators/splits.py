@@ -4,7 +4,7 @@ import math
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from plugcast.columns import DEMAND, HISTORY, HOUR, PANEL_KEY, SERIES, STATION
@@ -108,27 +108,35 @@ class ExpandingFolds:
     def __init__(self, train: DataFrame, fold_cap: int):
         if fold_cap < 1:
             raise ValueError("Cross-validation needs at least one fold")
-        keys = checkpoint(train.select(*PANEL_KEY))
-        rows, hours = keys.agg(F.count("*"), F.count_distinct(HOUR)).first()
+        self.keys = train.select(*PANEL_KEY)
+        self.hours = checkpoint(self.keys.groupBy(HOUR).count())
+        rows, hours = self.hours.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
         self.count = min(fold_cap, max(2, hours // HOURS_PER_FOLD))
         self.block_rows = rows // (self.count + 1)
         self.lead_rows = rows - self.count * self.block_rows
-        self.positions = with_rank(keys, TIME_ORDER, "row_position")
 
     def assignments(self) -> DataFrame:
         """Each row's position and `validation_fold`, which is 0 for the rows that only ever train."""
         block = f"(row_position - 1 - {self.lead_rows}) DIV {max(self.block_rows, 1)} + 1"
-        return self.positions.selectExpr("*", f"int(IF(row_position > {self.lead_rows}, {block}, 0)) validation_fold")
+        positions = with_rank(self.keys, TIME_ORDER, "row_position")
+        return positions.selectExpr("*", f"int(IF(row_position > {self.lead_rows}, {block}, 0)) validation_fold")
 
     def folds(self) -> list[Fold]:
         """The folds as key ranges, so that wide feature rows are filtered rather than ranked or joined."""
         if not self.block_rows:
             raise ValueError(f"{self.count} folds need at least {self.count + 1} train rows")
         starts = [self.lead_rows + block * self.block_rows + 1 for block in range(self.count)]
-        first_rows = self.positions.where(F.col("row_position").isin(starts)).collect()
         before = [
             F.struct(*TIME_ORDER)
             < F.struct(time_literal(row[HOUR]).alias(HOUR), *(F.lit(row[key]).alias(key) for key in SERIES))
-            for row in sorted(first_rows, key=lambda row: row["row_position"])
+            for row in self._rows_at(starts)
         ] + [F.lit(True)]
         return [Fold(block + 1, before[block], ~before[block] & before[block + 1]) for block in range(self.count)]
+
+    def _rows_at(self, positions: list[int]) -> list[Row]:
+        """The keys at these positions. A running sum over the hours finds their hours, and only those are ranked."""
+        hours = self.hours.withColumn("before", F.sum("count").over(Window.orderBy(HOUR)) - F.col("count"))
+        holds_one = F.exists(F.lit(positions), lambda at: (at - F.col("before")).between(1, F.col("count")))
+        within_hours = self.keys.join(F.broadcast(hours.where(holds_one)), HOUR)
+        ranked = with_rank(within_hours, SERIES, "rank", within=[HOUR])
+        return sorted(ranked.where((F.col("before") + F.col("rank")).isin(positions)).select(*TIME_ORDER).collect())

@@ -8,8 +8,9 @@ from plugcast.features.catalog import CORE, pick
 from plugcast.features.examples import Examples
 from plugcast.forecasting.recursive import next_hour_features
 from plugcast.models import baselines, importance, presets, selection, terms
-from plugcast.models.comparison import CV_METRICS, Contest, Learner, Problem, cross_validate
-from plugcast.models.fitted import Model, clipped, predict
+from plugcast.models.answering import answer_requests
+from plugcast.models.comparison import CV_METRICS, Contest, Problem, cross_validate
+from plugcast.models.fitted import Learner, Model, clipped, predict
 from plugcast.models.preparation import Training, prediction_cap
 from plugcast.models.store import load_model, save_model
 from plugcast.operators import evaluation
@@ -109,7 +110,7 @@ def model_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None
     training = Training(network.core_data.train, network.core_data.audit.kept, DEMAND)
     fitted = presets.RIDGE.fit(training)
     path = ResultFolder(spark, output_dir).path_of("demand_model")
-    metadata = {"model": "ridge", "train_rows": training.row_count, "cutoff": network.split.cutoff}
+    metadata = {"model": "ridge", "train_rows": training.row_counts[-1], "cutoff": network.split.cutoff}
     save_model(spark, fitted, path, metadata)
     loaded = load_model(spark, path)
 
@@ -154,4 +155,4 @@ def top_features(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One answer per submitted feature row: the saved model's prediction, or the reason for refusal."""
     saved = load_terms(spark, data_dir)
-    return terms.answer_requests(read_table(spark, data_dir, SCORING_REQUESTS), saved).distinct()
+    return answer_requests(read_table(spark, data_dir, SCORING_REQUESTS), saved).distinct()

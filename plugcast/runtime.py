@@ -2,9 +2,11 @@
 
 import re
 import tempfile
+import threading
 import uuid
+from collections import deque
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import TypeVar
 from urllib.parse import urlparse
 
@@ -22,20 +24,17 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
 MAX_BROADCAST_BYTES = 32 << 20
 
+_spare_threads = threading.Semaphore(MAX_CONCURRENT_JOBS - 1)
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # One location can hold a large share of the stations whose learned values are joined to the rows.
+    # Split a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A feature table alone generates more classes than the 100 that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Streams remember every session they have seen, so their state belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -50,9 +49,14 @@ def keep_wide_stages_compiled(spark: SparkSession) -> None:
 
     Feature tables run about twice as fast for it. A value that the user has set is left alone.
     """
-    setting = "spark.sql.codegen.hugeMethodLimit"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, "8000")
+    set_if_unset(spark, {"spark.sql.codegen.hugeMethodLimit": "8000"})
+
+
+def set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of the settings for which the session has no value of its own."""
+    for setting, value in settings.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -93,11 +97,15 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def may_broadcast(frame: DataFrame) -> bool:
+    """Whether the measured size of a stored table allows a copy of it on every executor."""
+    return frame.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= MAX_BROADCAST_BYTES
+
+
 def lookup_table(frame: DataFrame) -> DataFrame:
     """Checkpoint one side of a join, and mark it for broadcast only if its measured size allows."""
-    stored = checkpoint(frame)
-    size = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
+    fixed = checkpoint(frame)
+    return F.broadcast(fixed) if may_broadcast(fixed) else fixed
 
 
 def collect_at_most(frame: DataFrame, limit: int, what: str) -> list:
@@ -123,8 +131,20 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Submit independent Spark actions side by side and return their results in order."""
+    """Submit independent Spark actions side by side and return their results in order.
+
+    All calls, nested ones included, share `MAX_CONCURRENT_JOBS` threads. The caller's own thread always takes
+    part, so a call that finds no spare thread still makes progress.
+    """
     shared_folder(spark)
+    waiting, outcomes = deque(actions), []
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
+        while waiting:
+            action = waiting.popleft()
+            if waiting and _spare_threads.acquire(blocking=False):
+                outcomes.append(pool.submit(inheritable_thread_target(spark)(action)))
+                outcomes[-1].add_done_callback(lambda _: _spare_threads.release())
+            else:
+                outcomes.append(Future())
+                outcomes[-1].set_result(action())
+        return [outcome.result() for outcome in outcomes]

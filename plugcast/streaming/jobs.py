@@ -16,14 +16,23 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from plugcast.columns import PANEL_KEY, SERIES
 from plugcast.functions.cells import digest
-from plugcast.models.terms import Term, answer_requests
+from plugcast.models.answering import answer_requests
+from plugcast.models.terms import Term
 from plugcast.operators.cleaning import CLEAN_COLUMNS, FINGERPRINT, PARSED_COLUMNS, fingerprinted_sessions
 from plugcast.operators.panel import busy_hours
-from plugcast.runtime import checkpoint, matching_paths, small_table
+from plugcast.runtime import checkpoint, matching_paths, set_if_unset, small_table
 from plugcast.segments.profiles import BEHAVIOR, DRIVER, finite_profiles, profile_figures, with_behavior
 from plugcast.sources.upserts import UpsertTable
 from plugcast.streaming.series_state import SUMMARY_SCHEMA, hour_summaries, merge_summaries, series_state
 
+# Streams remember every session they have seen, so their state belongs on disk.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     """The first row of a stream with each value of `key`.
@@ -60,6 +69,7 @@ class StreamJob(ABC):
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the job, with the arguments of `DataStreamWriter.trigger` if any."""
+        set_if_unset(self.spark, STATE_SETTINGS)
         writer = self.writer().option("checkpointLocation", f"{self.folder}/progress")
         return (writer.trigger(**trigger) if trigger else writer).start()
 

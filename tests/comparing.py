@@ -6,9 +6,11 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from plugcast.queries import restated
 from plugcast.runtime import concurrently
@@ -45,6 +47,27 @@ def run_side_by_side(spark: SparkSession, data_dir: str, queries: Sequence[Calla
     return rows_of
 
 
+def once_per_target(compare_models: Callable) -> Callable:
+    """`compare_models` for tests that all use the same rows: each contest is held once for each target."""
+    outcomes = {}
+
+    def remembered(contest, problem):
+        key = (repr(contest), problem.target)
+        if key not in outcomes:
+            outcomes[key] = compare_models(contest, problem)
+        return outcomes[key]
+
+    return remembered
+
+
+def assert_layout(result: DataFrame, columns: str, *key: str) -> pd.DataFrame:
+    """The rows of a result that has exactly these columns, some rows, and no repeated key."""
+    assert result.schema.simpleString() == StructType.fromDDL(columns).simpleString()
+    rows = result.toArrow().to_pandas()
+    assert len(rows) and not (key and rows.duplicated(list(key)).any())
+    return rows
+
+
 def _is_inexact(kind: pa.DataType) -> bool:
     return pa.types.is_floating(kind.value_type if pa.types.is_list(kind) else kind)
 

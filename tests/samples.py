@@ -1,6 +1,7 @@
 """Small inputs for the tests. All stations, accounts and sessions here are made up."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -10,6 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from plugcast.columns import RAW_CELLS
+from plugcast.models.boosting import Boosting
+from plugcast.models.fitted import Learner, Model
+from plugcast.models.preparation import Training
 
 START = datetime(2021, 12, 13)
 SERIES = ["station_name", "location_name"]
@@ -102,3 +106,13 @@ def published(folder: str | Path, name: str) -> pd.DataFrame:
     parts = [part for part in sorted(Path(folder, name).glob("part-*")) if part.stat().st_size]
     frames = [pd.read_csv(part) if part.suffix == ".csv" else pd.read_json(part, lines=True) for part in parts]
     return pd.concat([frame for frame in frames if len(frame)] or frames, ignore_index=True)
+
+
+@dataclass(frozen=True)
+class FailsOnFewRows(Learner):
+    rows: int
+
+    def fit_each(self, training: Training) -> list[Model]:
+        if training.row_counts[0] < self.rows:
+            raise RuntimeError("too few rows")
+        return Boosting(max_trees=50).fit_each(training)

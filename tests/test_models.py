@@ -5,21 +5,23 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from plugcast import runtime
 from plugcast.columns import MissingColumnsError
 from plugcast.features.examples import Examples
-from plugcast.models import lasso, store
+from plugcast.models import binning, lasso, store
 from plugcast.models.boosting import Boosting
 from plugcast.models.comparison import Contest, Problem, blend_models, compare_models
-from plugcast.models.fitted import Predictor
+from plugcast.models.fitted import Learner, Predictor
 from plugcast.models.importance import permutation_importance
 from plugcast.models.preparation import Training, category_slots
 from plugcast.models.ridge import Ridge
 from plugcast.models.selection import select_features
 from plugcast.models.trees import NEVER, find_leaves, to_bins
 from tests import brute_force
-from tests.samples import KEY, panel_frame, to_pandas, to_spark
+from tests.samples import KEY, FailsOnFewRows, panel_frame, to_pandas, to_spark
 
 FEATURES = ("signal", "twin", "gappy", "noise", "flat", "void")
 TARGET = "session_count"
@@ -64,10 +66,46 @@ def test_rare_categories_share_a_slot_and_unseen_ones_have_none(examples):
     assert {row.category: row.slot for row in slots} == {"A": 0, "B": 1, "C": 2, "R1": 3, "R2": 3, "New": None}
 
 
-@pytest.mark.parametrize("learner", [Ridge(15), Ridge(15, max_local_numbers=0)], ids=["in memory", "distributed"])
-def test_ridge_equals_the_closed_form(spark, rows, training, learner):
+def test_ridge_equals_the_closed_form(spark, rows, training):
     expected = brute_force.ridge_predictions(rows[rows.is_train], rows, FEATURES, penalty=15)
-    np.testing.assert_allclose(predictions(spark, learner.fit(training), rows), expected, atol=1e-6)
+    np.testing.assert_allclose(predictions(spark, Ridge(15).fit(training), rows), expected, atol=1e-6)
+
+
+def test_ridge_solves_thousands_of_stations_without_broadcasting_them(spark, monkeypatch):
+    """One location has a third of the stations, and five station names are used at many locations each."""
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 0)
+    random = np.random.default_rng(0)
+    series = {(f"S{number}", f"L{number % 700 if number % 3 else 0}") for number in range(3000)}
+    series |= {(f"Bay {number % 5}", f"L{random.integers(40)}") for number in range(60)}
+    frame = pd.DataFrame(sorted(series) * 6, columns=KEY[:2])
+    frame = frame.assign(hour_ts=pd.to_datetime(frame.index, unit="h").as_unit("us"), signal=random.normal(size=len(frame)))
+    frame = frame.assign(session_count=random.poisson(np.exp(frame.signal) + frame.station_name.str.len())).sort_values(KEY)
+    model = Ridge(15).fit(Training(Examples.assemble(to_spark(spark, frame), ["signal"]), ["signal"], TARGET))
+
+    # At the minimum, every indicator's errors add up to its penalised value, and all errors to zero.
+    errors = frame.session_count - predictions(spark, model, frame)
+    values = to_pandas(model.categories.table).set_index("category").value
+    sums = pd.concat([errors.groupby(frame[key]).sum() for key in KEY[:2]])
+    np.testing.assert_allclose(sums, 15 * values[sums.index], atol=1e-4)
+    assert len(values) > 3000 and errors.sum() == pytest.approx(0, abs=1e-4)
+
+
+@pytest.mark.parametrize("learner", [Ridge(15), lasso.Lasso(0.005), Boosting(max_trees=10)], ids=["ridge", "lasso", "trees"])
+def test_fits_that_share_their_passes_equal_separate_ones(spark, rows, training, learner):
+    """The first of the three fits sees no value of `gappy`."""
+    early = F.col("history_hours") < 700
+    together = Training(training.train, FEATURES, TARGET, [early & training.train.feature("gappy").isNull(), early])
+    for fit, model in enumerate(learner.fit_each(together)):
+        alone = learner.fit(together.only(fit))
+        np.testing.assert_allclose(predictions(spark, model, rows), predictions(spark, alone, rows), atol=1e-4)
+
+
+def test_a_lasso_that_cannot_finish_says_so(training, monkeypatch):
+    with pytest.raises(ValueError, match="more than 1 indicators"):
+        lasso.Lasso(0.005, max_indicators=1).fit(training)
+    monkeypatch.setattr(lasso, "MAX_ITERATIONS", 1)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        lasso.Lasso(0.005).fit(training)
 
 
 def test_lasso_reaches_the_minimum_when_indicators_enter_gradually(spark, rows, training, monkeypatch):
@@ -89,20 +127,37 @@ def test_boosting_finds_the_curve_that_a_line_cannot(spark, rows, training, loss
     assert loss == "squared" or predicted.min() > 0
 
 
+@pytest.mark.parametrize(("trees", "trees_per_shape"), [(7, 1), (23, 5)])
+def test_each_tree_recovers_its_rate_of_what_is_left_of_a_step(spark, rows, training, trees, trees_per_shape):
+    stepped = training.train.rows.withColumn(TARGET, F.expr("IF(station_name = 'B', 10, 0)"))
+    learner = Boosting(learning_rate=0.04, max_trees=trees, max_leaves=2, l2=1e-9, trees_per_shape=trees_per_shape)
+    predicted = predictions(spark, learner.fit(Training(training.train.with_rows(stepped), FEATURES, TARGET)), rows)
+    expected = 10 * (1 - 0.96**trees) * (rows.station_name == "B")
+    np.testing.assert_allclose(predicted - predicted.min(), expected, atol=1e-4)
+
+
+def test_any_category_can_be_singled_out_where_there_are_more_than_bins(spark, rows, training):
+    stepped = training.train.rows.withColumn(TARGET, F.expr("IF(station_name = 'C', 10, 0)"))
+    learner = Boosting(learning_rate=1, max_trees=1, max_bins=2, min_leaf_rows=1, l2=1e-9, check_share=0)
+    model, train = learner.fit(Training(training.train.with_rows(stepped), ["flat"], TARGET)), rows[rows.is_train]
+    np.testing.assert_allclose(predictions(spark, model, train), 10 * (train.station_name == "C"), atol=1e-4)
+
+
 def test_trees_respect_their_limits(spark, rows, training):
-    model = Boosting(max_trees=30, max_depth=3, max_leaves=6, min_leaf_rows=200, min_gain=-1).fit(training)
+    model = Boosting(max_trees=30, max_depth=3, max_leaves=6, min_leaf_rows=200, trees_per_shape=1).fit(training)
     trees, train = model.scorer.predictor, to_pandas(model.with_category_values(to_spark(spark, rows[rows.is_train])))
     inputs = model.scorer.inputs(train[list(model.features)].to_numpy(), np.stack(train.category_values))
     assert len(trees.splits) == 30
-    for splits, leaves in zip(trees.splits, find_leaves(trees.splits, to_bins(inputs, trees.edges))):
+    for splits, leaves in zip(trees.splits, find_leaves(trees.splits, to_bins(inputs, trees.edges, trees.digits))):
         depths = [0]
-        for leaf, _, _ in splits[splits[:, 2] < NEVER]:
+        for leaf, *_ in splits[splits[:, 2] < NEVER]:
             depths[leaf] += 1
             depths.append(depths[leaf])
         assert max(depths) <= 3 and len(depths) <= 6 and np.bincount(leaves).min() >= 200
 
 
-def test_boosting_does_not_depend_on_partitioning(training, boosted):
+def test_boosting_does_not_depend_on_partitioning(training, boosted, monkeypatch):
+    monkeypatch.setattr(binning, "MAX_TASK_ROWS", 1500)
     rearranged = training.train.with_rows(training.train.rows.repartition(5, "hour_ts"))
     again = Boosting().fit(Training(rearranged, FEATURES, TARGET))
     np.testing.assert_array_equal(again.scorer.predictor.values, boosted.scorer.predictor.values)
@@ -163,14 +218,15 @@ def test_selection_takes_the_core_and_then_the_most_important(training):
     assert constant.table.where("importance_mean IS NOT NULL").isEmpty()
 
 
-class FailsOnFewRows:
-    def __init__(self, rows: int):
-        self.rows = rows
+class LosesItsTasks(Learner):
+    def fit_each(self, training: Training):
+        return training.rows.select(F.raise_error("task lost")).collect()
 
-    def fit(self, training: Training):
-        if training.row_count < self.rows:
-            raise RuntimeError("too few rows")
-        return Boosting(max_trees=25).fit(training)
+
+def test_a_fault_of_the_cluster_stops_the_comparison(examples, training):
+    problem = Problem(training.train, examples.where(~F.col("is_train")), FEATURES, TARGET)
+    with pytest.raises(PySparkException, match="task lost"):
+        compare_models(Contest({"unlucky": LosesItsTasks()}, fold_cap=0), problem)
 
 
 @pytest.mark.parametrize(("strict", "winner"), [(False, "fails_in_folds"), (True, "ridge")])

@@ -6,7 +6,8 @@ import math
 import pyarrow.parquet as pq
 import pytest
 
-from plugcast.models.terms import Term, answer_requests, read_terms
+from plugcast.models.answering import answer_requests
+from plugcast.models.terms import Term, read_terms
 from plugcast.operators import evaluation, forecast_reports
 from plugcast.plans.dashboard import FORECASTS_SCHEMA, PREDICTIONS_SCHEMA
 from plugcast.queries import models, runs
