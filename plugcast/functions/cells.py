@@ -37,10 +37,15 @@ ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d(T00:00:00\.000)?\z"
 CLOCK = r"^\d{1,3}:[0-5]\d:[0-5]\d(\.\d{1,6})?\z"
 
 
+def quoted(name: str) -> str:
+    """A column name as an SQL identifier, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def present(name: str) -> Column:
     """The untouched text of a column, or null where it holds a missing marker."""
     markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
-    return F.expr(f"CASE WHEN `{name}` NOT IN ({markers}) THEN `{name}` END")
+    return F.expr(f"CASE WHEN {quoted(name)} NOT IN ({markers}) THEN {quoted(name)} END")
 
 
 def stripped(text: Column) -> Column:

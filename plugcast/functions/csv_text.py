@@ -26,3 +26,8 @@ def cells(record: Column) -> Column:
         return F.when(cell.startswith('"'), F.replace(bare, F.lit('""'), F.lit('"'))).otherwise(cell)
 
     return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_CELL}),"), 1), unquoted)
+
+
+def leaves_quote_open(line: Column) -> Column:
+    """Whether a line ends inside a quoted cell, so that its record goes on in the next."""
+    return F.regexp_count(line, F.lit('"')) % 2 == 1

@@ -1,10 +1,12 @@
 """From raw text cells to clean sessions, with an account of every row that is dropped."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plugcast.columns import NUMBER_CELLS, RAW_CELLS, REQUIRED_CELLS, SERIES, TEXT_CELLS, require_columns
-from plugcast.functions.cells import digest, present, read_clock, read_date, read_number, stripped
+from plugcast.functions.cells import digest, present, quoted, read_clock, read_date, read_number, stripped
 from plugcast.functions.wall_clock import MICROS_PER_MINUTE, micros_between, midnight
 
 MIN_STAY_MINUTES = 1
@@ -27,12 +29,25 @@ UNREADABLE = {name: f"unreadable_{name}" for name in NUMBER_CELLS}
 IDENTITY = (*RAW_CELLS, *UNREADABLE.values())
 FINGERPRINT = "fingerprint"
 
+# Cleaning uses these names itself, so a further column cannot have them.
+RESERVED_NAMES = (*CLEAN_COLUMNS, *IDENTITY, "midnight", "clock_end", "copies", "reject_reason")
+COPIES_PER_TASK = 1_000_000
+
+
+def further_columns(log: DataFrame) -> list[str]:
+    """The columns of a log beyond the 15 known cells."""
+    further = [name for name in log.columns if name not in RAW_CELLS]
+    if reserved := [name for name in further if name.lower() in RESERVED_NAMES]:
+        raise ValueError(f"Rename these further columns, whose names cleaning uses: {', '.join(reserved)}")
+    return further
 
-def raw_cells(log: DataFrame) -> DataFrame:
-    """The 15 cells of a session log as text. Optional columns may be absent; required ones may not."""
+
+def raw_cells(log: DataFrame, further: Sequence[str] = ()) -> DataFrame:
+    """The 15 cells of a log and the `further` ones as text. Optional columns may be absent; required ones may not."""
     require_columns(log, REQUIRED_CELLS)
     available = set(log.columns)
-    return log.selectExpr(*(f"string({name if name in available else 'NULL'}) AS {name}" for name in RAW_CELLS))
+    cells = {name: quoted(name) if name in available else "NULL" for name in (*RAW_CELLS, *further)}
+    return log.selectExpr(*(f"string({cell}) AS {quoted(name)}" for name, cell in cells.items()))
 
 
 def comparable_cells(cells: DataFrame) -> DataFrame:
@@ -47,12 +62,13 @@ def comparable_cells(cells: DataFrame) -> DataFrame:
     return numbers.withColumns({text: F.expr(f"IF({name} IS NULL, {text}, NULL)") for name, text in UNREADABLE.items()})
 
 
-def distinct_rows(log: DataFrame) -> DataFrame:
-    """One row per set of equal raw rows, with their number in `copies`.
+def distinct_rows(log: DataFrame, further: Sequence[str] = ()) -> DataFrame:
+    """One row per set of equal raw rows, with their number in `copies`. `further` cells must be equal too.
 
     Copies collapse before the shuffle, so one row repeated any number of times causes no skew.
     """
-    return comparable_cells(raw_cells(log)).groupBy(*IDENTITY).agg(F.count("*").alias("copies"))
+    identity = [*IDENTITY, *(present(name).alias(name) for name in further)]
+    return comparable_cells(raw_cells(log, further)).groupBy(*identity).agg(F.count("*").alias("copies"))
 
 
 def _parsed(cells: DataFrame) -> DataFrame:
@@ -101,14 +117,14 @@ def parse_sessions(log: DataFrame) -> DataFrame:
     return _parsed(comparable_cells(raw_cells(log))).select(*PARSED_COLUMNS)
 
 
-def judge_sessions(log: DataFrame) -> DataFrame:
+def judge_sessions(log: DataFrame, further: Sequence[str] = ()) -> DataFrame:
     """The distinct rows of a log, parsed, with `copies` and `reject_reason`."""
-    return _judged(distinct_rows(log)).select(*CLEAN_COLUMNS, "copies", "reject_reason")
+    return _judged(distinct_rows(log, further)).select(*CLEAN_COLUMNS, *map(quoted, further), "copies", "reject_reason")
 
 
 def sound_sessions(judged: DataFrame) -> DataFrame:
     """The judged sessions that are complete and physically possible."""
-    return judged.where("reject_reason IS NULL").select(*CLEAN_COLUMNS)
+    return judged.where("reject_reason IS NULL").drop("copies", "reject_reason")
 
 
 def clean_sessions(log: DataFrame) -> DataFrame:
@@ -116,30 +132,40 @@ def clean_sessions(log: DataFrame) -> DataFrame:
     return sound_sessions(judge_sessions(log))
 
 
+def _with_fingerprint(cells: DataFrame) -> DataFrame:
+    # Adding zero turns -0.0 into 0.0, which would otherwise be written differently.
+    comparable = comparable_cells(cells).withColumns({name: F.col(name) + 0.0 for name in NUMBER_CELLS})
+    return comparable.withColumn(FINGERPRINT, digest(*IDENTITY))
+
+
 def fingerprinted_sessions(log: DataFrame) -> DataFrame:
     """Sound sessions, repeats included, with a digest that is equal exactly for copies.
 
     Incremental jobs remember these 32 bytes rather than the cells. The log may be a stream.
     """
-    # Adding zero turns -0.0 into 0.0, which would otherwise be written differently.
-    cells = comparable_cells(raw_cells(log)).withColumns({name: F.col(name) + 0.0 for name in NUMBER_CELLS})
-    judged = _judged(cells.withColumn(FINGERPRINT, digest(*IDENTITY)))
+    judged = _judged(_with_fingerprint(raw_cells(log)))
     return judged.where("reject_reason IS NULL").select(*CLEAN_COLUMNS, FINGERPRINT)
 
 
 def rejected_rows(log: DataFrame) -> DataFrame:
     """Every raw row that cleaning drops, with its untouched cells and its `reject_reason`.
 
-    The first of a set of copies is found in two heats, within each input partition and then among the
-    partitions' winners, so that a heavily repeated row never gathers in one task.
+    Identical rows are counted before the shuffle, so a heavily repeated one never gathers in a task. Only their
+    different spellings are ranked, and only the rejects are repeated again, in portions that tasks share.
     """
-    cells = raw_cells(log).withColumns({"raw": F.struct(*RAW_CELLS), "heat": F.spark_partition_id()})
-    wins_heat = F.row_number().over(Window.partitionBy("heat", *IDENTITY).orderBy("raw")) == 1
-    final_heat = -1
-    promoted = comparable_cells(cells).withColumn("heat", F.when(wins_heat, final_heat).otherwise(F.col("heat")))
-    ranked = promoted.withColumn("is_first", wins_heat & (F.col("heat") == final_heat))
-    reason = F.when(F.col("is_first"), F.col("reject_reason")).otherwise("duplicate")
-    return _judged(ranked).select(reason.alias("reject_reason"), "raw.*").where("reject_reason IS NOT NULL")
+    spellings = raw_cells(log).groupBy(*RAW_CELLS).count().withColumn("raw", F.struct(*RAW_CELLS))
+    is_first = F.row_number().over(Window.partitionBy(FINGERPRINT).orderBy("raw")) == 1
+    ranked = _with_fingerprint(spellings).select("raw", "count", is_first.cast("int").alias("firsts"))
+    fates = "stack(2, reject_reason, bigint(firsts), 'duplicate', count - firsts) AS (reject_reason, rows)"
+    return (
+        _judged(comparable_cells(ranked.select("*", "raw.*")))
+        .selectExpr("raw", fates)
+        .where("reject_reason IS NOT NULL AND rows > 0")
+        .withColumn("done", F.expr(f"explode(sequence(0, rows - 1, {COPIES_PER_TASK}))"))
+        .repartition(F.hash("raw", "done"))
+        .withColumn("copy", F.expr(f"explode(sequence(1, least(rows - done, {COPIES_PER_TASK})))"))
+        .select("reject_reason", "raw.*")
+    )
 
 
 def cleaning_report(judged: DataFrame) -> DataFrame:

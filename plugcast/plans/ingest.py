@@ -1,20 +1,31 @@
 """Load delivered sessions into a table of clean sessions, with an account of what was refused."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+from plugcast.operators.cleaning import further_columns
+from plugcast.operators.profiling import schema_profile
 from plugcast.plans.inputs import CleanedLog
 from plugcast.sources.exports import export_log, refused_files
 from plugcast.sources.portal import fetch_report, portal_log
 from plugcast.sources.results import ResultFolder
 
 
-def ingest_log(log: DataFrame, results: ResultFolder) -> DataFrame:
+def ingest_log(log: DataFrame, results: ResultFolder, further: Sequence[str] = ()) -> DataFrame:
     """Publish `clean_sessions` and `cleaning_report`, and return the stored sessions."""
-    cleaned = CleanedLog(log)
+    cleaned = CleanedLog(log, further)
     results.write_json("cleaning_report", cleaned.report)
     return results.write_parquet("clean_sessions", cleaned.sessions)
 
 
+def ingest_wide_log(log: DataFrame, results: ResultFolder) -> DataFrame:
+    """Ingest a log whose further columns are kept and tell sessions apart, and publish the profile of all columns."""
+    further = further_columns(log)
+    results.write_json("schema_profile", schema_profile(log, further))
+    return ingest_log(log, results, further)
+
+
 def ingest_exports(files: DataFrame, results: ResultFolder) -> DataFrame:
     """Ingest operators' CSV files. Those without the required columns are listed in `refused_files`."""
     results.write_json("refused_files", refused_files(files))

@@ -1,29 +1,35 @@
 """The stages that jobs share, each computed once and kept in the shared folder."""
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plugcast.columns import DEMAND, ENERGY, HISTORY, PANEL_KEY, SERIES
+from plugcast.columns import DEMAND, ENERGY, HISTORY, HOUR, MEASURES, PANEL_KEY, SERIES
 from plugcast.features.audit import PRODUCTION_RULE, STUDY_RULE, AuditRule, FeatureAudit
 from plugcast.features.catalog import CORE, STUDY_CANDIDATES, pick
 from plugcast.features.examples import Examples
 from plugcast.features.kinds import FeatureSet
 from plugcast.features.table import with_features
+from plugcast.functions.wall_clock import MICROS_PER_MINUTE, micros_between
 from plugcast.operators.cleaning import cleaning_report, judge_sessions, sound_sessions
 from plugcast.operators.panel import busy_hours, fill_idle_hours, network_load
 from plugcast.operators.splits import TEST_SHARE, TemporalSplit, split_hours
 from plugcast.runtime import checkpoint
 
+# About 128 MB of doubles.
+VALUES_PER_TASK = 16_000_000
+
 
 class CleanedLog:
     """A raw log cleaned in one pass that serves both the sessions and the report."""
 
-    def __init__(self, log: DataFrame):
+    def __init__(self, log: DataFrame, further: Sequence[str] = ()):
         self.raw = log
-        self.judged = checkpoint(judge_sessions(log))
+        self.judged = checkpoint(judge_sessions(log, further))
         self.sessions = sound_sessions(self.judged)
 
     @cached_property
@@ -50,9 +56,16 @@ class Network:
     def __init__(self, sessions: DataFrame, test_share: float = TEST_SHARE):
         self.spark, self.test_share = sessions.sparkSession, test_share
         self.busy_hours = checkpoint(busy_hours(sessions))
-        # Spark would size this shuffle by its few bytes, although features multiply them about fortyfold.
-        tasks = max(self.spark.sparkContext.defaultParallelism, self.busy_hours.rdd.getNumPartitions())
-        self.panel = fill_idle_hours(self.busy_hours.repartition(tasks, *SERIES))
+        hours = micros_between(F.min(HOUR), F.max(HOUR)) / (60 * MICROS_PER_MINUTE) + 1
+        spans = self.busy_hours.groupBy(*SERIES).agg(hours.alias("hours"))
+        self.panel_rows = int(spans.agg(F.sum("hours")).first()[0] or 0)
+        self.panel = self.panel_with_room(0)
+
+    def panel_with_room(self, features: int) -> DataFrame:
+        """The panel in enough tasks for so many features. Spark would size the shuffle by its few bytes."""
+        by_size = math.ceil(self.panel_rows * (len(MEASURES) + features) / VALUES_PER_TASK)
+        tasks = max(self.spark.sparkContext.defaultParallelism, by_size)
+        return fill_idle_hours(self.busy_hours.repartition(tasks, *SERIES))
 
     @cached_property
     def hourly(self) -> DataFrame:
@@ -64,7 +77,7 @@ class Network:
         return split_hours(self.hourly, self.test_share)
 
     def feature_table(self, features: FeatureSet) -> DataFrame:
-        return with_features(self.panel, features, self.hourly)
+        return with_features(self.panel_with_room(len(features)), features, self.hourly)
 
     def examples(self, features: FeatureSet) -> Examples:
         """Every panel row with its targets and the given features. Nothing is stored."""

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plugcast.columns import NUMBER_CELLS, SERIES
 from plugcast.operators import cleaning, profiling
-from plugcast.plans.ingest import ingest_exports, ingest_portal
-from plugcast.queries.tables import EXPORT_FILES, PORTAL_RECORDS, load_log, load_sessions
+from plugcast.plans.ingest import ingest_exports, ingest_portal, ingest_wide_log
+from plugcast.queries.tables import EXPORT_FILES, PORTAL_RECORDS, SESSION_ARCHIVE, load_log, load_sessions
 from plugcast.runtime import checkpoint
 from plugcast.sources.exports import check_headers
 from plugcast.sources.results import ResultFolder
@@ -27,6 +27,11 @@ def ingest_portal_records(spark: SparkSession, data_dir: str, output_dir: str |
     return ingest_portal(read_table(spark, data_dir, PORTAL_RECORDS), ResultFolder(spark, output_dir))
 
 
+def ingest_session_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The clean sessions of the archive with its further columns, which also tell sessions apart."""
+    return ingest_wide_log(read_table(spark, data_dir, SESSION_ARCHIVE), ResultFolder(spark, output_dir))
+
+
 def parse_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row as a typed session, with null for what cannot be read."""
     return cleaning.parse_sessions(load_log(spark, data_dir))

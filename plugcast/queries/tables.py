@@ -9,11 +9,13 @@ from plugcast.plans.inputs import Network
 from plugcast.sources.tables import has_table, read_table
 
 SESSION_LOG = "charging_sessions"
+SESSION_ARCHIVE = "session_archive"
 PORTAL_RECORDS = "portal_records"
 EXPORT_FILES = "export_files"
 PAST_PREDICTIONS = "past_predictions"
 PAST_FORECASTS = "past_forecasts"
 SCORING_REQUESTS = "scoring_requests"
+FEATURE_REQUESTS = "feature_requests"
 MODEL_TERMS = "model_terms"
 SEGMENT_CATALOG = "segment_catalog"
 

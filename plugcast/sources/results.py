@@ -1,14 +1,17 @@
 """The folder into which a job publishes its tables and reports, and from which they are served."""
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial, reduce
-from urllib.parse import unquote
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plugcast.runtime import concurrently, fresh_folder, matching_paths, small_table
+from plugcast.functions.csv_text import leaves_quote_open
+from plugcast.runtime import collect_at_most, concurrently, fresh_folder, matching_paths, small_table
+
+log = logging.getLogger(__name__)
 
 CSV_DIALECT = {
     "header": True,
@@ -17,17 +20,20 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+MAX_LATIN_FILES = 10_000
 
 
 class ResultFolder:
     """Each result is a subfolder of part files. Publishing it again replaces that subfolder only.
 
-    Without a path, results go to a new folder under `spark.checkpoint.dir`.
+    Without a path, results go to a new folder under `spark.checkpoint.dir`, which is named in a warning.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.path = str(path) if path else fresh_folder(spark, "results")
+        if not path:
+            log.warning("No output folder was given; results go to %s", self.path)
 
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -55,6 +61,18 @@ class ResultFolder:
         table.write.parquet(self.path_of(name), mode="overwrite")
         return self.spark.read.schema(table.schema).parquet(self.path_of(name))
 
+    def has(self, name: str) -> bool:
+        """Whether a result has been published completely."""
+        return bool(matching_paths(self.spark, f"{self.path_of(name)}/_SUCCESS"))
+
+    def require(self, name: str) -> None:
+        if not self.has(name):
+            raise FileNotFoundError(f"The result {name} has not been published in {self.path}")
+
+    def read_parquet(self, name: str) -> DataFrame:
+        self.require(name)
+        return self.spark.read.parquet(self.path_of(name))
+
     def read_csv(self, names: Sequence[str], schema: StructType | str) -> DataFrame:
         """The first of the named results that exists, or an empty table.
 
@@ -62,21 +80,25 @@ class ResultFolder:
         UTF-8 are read as Latin-1.
         """
         for name in names:
-            if matching_paths(self.spark, f"{self.path_of(name)}/_SUCCESS"):
+            if self.has(name):
                 return self._read_csv(self.path_of(name), schema)
             if matching_paths(self.spark, f"{self.path_of(name)}.csv"):
                 return self._read_csv(f"{self.path_of(name)}.csv", schema)
         return small_table(self.spark, [], schema)
 
     def _read_csv(self, path: str, schema: StructType | str) -> DataFrame:
-        validity = self.spark.read.text(path).groupBy("_metadata.file_path").agg(F.every(F.is_valid_utf8("value")))
-        files_by_encoding: dict[str, list[str]] = {}
-        for file, is_utf8 in validity.collect():
-            files_by_encoding.setdefault("UTF-8" if is_utf8 else "ISO-8859-1", []).append(unquote(file))
-        # A bare empty cell is always null. With another null marker, a quoted one stays an empty text.
-        options = {**CSV_DIALECT, "multiLine": True, "nullValue": "\0", "mode": "FAILFAST", "enforceSchema": False}
-        parts = [
-            self.spark.read.options(**options).csv(files, schema, encoding=encoding)
-            for encoding, files in files_by_encoding.items()
-        ]
-        return reduce(DataFrame.unionByName, parts) if parts else small_table(self.spark, [], schema)
+        """A first scan finds the encodings, and whether the files can be divided among tasks."""
+        line = F.col("value")
+        latin_file = F.when(~F.is_valid_utf8(line), F.col("_metadata.file_path"))
+        traits = self.spark.read.text(path).groupBy(latin_file).agg(F.some(leaves_quote_open(line)))
+        has_breaks = dict(collect_at_most(traits, MAX_LATIN_FILES, "files that are not UTF-8"))
+
+        def read(encoding: str) -> DataFrame:
+            # A bare empty cell is always null. With another null marker, a quoted one stays an empty text.
+            reader = self.spark.read.options(**CSV_DIALECT, nullValue="\0", mode="FAILFAST", enforceSchema=False)
+            return reader.csv(path, schema, encoding=encoding, multiLine=any(has_breaks.values()))
+
+        if not (latin_files := list(filter(None, has_breaks))):
+            return read("UTF-8")
+        is_latin = F.col("_metadata.file_path").isin(latin_files)
+        return read("UTF-8").where(~is_latin).unionByName(read("ISO-8859-1").where(is_latin))

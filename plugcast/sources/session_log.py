@@ -4,44 +4,59 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plugcast.columns import RAW_CELLS, delivered_name
+from plugcast.functions.csv_text import leaves_quote_open
 from plugcast.runtime import small_table
 from plugcast.sources.exports import column_name, export_log, read_export_folder
 from plugcast.sources.portal import portal_log, read_json_lines, read_json_pages
 
 
-def standardize_columns(table: DataFrame) -> DataFrame:
-    """The session cells of a table under their standard names. Of two equal names the first counts."""
+def standardize_columns(table: DataFrame, keep_further: bool = False) -> DataFrame:
+    """The session cells of a table, and on request its other columns, under their standard names.
+
+    Of two equal names the first counts.
+    """
     headers = small_table(table.sparkSession, zip(table.columns), "header string")
     cell_for = {name: cell for cell in RAW_CELLS for name in (cell, delivered_name(cell))}
     places: dict[str, int] = {}
     for place, (name,) in enumerate(headers.select(column_name(F.col("header"))).collect()):
-        if name in cell_for:
-            places.setdefault(cell_for[name], place)
+        if name in cell_for or keep_further:
+            places.setdefault(cell_for.get(name, name), place)
     numbered = table.toDF(*(f"_{place}" for place in range(len(table.columns))))
-    return numbered.selectExpr(*(f"_{place} AS {cell}" for cell, place in places.items()))
+    return numbered.select(*(F.col(f"_{place}").alias(cell) for cell, place in places.items()))
 
 
-def read_csv_log(spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, quoted_line_breaks: bool | None = None) -> DataFrame:
     """CSV files that share one header; a file with another header stops the job.
 
-    Spark can divide a large file among tasks only if `quoted_line_breaks` is off.
+    Spark can divide a large file among tasks only if no cell has a line break. Unless that is given, a divisible
+    scan looks for a line that leaves a quote open, and stops at the first.
     """
-    table = spark.read.csv(path, header=True, escape='"', multiLine=quoted_line_breaks, enforceSchema=False)
-    return standardize_columns(table)
+    if quoted_line_breaks is None:
+        quoted_line_breaks = not spark.read.text(path).where(leaves_quote_open(F.col("value"))).isEmpty()
+    return spark.read.csv(path, header=True, escape='"', multiLine=quoted_line_breaks, enforceSchema=False)
 
 
-READERS = {
-    "parquet": lambda spark, path: standardize_columns(spark.read.parquet(path)),
-    "csv": read_csv_log,
-    "csv-lines": lambda spark, path: read_csv_log(spark, path, quoted_line_breaks=False),
+TABLE_READERS = {
+    "parquet": lambda spark, path: spark.read.parquet(path),
+    "csv": read_csv_table,
+    "csv-lines": lambda spark, path: read_csv_table(spark, path, quoted_line_breaks=False),
+}
+RECORD_READERS = {
     "csv-exports": lambda spark, path: export_log(read_export_folder(spark, path)),
     "json-lines": lambda spark, path: portal_log(read_json_lines(spark, path)),
     "json-pages": lambda spark, path: portal_log(read_json_pages(spark, path)),
 }
-
-
-def read_session_log(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """The raw session log at `path`, in one of the formats named in `READERS`."""
-    if file_format not in READERS:
-        raise ValueError(f"Unknown format {file_format!r}; choose from {', '.join(READERS)}")
-    return READERS[file_format](spark, path)
+FORMATS = (*TABLE_READERS, *RECORD_READERS)
+
+
+def read_session_log(
+    spark: SparkSession, path: str, file_format: str = "parquet", keep_further: bool = False
+) -> DataFrame:
+    """The raw session log at `path`, in one of the `FORMATS`. Those with one header can keep further columns."""
+    if file_format in TABLE_READERS:
+        return standardize_columns(TABLE_READERS[file_format](spark, path), keep_further)
+    if file_format not in RECORD_READERS:
+        raise ValueError(f"Unknown format {file_format!r}; choose from {', '.join(FORMATS)}")
+    if keep_further:
+        raise ValueError(f"Further columns can be kept only from {', '.join(TABLE_READERS)}")
+    return RECORD_READERS[file_format](spark, path)

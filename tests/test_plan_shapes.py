@@ -1,14 +1,24 @@
 """Properties of the physical plans that decide how the queries scale."""
 
 import re
+import threading
+import time
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from plugcast import runtime
 from plugcast.features import catalog, table
+from plugcast.models.preparation import Categories, category_slots
+from plugcast.operators import cleaning, splits
+from plugcast.plans import inputs
 from plugcast.queries import features, forecasts, reports, sessions, usage
-from plugcast.queries.tables import load_network
+from plugcast.queries.tables import load_log, load_network
+from plugcast.sources.session_log import read_session_log
+from plugcast.sources.tables import stream_table
+from plugcast.streaming import jobs
 
 
 @pytest.fixture
@@ -61,6 +71,65 @@ def test_tables_are_broadcast_only_below_their_size_limits(spark, data_dir, plan
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_feature_tasks_follow_the_width_of_the_table(spark, data_dir, monkeypatch):
+    network = load_network(spark, data_dir)
+    monkeypatch.setattr(inputs, "VALUES_PER_TASK", 10 * network.panel.count())
+    assert [network.panel_with_room(features).rdd.getNumPartitions() for features in (0, 94, 194)] == [2, 10, 20]
+
+
+def test_wide_rows_are_never_shuffled_by_location(spark, data_dir, plan_of):
+    rows = runtime.checkpoint(load_network(spark, data_dir).panel)
+    slots = runtime.checkpoint(category_slots(rows, F.lit(True)))
+    large, small = (Categories(slots, is_small).join_to(rows, "slot", ["a", "b"]) for is_small in (False, True))
+    wide_shuffles = re.findall(r"Exchange\nInput .*total_energy_kwh.*\nArguments: (\w+\(\w+)", plan_of(large))
+    assert wide_shuffles in ([], ["hashpartitioning(_series"])
+    assert large.exceptAll(small.select(large.columns)).isEmpty()
+
+
+def test_folds_rank_only_the_hours_of_their_boundaries(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(splits, "with_rank", Mock(wraps=splits.with_rank))
+    assert len(splits.ExpandingFolds(load_network(spark, data_dir).panel, 5).folds()) == 5
+    assert [call.args[0].select("hour_ts").distinct().count() for call in splits.with_rank.call_args_list] == [5]
+
+
+def test_copies_are_counted_before_rejected_rows_are_ranked(spark, data_dir, plan_of):
+    plan = plan_of(cleaning.rejected_rows(load_log(spark, data_dir)))
+    assert operators(plan, "Window") == operators(plan, "Sort") == 1
+    assert plan.index(") HashAggregate") < plan.index(") Exchange") < plan.index(") Window")
+
+
+def test_a_csv_file_without_quoted_line_breaks_is_divided_among_tasks(spark, results):
+    results.write_csv("names", spark.range(5000, numPartitions=1).selectExpr("'a,' || id AS station_name"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10k")
+    try:
+        logged = read_session_log(spark, results.path_of("names"), "csv")
+        for table_read in (logged, results.read_csv(["names"], "station_name string")):
+            assert table_read.rdd.getNumPartitions() > 1 and table_read.distinct().count() == 5000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_streams_keep_their_state_on_disk_in_any_session(spark, data_dir, tmp_path):
+    log = stream_table(spark.newSession(), data_dir, "charging_sessions")
+    query = jobs.CleanSessionsJob(log, str(tmp_path)).start(availableNow=True)
+    query.awaitTermination()
+    assert "rocksdbSstFileSize" in query.lastProgress["stateOperators"][0]["customMetrics"]
+
+
+def test_nested_concurrent_jobs_share_one_limit(spark):
+    running, most = set(), []
+
+    def work() -> int:
+        running.add(threading.get_ident())
+        time.sleep(0.05)
+        most.append(len(running))
+        running.remove(threading.get_ident())
+        return 1
+
+    assert runtime.concurrently(spark, [lambda: runtime.concurrently(spark, [work] * 6)] * 6) == [[1] * 6] * 6
+    assert 1 < max(most) <= runtime.MAX_CONCURRENT_JOBS
+
+
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in runtime.fresh_folder(spark, "anything")
 
