@@ -7,27 +7,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from plugcast.forecasting.recursive import HORIZON
+from plugcast.models.store import load_model
 from plugcast.operators.cleaning import clean_sessions
-from plugcast.plans import serving, studies
+from plugcast.plans import dashboard, pages, refresh, serving, studies
 from plugcast.plans.full_analysis import full_analysis
-from plugcast.plans.ingest import ingest_exports, ingest_log, ingest_portal
+from plugcast.plans.ingest import ingest_exports, ingest_log, ingest_portal, ingest_wide_log
 from plugcast.plans.inputs import CleanedLog, Network
 from plugcast.plans.production import RunOptions, train_and_forecast
+from plugcast.plans.release import train_and_publish
 from plugcast.plans.segmentation import segment_drivers
 from plugcast.plans.usage_report import usage_report
 from plugcast.runtime import build_session, small_table
 from plugcast.sources.exports import read_export_folder
 from plugcast.sources.portal import read_json_lines, read_json_pages
 from plugcast.sources.results import ResultFolder
-from plugcast.sources.session_log import READERS, read_session_log
+from plugcast.sources.session_log import FORMATS, read_session_log
 from plugcast.streaming.stored_panel import StoredPanel
 
 PREVIEW_ROWS = 10
 
 
 def _log(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    log = read_session_log(spark, arguments.input, arguments.format)
-    return log.limit(arguments.max_rows) if arguments.max_rows else log
+    return read_session_log(spark, arguments.input, arguments.format)
 
 
 def _network(spark: SparkSession, arguments: argparse.Namespace) -> Network:
@@ -40,8 +41,20 @@ def _catalog(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return small_table(spark, [], "user_cluster long, cluster_label string, description string")
 
 
+def _earlier_runs(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    if arguments.forecasts:
+        return spark.read.parquet(arguments.forecasts)
+    return small_table(spark, [], dashboard.FORECASTS_SCHEMA)
+
+
+def _run_options(arguments: argparse.Namespace) -> RunOptions:
+    return RunOptions(arguments.test_share, arguments.horizon, arguments.folds, arguments.skip_forecast)
+
+
 def ingest(spark: SparkSession, arguments: argparse.Namespace, results: ResultFolder) -> DataFrame:
     """Clean delivered sessions into a Parquet table, and report what was refused."""
+    if arguments.keep_further:
+        return ingest_wide_log(read_session_log(spark, arguments.input, arguments.format, keep_further=True), results)
     if arguments.format == "csv-exports":
         return ingest_exports(read_export_folder(spark, arguments.input), results)
     if read_records := {"json-lines": read_json_lines, "json-pages": read_json_pages}.get(arguments.format):
@@ -64,8 +77,33 @@ def report_usage(spark: SparkSession, arguments: argparse.Namespace, results: Re
 
 def train(spark: SparkSession, arguments: argparse.Namespace, results: ResultFolder) -> DataFrame:
     """Compare demand models, save the winner and forecast with it."""
-    options = RunOptions(arguments.test_share, arguments.horizon, arguments.folds, arguments.skip_forecast)
-    return train_and_forecast(_log(spark, arguments), results, options)
+    return train_and_forecast(_log(spark, arguments), results, _run_options(arguments)).summary
+
+
+def publish(spark: SparkSession, arguments: argparse.Namespace, results: ResultFolder) -> DataFrame:
+    """Train, and publish predictions and forecast for the reports, the dashboard and the result pages."""
+    return train_and_publish(_log(spark, arguments), _earlier_runs(spark, arguments), results, _run_options(arguments))
+
+
+def refresh_forecast(spark: SparkSession, arguments: argparse.Namespace, results: ResultFolder) -> DataFrame:
+    """Gather sessions from all sources, forecast with a saved model and update the served forecast."""
+    model = load_model(spark, arguments.model)
+    files = read_export_folder(spark, arguments.exports) if arguments.exports else None
+    records = read_json_lines(spark, arguments.portal) if arguments.portal else None
+    log = refresh.gather_sessions(_log(spark, arguments), files, records, results)
+    return refresh.refresh_forecast(log, model, _earlier_runs(spark, arguments), results, arguments.horizon)
+
+
+def answer(spark: SparkSession, arguments: argparse.Namespace, results: ResultFolder) -> DataFrame:
+    """Answer or refuse each row of a Parquet table of JSON requests with a saved model."""
+    return serving.answer_with_saved_model(spark.read.parquet(arguments.input), arguments.model, results)
+
+
+def page(spark: SparkSession, arguments: argparse.Namespace, results: ResultFolder) -> DataFrame:
+    """Write as JSON the first rows of a result that `publish` has left in the input folder."""
+    rows = pages.read_page(ResultFolder(spark, arguments.input), arguments.page, arguments.limit)
+    results.write_json(f"{arguments.page}_page", rows)
+    return rows
 
 
 def forecast(spark: SparkSession, arguments: argparse.Namespace, results: ResultFolder) -> DataFrame:
@@ -102,26 +140,35 @@ def analyze(spark: SparkSession, arguments: argparse.Namespace, results: ResultF
 OPTIONS = {
     "--input": {"required": True, "help": "file, folder or glob pattern to read"},
     "--output": {"required": True, "help": "folder for the results"},
-    "--format": {"choices": READERS, "default": "parquet", "help": "how the sessions are delivered"},
-    "--max-rows": {"type": int, "help": "read only this many raw rows, for a trial run"},
+    "--format": {"choices": FORMATS, "default": "parquet", "help": "how the sessions are delivered"},
+    "--keep-further": {"action": "store_true", "help": "keep further columns, and tell sessions apart by them"},
     "--test-share": {"type": float, "default": RunOptions.test_share, "help": "share of the hours to hold out"},
     "--folds": {"type": int, "default": RunOptions.fold_cap, "help": "most cross-validation folds"},
     "--horizon": {"type": int, "default": HORIZON, "help": "hours to forecast"},
     "--skip-forecast": {"action": "store_true", "help": "fit and save only"},
     "--model": {"required": True, "help": "folder of a saved model"},
+    "--forecasts": {"help": "Parquet table of the earlier forecast runs"},
+    "--exports": {"help": "folder of operators' CSV files"},
+    "--portal": {"help": "portal records, one JSON object per line"},
+    "--page": {"required": True, "choices": pages.PAGES, "help": "the result to read"},
+    "--limit": {"type": int, "help": "rows on the page"},
     "--catalog": {"help": "Parquet table that names the segments"},
 }
 JOBS = {
-    ingest: ("--format",),
+    ingest: ("--format", "--keep-further"),
     merge_panel: ("--format",),
-    report_usage: ("--format", "--max-rows"),
-    train: ("--format", "--max-rows", "--test-share", "--folds", "--horizon", "--skip-forecast"),
+    report_usage: ("--format",),
+    train: ("--format", "--test-share", "--folds", "--horizon", "--skip-forecast"),
     forecast: ("--format", "--model", "--horizon"),
+    publish: ("--format", "--test-share", "--folds", "--horizon", "--forecasts"),
+    refresh_forecast: ("--format", "--model", "--horizon", "--forecasts", "--exports", "--portal"),
     score: ("--model",),
-    study_demand: ("--format", "--max-rows"),
-    study_energy: ("--format", "--max-rows"),
-    segment: ("--format", "--max-rows", "--catalog"),
-    analyze: ("--format", "--max-rows", "--catalog"),
+    answer: ("--model",),
+    page: ("--page", "--limit"),
+    study_demand: ("--format",),
+    study_energy: ("--format",),
+    segment: ("--format", "--catalog"),
+    analyze: ("--format", "--catalog"),
 }
 
 
@@ -130,7 +177,7 @@ def parse_arguments(words: Sequence[str] | None = None) -> argparse.Namespace:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job, options in JOBS.items():
         command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
-        command.set_defaults(job=job, max_rows=None)
+        command.set_defaults(job=job, skip_forecast=False)
         for option in ("--input", "--output", *options):
             command.add_argument(option, **OPTIONS[option])
     return parser.parse_args(words)
