@@ -107,7 +107,8 @@ def _summing_task(positions: list[int], fills: np.ndarray):
                 vectors = np.column_stack([np.ones(len(rows)), shifted, batch["target"].to_numpy()[rows]])
                 products[fit] += vectors.T @ vectors
                 starts = np.flatnonzero(np.diff(series[rows], prepend=-1))
-                keys = {FIT: np.full(len(starts), fit, np.int32)} | {key: batch[key].take(rows[starts]) for key in SERIES}
+                keys = {FIT: np.full(len(starts), fit, np.int32)}
+                keys |= {key: batch[key].take(rows[starts]) for key in SERIES}
                 totals = from_matrix(np.add.reduceat(vectors, starts))
                 yield pa.record_batch({**keys, "totals": totals, PARTIAL: pa.nulls(len(starts), pa.binary())})
         no_keys = {FIT: pa.nulls(1, pa.int32())} | {key: pa.nulls(1, pa.string()) for key in SERIES}

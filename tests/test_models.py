@@ -78,8 +78,10 @@ def test_ridge_solves_thousands_of_stations_without_broadcasting_them(spark, mon
     series = {(f"S{number}", f"L{number % 700 if number % 3 else 0}") for number in range(3000)}
     series |= {(f"Bay {number % 5}", f"L{random.integers(40)}") for number in range(60)}
     frame = pd.DataFrame(sorted(series) * 6, columns=KEY[:2])
-    frame = frame.assign(hour_ts=pd.to_datetime(frame.index, unit="h").as_unit("us"), signal=random.normal(size=len(frame)))
-    frame = frame.assign(session_count=random.poisson(np.exp(frame.signal) + frame.station_name.str.len())).sort_values(KEY)
+    frame["hour_ts"] = pd.to_datetime(frame.index, unit="h").as_unit("us")
+    frame["signal"] = random.normal(size=len(frame))
+    frame[TARGET] = random.poisson(np.exp(frame.signal) + frame.station_name.str.len())
+    frame = frame.sort_values(KEY)
     model = Ridge(15).fit(Training(Examples.assemble(to_spark(spark, frame), ["signal"]), ["signal"], TARGET))
 
     # At the minimum, every indicator's errors add up to its penalised value, and all errors to zero.
@@ -90,7 +92,9 @@ def test_ridge_solves_thousands_of_stations_without_broadcasting_them(spark, mon
     assert len(values) > 3000 and errors.sum() == pytest.approx(0, abs=1e-4)
 
 
-@pytest.mark.parametrize("learner", [Ridge(15), lasso.Lasso(0.005), Boosting(max_trees=10)], ids=["ridge", "lasso", "trees"])
+@pytest.mark.parametrize(
+    "learner", [Ridge(15), lasso.Lasso(0.005), Boosting(max_trees=10)], ids=["ridge", "lasso", "trees"]
+)
 def test_fits_that_share_their_passes_equal_separate_ones(spark, rows, training, learner):
     """The first of the three fits sees no value of `gappy`."""
     early = F.col("history_hours") < 700
