@@ -123,6 +123,8 @@ class ExpandingFolds:
 
     def folds(self) -> list[Fold]:
         """The folds as key ranges, so that wide feature rows are filtered rather than ranked or joined."""
+        if not self.lead_rows:
+            raise ValueError("There are no train rows to divide into folds")
         if not self.block_rows:
             raise ValueError(f"{self.count} folds need at least {self.count + 1} train rows")
         starts = [self.lead_rows + block * self.block_rows + 1 for block in range(self.count)]
