@@ -1,8 +1,9 @@
 """Turn documents into pieces of token ids that fit a training sequence."""
 
 import os
+import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +14,10 @@ from tokenizers import Tokenizer
 from plugcast.llm.batches import slices, split_words
 
 TOKEN_BYTES = 4
-MAX_REMEMBERED_WORDS = 600_000
+MAX_REMEMBERED_WORDS = 700_000
+# The Latin, Greek and Cyrillic letters, and the marks that commonly follow a word.
+LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
+MARKS = ".,;:!?)#$%&*"
 
 
 def tokenizer_path(name: str) -> Path:
@@ -79,30 +83,49 @@ class Encoder:
         self._known: dict[str, bytes] = {}
         probe = " It's  12 ́été,\n\n- (abcdefghijklmnopqrstuvwxyz)\t3 's\x0b\x0c\r end "
         self._by_word = self._encode_each([probe]) == [b"".join(self._encode_each(probe.split()))]
-        plain = ["abcdefghijklmnopqrstuvwxyz", "the", "s"]
-        self._plain_needs_only_model = self._encode_each(plain) == [self._apply_model(word) for word in plain]
+        self._spellings = self._letter_spellings() if self._by_word else {}
+        self._plain_word = re.compile(f"([{''.join(map(chr, self._spellings)) or ' '}]+)([{MARKS}]*)")
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         if not self._by_word:
             return self._encode_each(texts.to_pylist())
         words, offsets = split_words(texts)
-        distinct = words.dictionary.to_pylist()
-        self._learn(distinct)
-        ids = pa.array(list(map(self._known.__getitem__, distinct)), pa.large_binary()).take(words.indices)
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        ids = pa.array(self._encode_words(distinct), pa.large_binary()).take(words.indices)
         _, word_starts, data = ids.buffers()
         bounds = np.frombuffer(word_starts, np.int64, len(ids) + 1)[offsets].tolist()
         return [data[start:end].to_pybytes() for start, end in zip(bounds, bounds[1:])]
 
-    def _learn(self, words: list[str]) -> None:
-        if len(self._known) > MAX_REMEMBERED_WORDS:
-            self._known.clear()
-        others = []
-        for word in [word for word in words if word not in self._known]:
-            if self._plain_needs_only_model and word.isascii() and word.isalpha() and word.islower():
-                self._known[word] = self._apply_model(word)
-            else:
-                others.append(word)
-        self._known.update(zip(others, self._encode_each(others)))
+    def _encode_words(self, words: Sequence[str]) -> list[bytes]:
+        known = self._known
+        if len(known) > MAX_REMEMBERED_WORDS:
+            known.clear()
+        found = [known.get(word) or self._encode_plain(word) for word in words]
+        others = [word for word, ids in zip(words, found) if ids is None]
+        known.update(zip(others, self._encode_each(others)))
+        return [ids or known[word] for word, ids in zip(words, found)]
+
+    def _encode_plain(self, word: str) -> bytes | None:
+        """Letters and trailing marks go straight to the model, as the steps before it cost the most."""
+        if not (plain := self._plain_word.fullmatch(word)):
+            return None
+        ids = b""
+        for part in filter(None, plain.groups()):
+            if part not in self._known:
+                self._known[part] = self._apply_model(part.translate(self._spellings))
+            ids += self._known[part]
+        return ids
+
+    def _letter_spellings(self) -> dict[int, str]:
+        """How each letter reaches the model; nothing if going straight to the model fails a probe."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if not (normalizer and splitter):
+            return {}
+        splits = {letter: splitter.pre_tokenize_str(normalizer.normalize_str(f"a{letter}a")) for letter in LETTERS}
+        spellings = {ord(letter): parts[0][0][1:-1] for letter, parts in splits.items() if len(parts) == 1}
+        probes = [("".join(map(chr, spellings)), MARKS), *(("The", mark * 2) for mark in MARKS)]
+        direct = [self._apply_model(stem.translate(spellings)) + self._apply_model(marks) for stem, marks in probes]
+        return spellings if direct == self._encode_each([stem + marks for stem, marks in probes]) else {}
 
     def _apply_model(self, word: str) -> bytes:
         return array("I", [token.id for token in self._tokenizer.model.tokenize(word)]).tobytes()
