@@ -29,7 +29,7 @@ def strong_spans(text: str) -> list[tuple[int, int, str]]:
 
 def found_in(spark, texts: list[str], **options) -> list[list[tuple[str, str]]]:
     rows = rows_of(scan_credentials(corpus(spark, texts), **options))
-    return [[(span["kind"], text[span["start"] : span["end"]]) for span in row["spans"]] for text, row in zip(texts, rows)]
+    return [[(s["kind"], text[s["start"] : s["end"]]) for s in row["spans"]] for text, row in zip(texts, rows)]
 
 
 def test_the_query_equals_its_sql(spark, data_dir):

@@ -35,7 +35,8 @@ def test_the_automaton_finds_the_longest_matches(seed):
 def test_held_out_documents_are_recognised_without_their_labels(spark, data_dir):
     docs = read_table(spark, data_dir, "documents")
     rows = rows_of(queries.predicted_languages(spark, data_dir))
-    assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0) and 0 < row["score"] <= 1 for row in rows)
+    assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0) for row in rows)
+    assert all(0 < row["score"] <= 1 for row in rows)
     right = [row["lang_pred"] == doc["lang"] for row, doc in zip(rows, rows_of(docs)) if row["held_out"]]
     assert np.mean(right) >= 0.95
 

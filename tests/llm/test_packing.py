@@ -62,7 +62,8 @@ def test_two_pieces_replace_the_smallest_where_they_fit_better():
 def test_patterns_equal_packing_bin_by_bin(seed):
     draw = random.Random(seed)
     lengths = draw.choices(draw.sample(range(1, 41), draw.randint(1, 12)), k=80)
-    bins = [sorted(pattern.elements()) for pattern, repeats in best_two_fit(Counter(lengths), 40) for _ in range(repeats)]
+    patterns = best_two_fit(Counter(lengths), 40)
+    bins = [sorted(pattern.elements()) for pattern, repeats in patterns for _ in range(repeats)]
     assert bins == bin_by_bin(lengths, 40)
 
 

@@ -43,7 +43,9 @@ def test_each_kind_of_junk_breaks_its_rule(spark):
     assert [row["broken_rules"] for row in judged] == [[name] for name in junk]
 
 
-@pytest.mark.parametrize(("rules", "kept"), [([], [0, 1, 1, 1]), ([Rule("own", "n_words", low=21, high=21)], [0, 0, 1, 0])])
+@pytest.mark.parametrize(
+    ("rules", "kept"), [([], [0, 1, 1, 1]), ([Rule("own", "n_words", low=21, high=21)], [0, 0, 1, 0])]
+)
 def test_bounds_are_inclusive_and_the_base_always_applies(spark, rules, kept):
     docs = corpus(spark, [prose(0, words) for words in (19, 20, 21, 22)])
     assert [row["kept"] for row in rows_of(apply_quality_rules(docs, rules))] == kept

@@ -105,7 +105,8 @@ def test_unclosed_markup_runs_to_the_end(opening):
 @pytest.mark.parametrize("compression", ["none", "gzip"])
 def test_records_survive_a_round_trip_through_files(spark, tmp_path, compression):
     records = sorted(response(number, bytes(range(256)) + b"\r\n\r\nWARC/1.1\r\n\r\n") for number in range(150))
-    write_records(small_table(spark, zip([*records, None]), "record binary").repartition(2), f"{tmp_path}/a", compression)
+    table = small_table(spark, zip([*records, None]), "record binary")
+    write_records(table.repartition(2), f"{tmp_path}/a", compression)
     assert sorted(row.record for row in read_records(spark, f"{tmp_path}/a").collect()) == records
 
 
