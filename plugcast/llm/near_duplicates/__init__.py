@@ -1,5 +1,5 @@
 """Near-duplicate detection by a chosen-path similarity join over MinHash signatures.
 
-`shingles` sketches the texts, `chosen_path` proposes groups of candidates, `confirming` checks them on their full
-shingle sets, and `components` merges the confirmed links. `groups` runs the four in turn.
+`shingles` sketches the texts, `chosen_path` proposes groups of candidates, `crowds` thins the large ones,
+`confirming` checks them on their full shingle sets, and `components` merges the links. `groups` runs them in turn.
 """

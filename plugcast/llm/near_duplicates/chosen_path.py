@@ -99,7 +99,8 @@ def _next_level(branching: DataFrame, forest: Forest) -> DataFrame:
         F.min("doc_id").alias("anchor"),
         F.bit_xor(F.xxhash64("doc_id")).alias("members"),
     )
-    return paths.join(nodes.where("size > 1").hint("shuffle_hash"), "node")
+    # Spark splits a hot key of a join only between two plain inputs, so the sizes are stored first.
+    return paths.join(stored(nodes.where("size > 1"), "tree-nodes").hint("shuffle_hash"), "node")
 
 
 def _compare_leaves(batches: Iterator[pa.RecordBatch], min_agreement: int) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """For links with `low` < `high`: one row for each id (`high`) that can reach a smaller one, with the least (`low`).
 
     Large-star and small-star steps alternate until every component is a star (Kiveris et al., 2014). That takes
-    a logarithmic number of passes and never adds rows. Minima are aggregated and joined back, so no task needs
+    a logarithmic number of passes and never adds rows. Minima are stored and joined back, so no task needs
     all neighbours of an id.
     """
     links = stored(links.distinct(), "links")
@@ -39,7 +39,7 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low").alias("least"))
+    return stored(links.groupBy("high").agg(F.min("low").alias("least")), "least-neighbours")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -50,7 +50,8 @@ def confirmed_links(groups: DataFrame, sets: DataFrame, threshold: Fraction, blo
         .sortWithinPartitions("tile", "doc_id")
         .mapInArrow(lambda batches: _compare_tiles(batches, threshold), "low long, high long")
     )
-    return members.where("taken").selectExpr("anchor AS low", "doc_id AS high").unionByName(in_tiles)
+    with_anchors = members.where("taken").selectExpr("least(anchor, doc_id) AS low", "greatest(anchor, doc_id) AS high")
+    return with_anchors.unionByName(in_tiles)
 
 
 def _is_similar(common, both, threshold: Fraction):
@@ -71,7 +72,8 @@ def _tiles(members: DataFrame, block_size: int) -> DataFrame:
     # A block meets itself in each of its tiles, and needs a tile of its own only if there is no other block.
     others = F.filter(F.sequence(F.lit(0), partners - 1), lambda other: (other != own) | (partners == 1))
     tiles = F.transform(others, lambda other: F.xxhash64("anchor", F.least(own, other), F.greatest(own, other)))
-    return members.join(blocks.where("open_blocks > 0 AND size > 1"), "anchor").select("doc_id", tiles.alias("tiles"))
+    unsettled = stored(blocks.where("open_blocks > 0 AND size > 1"), "group-blocks")
+    return members.join(unsettled, "anchor").select("doc_id", tiles.alias("tiles"))
 
 
 def _compare_tiles(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from plugcast.llm.near_duplicates.chosen_path import Forest, candidate_groups
 from plugcast.llm.near_duplicates.components import connected_components
 from plugcast.llm.near_duplicates.confirming import confirmed_links
+from plugcast.llm.near_duplicates.crowds import thin_crowds
 from plugcast.llm.near_duplicates.shingles import shingle_set, sketch
 from plugcast.runtime import lookup_table, stored
 
@@ -62,7 +63,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         ),
         "shingle-sets",
     )
-    links = confirmed_links(groups, sets, Fraction(str(similarity.threshold)), similarity.block_size)
+    threshold = Fraction(similarity.threshold).limit_denominator()
+    groups = thin_crowds(groups, sets, threshold, similarity.block_size)
+    links = confirmed_links(groups, sets, threshold, similarity.block_size)
 
     labels = originals.join(connected_components(links), F.col("doc_id") == F.col("high"), "left").select(
         "digest", F.coalesce("low", "doc_id").alias("component_id")

@@ -55,7 +55,7 @@ def _extended(shingles: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     words, offsets = split_words(pc.ascii_lower(texts))
-    distinct = words.dictionary.cast(pa.large_binary()).to_pylist()
+    distinct = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[words.indices.to_numpy()]
     # runs[n][i] is the hash of the n words from word i on.
     runs = [np.zeros(len(hashes) + 1, np.uint64)]

@@ -4,11 +4,14 @@ from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from plugcast.llm import queries
 from plugcast.llm.near_duplicates.chosen_path import Forest
 from plugcast.llm.near_duplicates.components import connected_components
+from plugcast.llm.near_duplicates.crowds import thin_crowds
 from plugcast.llm.near_duplicates.groups import Similarity, drop_near_duplicates, near_duplicate_groups
+from plugcast.llm.near_duplicates.shingles import shingle_set
 from plugcast.runtime import small_table
 from plugcast.sources.tables import read_table
 from tests.llm.samples import corpus, prose, rows_of
@@ -56,6 +59,14 @@ def test_crowds_chains_and_borderline_pairs_equal_comparing_all_pairs(spark, siz
     assert rows_of(found) == all_pairs_result(texts, 3, "0.85")
 
 
+def test_a_crowd_loses_its_strays_and_gets_its_most_typical_member_as_anchor(spark):
+    words, edits = dict(enumerate(prose(0, 150).split())), [6, 2, 0, 4, 5, 1, 7, 3]
+    texts = [" ".join((words | {10 * at + 5: f"own{n}" for at in range(n)}).values()) for n in edits]
+    sets = corpus(spark, texts).select("doc_id", shingle_set(F.col("text"), 3).alias("shingles"))
+    groups = spark.range(1, len(texts)).selectExpr("0L AS anchor", "id AS doc_id")
+    assert sorted(thin_crowds(groups, sets, Fraction("0.85"), 3).collect()) == [(2, 1), (2, 3), (2, 5), (2, 7)]
+
+
 def test_a_long_path_becomes_one_star(spark):
     path = random.Random(0).sample(range(100), 100)
     links = small_table(spark, map(sorted, zip(path, path[1:])), "low long, high long")
