@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from plugcast.llm.batches import runs_of
 from plugcast.llm.near_duplicates.components import local_components
 from plugcast.llm.near_duplicates.shingles import TOKEN_BYTES, TOKENS
-from plugcast.runtime import stored
+from plugcast.runtime import lookup_table, stored
 
 MAX_STRIDE = 16
 
@@ -70,7 +70,7 @@ def candidate_groups(signatures: DataFrame, forest: Forest, leaf_size: int) -> D
         unfinished = levels[-1].where(~is_leaf & ~is_dense)
         if unfinished.isEmpty():
             break
-        branching = unfinished.join(signatures, "doc_id")
+        branching = signatures.join(lookup_table(unfinished.select("doc_id", "node", "size")), "doc_id")
 
     nodes = reduce(DataFrame.unionByName, levels)
     leaves = nodes.where(is_leaf).select("members", "doc_id").distinct().join(signatures, "doc_id")

@@ -14,12 +14,15 @@ from plugcast.runtime import stored
 
 
 def thin_crowds(groups: DataFrame, sets: DataFrame, threshold: Fraction, crowd_size: int) -> DataFrame:
-    """`groups`, where those of over `crowd_size` have a central anchor and no member that cannot have a link."""
+    """`groups`, where those of over `crowd_size` have a central anchor and no member that cannot have a link.
+
+    `sets` has each member's `doc_id`, `shingles` and the `anchors` of its groups.
+    """
     large = stored(groups.groupBy("anchor").count().where(F.col("count") > crowd_size).drop("count"), "crowds")
     if large.isEmpty():
         return groups
-    crowds = groups.join(large, "anchor").unionByName(large.withColumn("doc_id", F.col("anchor")))
-    members = stored(_with_own_shingles(crowds.join(sets, "doc_id")), "crowd-members")
+    crowds = sets.withColumn("anchor", F.explode("anchors")).join(large, "anchor")
+    members = stored(_with_own_shingles(crowds), "crowd-members")
     summaries = members.groupBy("anchor").agg(
         F.min("size").alias("least_size"),
         F.min("own").alias("least_own"),

@@ -56,13 +56,10 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     forest = Forest.for_recall(similarity.threshold, similarity.recall)
     groups = stored(candidate_groups(originals.drop("digest"), forest, similarity.leaf_size), "candidates")
-    wanted = groups.select(F.explode(F.array("anchor", "doc_id")).alias("doc_id")).distinct()
-    sets = stored(
-        texts.join(wanted.hint("shuffle_hash"), "doc_id", "left_semi").select(
-            "doc_id", shingle_set(F.col("text"), width).alias("shingles")
-        ),
-        "shingle-sets",
-    )
+    memberships = groups.withColumn("doc_id", F.explode(F.array("anchor", "doc_id")))
+    wanted = memberships.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    candidates = texts.join(wanted.hint("shuffle_hash"), "doc_id")
+    sets = stored(candidates.select("doc_id", "anchors", shingle_set(F.col("text"), width).alias("shingles")), "sets")
     threshold = Fraction(similarity.threshold).limit_denominator()
     groups = thin_crowds(groups, sets, threshold, similarity.block_size)
     links = confirmed_links(groups, sets, threshold, similarity.block_size)

@@ -62,7 +62,7 @@ def test_crowds_chains_and_borderline_pairs_equal_comparing_all_pairs(spark, siz
 def test_a_crowd_loses_its_strays_and_gets_its_most_typical_member_as_anchor(spark):
     words, edits = dict(enumerate(prose(0, 150).split())), [6, 2, 0, 4, 5, 1, 7, 3]
     texts = [" ".join((words | {10 * at + 5: f"own{n}" for at in range(n)}).values()) for n in edits]
-    sets = corpus(spark, texts).select("doc_id", shingle_set(F.col("text"), 3).alias("shingles"))
+    sets = corpus(spark, texts).withColumns({"shingles": shingle_set(F.col("text"), 3), "anchors": F.lit([0])})
     groups = spark.range(1, len(texts)).selectExpr("0L AS anchor", "id AS doc_id")
     assert sorted(thin_crowds(groups, sets, Fraction("0.85"), 3).collect()) == [(2, 1), (2, 3), (2, 5), (2, 7)]
 
