@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from plugcast.llm.documents import document_key, let, window_hashes
 from plugcast.llm.stop_words import STOP_WORDS
-from plugcast.runtime import lookup_table
+from plugcast.runtime import checkpoint, lookup_table
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 TOKEN = r"\p{L}[\p{L}\p{M}]*+|\p{N}++(?:[.,]\p{N}++)*+|[%°\p{Sc}]"
@@ -70,9 +70,9 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """One row per document and item (`item_id`, `text`) of `benchmark` that it contains by `rules`.
 
-    The columns are `document`, `item_id`, `coverage`, `matched_tokens`, `slots` and `changed_slots`. Case and
-    punctuation are ignored. Items shorter than a window, null ones included, and windows that are mostly
-    placeholders could match by chance and never match. Repeated items count once.
+    The columns are `document`, `item_id`, `coverage`, `matched_tokens`, `slots` and `changed_slots`. Punctuation
+    is ignored, and a copy may be all in upper or lower case. Items shorter than a window, null ones included, and
+    windows that are mostly placeholders could match by chance and never match. Repeated items count once.
     """
     items = lookup_table(_readings(benchmark))
     texts = docs.select(document_key(), "text")
@@ -81,7 +81,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 
     matched_tokens = F.size("aligned")
     coverage = matched_tokens / F.size("item_template")
-    candidates = (
+    candidates = checkpoint(
         _alignments(hits, rules)
         .join(items, "reading")
         .where((coverage >= rules.min_coverage) | (matched_tokens >= rules.min_tokens))
@@ -91,7 +91,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     judged = let(_tokens(), lambda tokens: F.transform("found", lambda match: _judged(match, tokens)))
     best = F.max(F.struct("coverage", "consistent", "slots", "changed_slots", "matched_tokens"))
     return (
-        texts.join(lookup_table(by_document), "document")
+        texts.join(lookup_table(candidates.select("document").distinct()), "document", "left_semi")
+        .join(by_document.hint("shuffle_hash"), "document")
         .select("document", F.inline(judged))
         .groupBy("document", "item_id")
         .agg(best.alias("best"))
