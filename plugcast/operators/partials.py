@@ -5,7 +5,7 @@ depend on the data, and the vectors are added in a tree so that no process recei
 """
 
 import gc
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 PARTIAL = "partial"
 PARTIAL_SCHEMA = StructType().add(PARTIAL, "binary")
+PARTS_SCHEMA = StructType().add("key", "integer").add("part", "integer").add(PARTIAL, "binary")
 FAN_IN = 16
 
 
@@ -79,18 +80,33 @@ def add_up(partials: DataFrame, count: int) -> np.ndarray | None:
     return _total(map(unpacked, partials.toArrow()[PARTIAL]))
 
 
-def add_up_by_key(partials: DataFrame, count: int) -> DataFrame:
-    """One packed vector per integer `key`, from up to `count` per key in consecutive partitions."""
+def keyed_parts(key: int, parts: Sequence[np.ndarray]) -> pa.RecordBatch:
+    """Rows of `PARTS_SCHEMA`: several vectors under one key, numbered in order."""
+    keys, numbers = (pa.array(column, pa.int32()) for column in ([key] * len(parts), range(len(parts))))
+    return pa.record_batch({"key": keys, "part": numbers, PARTIAL: [part.tobytes() for part in parts]})
 
-    def merge(group: pa.Table) -> pa.Table:
-        return group.slice(0, 1).set_column(1, PARTIAL, packed(_total(map(unpacked, group[PARTIAL]))))
 
-    partials = partials.select("key", PARTIAL, F.spark_partition_id().alias("branch"))
-    while count > 1:
+def add_up_parts(parts: DataFrame, count: int, conclude: Callable[[int, np.ndarray], np.ndarray]) -> DataFrame:
+    """`conclude(key, sum)` for each `key` and `part`, from up to `count` vectors each in consecutive partitions.
+
+    Different parts go to different tasks, so no single task adds or judges all of a key's numbers.
+    """
+
+    def merged(group: pa.Table) -> pa.Table:
+        return group.slice(0, 1).set_column(2, PARTIAL, packed(_total(map(unpacked, group[PARTIAL]))))
+
+    def concluded(group: pa.Table) -> pa.Table:
+        shorten_worker_pauses()
+        result = conclude(group["key"][0].as_py(), _total(map(unpacked, group[PARTIAL])))
+        return group.slice(0, 1).set_column(2, PARTIAL, packed(result))
+
+    if count > FAN_IN:
+        parts = parts.withColumn("branch", F.spark_partition_id())
+    while count > FAN_IN:
         count = -(-count // FAN_IN)
-        branches = partials.withColumn("branch", F.col("branch") % count)
-        partials = branches.groupBy("key", "branch").applyInArrow(merge, f"key int, {PARTIAL} binary, branch int")
-    return partials.drop("branch")
+        branches = parts.withColumn("branch", F.col("branch") % count)
+        parts = branches.groupBy("key", "part", "branch").applyInArrow(merged, branches.schema)
+    return parts.drop("branch").groupBy("key", "part").applyInArrow(concluded, PARTS_SCHEMA)
 
 
 def _total(vectors: Iterable[np.ndarray]) -> np.ndarray | None:

@@ -20,6 +20,7 @@ from plugcast.models.preparation import Training, category_slots
 from plugcast.models.ridge import Ridge
 from plugcast.models.selection import select_features
 from plugcast.models.trees import NEVER, find_leaves, to_bins
+from plugcast.operators import partials
 from tests import brute_force
 from tests.samples import KEY, FailsOnFewRows, panel_frame, to_pandas, to_spark
 
@@ -167,6 +168,18 @@ def test_boosting_does_not_depend_on_partitioning(training, boosted, monkeypatch
     np.testing.assert_array_equal(again.scorer.predictor.values, boosted.scorer.predictor.values)
 
 
+@pytest.mark.parametrize("loss", ["squared", "poisson"])
+def test_histograms_added_over_several_levels_give_the_same_trees(training, monkeypatch, loss):
+    learner = Boosting(loss, max_trees=16, max_depth=3)
+    in_one_task = learner.fit(training).scorer.predictor
+    monkeypatch.setattr(binning, "MAX_TASK_ROWS", 600)
+    monkeypatch.setattr(partials, "FAN_IN", 2)
+    rearranged = training.train.with_rows(training.train.rows.repartition(5, "hour_ts"))
+    spread = learner.fit(Training(rearranged, FEATURES, TARGET)).scorer.predictor
+    np.testing.assert_array_equal(spread.splits, in_one_task.splits)
+    np.testing.assert_array_equal(spread.values, in_one_task.values)
+
+
 def test_fitting_refuses_hopeless_input(examples):
     with pytest.raises(ValueError, match="no train rows"):
         Training(examples.where(F.lit(False)), FEATURES, TARGET)
