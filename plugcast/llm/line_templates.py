@@ -18,7 +18,7 @@ VARIABLE_FIELD = r"[0-9@]|://"
 
 
 def drop_recurring_lines(
-    docs: DataFrame, min_documents: int = 5, depth: int = 3, similarity: float = 0.8
+    docs: DataFrame, min_documents: int = 5, depth: int = 3, similarity: float = 0.8, max_share: float = 1.0
 ) -> DataFrame:
     """Remove from `text` every line that `recurring_lines` finds, and add `n_lines` and `n_dropped_lines`.
 
@@ -26,7 +26,7 @@ def drop_recurring_lines(
     lines; a text of recurring lines only becomes empty. Repeated rows, null ids, other columns and empty tables
     follow the conventions of this package.
     """
-    recurring = recurring_lines(docs, min_documents, depth, similarity)
+    recurring = recurring_lines(docs, min_documents, depth, similarity, max_share)
     findings = recurring.groupBy("document").agg(F.collect_set("line_number").alias("line_numbers"))
 
     def cleaned(found: Column) -> Column:
@@ -45,31 +45,41 @@ def drop_recurring_lines(
     return with_findings(docs, findings, cleaned)
 
 
-def recurring_lines(docs: DataFrame, min_documents: int = 5, depth: int = 3, similarity: float = 0.8) -> DataFrame:
+def recurring_lines(
+    docs: DataFrame, min_documents: int = 5, depth: int = 3, similarity: float = 0.8, max_share: float = 1.0
+) -> DataFrame:
     """`document`, `line_number` (from 0) and `template_id` of each line whose template recurs.
 
     A template recurs if it is in at least `min_documents` different texts; exact copies of a document count
     once, so they do not erase each other. Lines share a template if they have the same number of tokens, the
     same first `depth` tokens, and the same tokens in at least the share `similarity` of all positions.
     Variable fields count as the same token, unless a line has nothing else. Blank lines have no template.
+
+    With a `max_share` below 1, a text counts only if recurring lines make up at most that share of its bytes.
+    Near copies then do not erase each other either, and still lose the lines that recur in other texts.
     """
-    if min_documents < 2 or depth < 1 or not 0 < similarity <= 1:
-        raise ValueError("Expected min_documents >= 2, depth >= 1 and 0 < similarity <= 1")
+    if min_documents < 2 or depth < 1 or not (0 < similarity <= 1 and 0 < max_share <= 1):
+        raise ValueError("Expected min_documents >= 2, depth >= 1, and similarity and max_share in (0, 1]")
+    share = F.struct(F.octet_length("line").alias("line_bytes"), "text_bytes").alias("share")
     lines = (
-        docs.select(document_key(), "text")
-        .select("document", F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
+        docs.select(document_key(), F.octet_length("text").alias("text_bytes"), "text")
+        .select("document", "text_bytes", F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
         .select("*", F.explode(let(words_of(F.col("line")), lambda tokens: _leaf(tokens, depth))).alias("leaf"))
     )
     # A leaf with few texts cannot hold a recurring template, and most lines of prose end in such a leaf.
     suspects = checkpoint(
         lines.join(lookup_table(_in_many_texts(lines, "leaf", min_documents)), "leaf", "left_semi")
-        .select("document", "line_number", "leaf", let(words_of(F.col("line")), _masked).alias("tokens"))
+        .select("document", "line_number", share, "leaf", let(words_of(F.col("line")), _masked).alias("tokens"))
         .withColumn("shape", F.xxhash64("leaf", "tokens"))
     )
     # Counts are stored before they are joined back, since Spark splits a hot key only between two plain inputs.
     templates = checkpoint(_templates(suspects, min_documents, similarity))
-    parsed = checkpoint(suspects.join(templates, "shape").select("document", "line_number", "template_id"))
-    return parsed.join(checkpoint(_in_many_texts(parsed, "template_id", min_documents)), "template_id", "left_semi")
+    parsed = checkpoint(suspects.join(templates, "shape").select("document", "line_number", "share", "template_id"))
+    recurring = checkpoint(_in_many_texts(parsed, "template_id", min_documents))
+    if max_share < 1:
+        found = parsed.join(recurring, "template_id", "left_semi")
+        recurring = checkpoint(_beside_own_content(found, min_documents, max_share))
+    return parsed.drop("share").join(recurring, "template_id", "left_semi")
 
 
 def _mask(token: Column) -> Column:
@@ -92,6 +102,17 @@ def _in_many_texts(lines: DataFrame, key: str, min_documents: int) -> DataFrame:
     return counts.where(F.col("texts") >= min_documents).select(key)
 
 
+def _beside_own_content(recurring: DataFrame, min_documents: int, max_share: float) -> DataFrame:
+    """The templates that are in enough texts of which the `recurring` lines make up at most `max_share`."""
+    lines = recurring.select("document.text_hash", "line_number", "share.*", "template_id").distinct()
+    texts = lines.groupBy("text_hash", "text_bytes").agg(
+        F.sum("line_bytes").alias("recurring_bytes"), F.collect_set("template_id").alias("templates")
+    )
+    with_content = texts.where(F.col("recurring_bytes") <= max_share * F.col("text_bytes"))
+    counts = with_content.select(F.explode("templates").alias("template_id")).groupBy("template_id").count()
+    return counts.where(F.col("count") >= min_documents).select("template_id")
+
+
 def _templates(suspects: DataFrame, min_documents: int, similarity: float) -> DataFrame:
     """The `template_id` of each distinct masked line (`shape`) that enough other lines resemble."""
     shapes = suspects.groupBy("shape", "leaf", "tokens").agg(F.count_distinct("document.text_hash").alias("texts"))

@@ -39,6 +39,21 @@ def test_copies_of_a_document_and_repeats_within_one_count_once(spark):
     assert cleaned(spark, texts) == texts
 
 
+def test_near_copies_can_keep_their_body_and_still_lose_the_footer(spark):
+    footer, body = "Accept all cookies", "\n".join(prose(n, 15) for n in range(3))
+    pages = [prose(n, 20) for n in range(10, 15)]
+    copies = [f"{body}\n{prose(n, 3)}" for n in range(20, 28)]
+    texts = [f"{text}\n{footer}" for text in pages + copies]
+    assert cleaned(spark, [*texts, None, ""], max_share=0.5) == [*pages, *copies, None, ""]
+    assert cleaned(spark, texts) == pages + [prose(n, 3) for n in range(20, 28)]
+
+
+def test_repeated_rows_do_not_raise_the_share_of_recurring_lines(spark):
+    pages = [prose(n, 6) for n in range(5)]
+    docs = corpus(spark, [f"{page}\nAccept all cookies" for page in pages] * 4, [*range(5)] * 4)
+    assert {row["text"] for row in rows_of(drop_recurring_lines(docs, max_share=0.5))} == set(pages)
+
+
 @pytest.mark.parametrize("min_documents", [2, 6])
 def test_at_full_similarity_it_equals_counting_lines(spark, min_documents):
     draw = random.Random(0)
