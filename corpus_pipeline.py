@@ -17,6 +17,8 @@ from plugcast.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 MIN_LANGUAGE_SCORE = 0.5
+# A text with more than this share of recurring lines is taken for a near copy, not for a page with boilerplate.
+MAX_BOILERPLATE_SHARE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,11 +34,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove recurring lines, and the documents that had nothing else; `n_chars` follows a changed text.
 
+    Lines that recur only among near copies stay, so that the next stage can keep one whole copy.
     Null and empty texts pass unchanged. Repeated rows count once and are cleaned alike.
     """
     untouched = F.col("n_dropped_lines") == 0
     return (
-        drop_recurring_lines(docs.select(COLUMNS))
+        drop_recurring_lines(docs.select(COLUMNS), max_share=MAX_BOILERPLATE_SHARE)
         .where(untouched | F.col("text").rlike(WORD))
         .withColumn("n_chars", F.when(untouched, F.col("n_chars")).otherwise(F.length("text")))
         .select(COLUMNS)
