@@ -1,14 +1,30 @@
 """Helpers for Arrow batches of text inside tasks."""
 
+import ctypes
+import platform
 from collections.abc import Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+T = TypeVar("T")
+
 SLICE_BYTES = 2 << 20
 
 
+def then_release_memory(results: Iterator[T]) -> Iterator[T]:
+    """A task's `results`, after which the memory that it has freed goes back to the operating system.
+
+    Python workers outlive their tasks, and their allocators would hold on to it through all later stages.
+    """
+    yield from results
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts of about `size` bytes, which bound a task's working memory. Null is empty."""
     texts = pc.fill_null(texts, "")

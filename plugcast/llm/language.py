@@ -5,6 +5,7 @@ language, the fewer phrases it takes. A suffix automaton of the reference finds
 """
 
 import math
+from array import array
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -13,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plugcast.llm.batches import offsets_of, slices
+from plugcast.llm.batches import offsets_of, slices, then_release_memory
 from plugcast.llm.documents import with_fields
 from plugcast.runtime import collect_at_most
 
@@ -60,13 +61,16 @@ def identify_language(docs: DataFrame, references: Mapping[str, bytes]) -> DataF
     """
     languages = sorted(references)
 
-    @F.arrow_udf("lang_pred string, score double")
-    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def predictions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         parsers = None
         for texts in batches:
             parsers = parsers or {language: PhraseCounter(references[language]) for language in languages}
             yield pa.concat_arrays([_predict(part, parsers) for part in slices(texts)])
 
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return then_release_memory(predictions(batches))
+
     return with_fields(docs, predict("text"))
 
 
@@ -83,49 +87,52 @@ class PhraseCounter:
 
         # One more state, without moves, follows a byte that the reference lacks; every block starts there.
         moves = _suffix_automaton(self._symbol_of[np.frombuffer(reference, np.uint8)].tolist(), width)
-        stuck = len(moves)
-        moves = np.array([*moves, [0] * width], np.int32)
-        fails = moves == 0
-        target = np.where(fails, np.where(fails[0], stuck, moves[0]), moves)
-        target[:, padding], fails[:, padding] = stuck, False
-        self._start = stuck * width
+        stuck = len(moves) // width
+        moves.extend([0] * width)
+        table = np.frombuffer(moves, np.int32).reshape(-1, width)
+        fails = table == 0
+        np.copyto(table, np.where(fails[0], stuck, table[0]), where=fails)
+        table[:, padding], fails[:, padding] = stuck, False
         # An entry holds the offset of the next state's row, and in its lowest bit whether a phrase begins.
-        self._table = (target * width * 2 + fails).astype(np.int32).ravel()
+        table *= width * 2
+        table += fails
+        self._start, self._table = stuck * width, table.ravel()
 
     def count(self, blocks: np.ndarray) -> np.ndarray:
         """The number of phrases in each column of a matrix of bytes."""
         rows = np.full(blocks.shape[1], self._start, np.int32)
         phrases = np.zeros(blocks.shape[1], np.int32)
-        for symbols in self._symbol_of[blocks]:
-            entries = self._table.take(rows + symbols)
+        for next_bytes in blocks:
+            entries = self._table.take(rows + self._symbol_of.take(next_bytes))
             phrases += entries & 1
             rows = entries >> 1
         return phrases
 
 
-def _suffix_automaton(symbols: list[int], width: int) -> list[list[int]]:
-    """Per state, the next state for each symbol. State 0 is the start, and as a target it means no move."""
-    moves, links, lengths, last = [[0] * width], [-1], [0], 0
+def _suffix_automaton(symbols: list[int], width: int) -> array:
+    """At `state * width + symbol`, the next state. State 0 is the start, and as a target it means no move."""
+    no_moves = array("i", [0] * width)
+    moves, links, lengths, last = no_moves[:], array("i", [-1]), array("i", [0]), 0
     for symbol in symbols:
-        state, last = last, len(moves)
-        moves.append([0] * width)
+        state, last = last, len(links)
+        moves += no_moves
         links.append(0)
         lengths.append(lengths[state] + 1)
-        while state >= 0 and not moves[state][symbol]:
-            moves[state][symbol], state = last, links[state]
+        while state >= 0 and not moves[state * width + symbol]:
+            moves[state * width + symbol], state = last, links[state]
         if state < 0:
             continue
-        follower = moves[state][symbol]
+        follower = moves[state * width + symbol]
         if lengths[follower] == lengths[state] + 1:
             links[last] = follower
             continue
-        clone = len(moves)
-        moves.append(moves[follower].copy())
+        clone = len(links)
+        moves += moves[follower * width : (follower + 1) * width]
         links.append(links[follower])
         lengths.append(lengths[state] + 1)
         links[follower] = links[last] = clone
-        while state >= 0 and moves[state][symbol] == follower:
-            moves[state][symbol], state = clone, links[state]
+        while state >= 0 and moves[state * width + symbol] == follower:
+            moves[state * width + symbol], state = clone, links[state]
     return moves
 
 

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plugcast.llm.batches import offsets_of, runs_of
+from plugcast.llm.batches import offsets_of, runs_of, then_release_memory
 from plugcast.llm.near_duplicates.components import local_components
 from plugcast.runtime import stored
 
@@ -48,7 +48,7 @@ def confirmed_links(groups: DataFrame, sets: DataFrame, threshold: Fraction, blo
         .select("doc_id", "shingles", F.explode("tiles").alias("tile"))
         .repartition("tile")
         .sortWithinPartitions("tile", "doc_id")
-        .mapInArrow(lambda batches: _compare_tiles(batches, threshold), "low long, high long")
+        .mapInArrow(lambda batches: then_release_memory(_compare_tiles(batches, threshold)), "low long, high long")
     )
     with_anchors = members.where("taken").selectExpr("least(anchor, doc_id) AS low", "greatest(anchor, doc_id) AS high")
     return with_anchors.unionByName(in_tiles)

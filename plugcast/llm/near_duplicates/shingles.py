@@ -1,5 +1,7 @@
 """Shingle sets of texts, and their MinHash signatures."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -7,7 +9,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from plugcast.llm.batches import offsets_of, slices, split_words
+from plugcast.llm.batches import offsets_of, slices, split_words, then_release_memory
 from plugcast.runtime import SEED
 
 # A signature has this many minwise tokens of two bytes.
@@ -23,12 +25,15 @@ def shingle_set(text: Column, width: int) -> Column:
     A text with fewer words has one shingle of them all. A text without words, or null, has none.
     """
 
-    @F.arrow_udf("array<long>")
-    def shingles(texts: pa.Array) -> pa.Array:
+    def of_batch(texts: pa.Array) -> pa.Array:
         sets = [each for part in slices(texts) for each in _shingle_sets(part, width)]
         values = np.concatenate([np.empty(0, np.uint64), *sets]).view(np.int64)
         return pa.ListArray.from_arrays(pa.array(offsets_of([len(each) for each in sets]), pa.int32()), values)
 
+    @F.arrow_udf("array<long>")
+    def shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return then_release_memory(map(of_batch, batches))
+
     return shingles(text)
 
 
@@ -36,8 +41,7 @@ def sketch(text: Column, width: int) -> Column:
     """A struct of the size `n_shingles`, the 128-bit `digest` and the MinHash `signature` of `shingle_set`."""
     multipliers = np.random.default_rng(SEED).integers(1 << 32, size=(TOKENS, 1), dtype=np.uint32) | np.uint32(1)
 
-    @F.arrow_udf("n_shingles long, digest binary, signature binary")
-    def sketches(texts: pa.Array) -> pa.Array:
+    def of_batch(texts: pa.Array) -> pa.Array:
         rows = [
             (len(each), xxhash.xxh3_128_digest(each), _signature(each, multipliers))
             for part in slices(texts)
@@ -45,6 +49,10 @@ def sketch(text: Column, width: int) -> Column:
         ]
         return pa.array(rows, pa.struct({"n_shingles": pa.int64(), "digest": pa.binary(), "signature": pa.binary()}))
 
+    @F.arrow_udf("n_shingles long, digest binary, signature binary")
+    def sketches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return then_release_memory(map(of_batch, batches))
+
     return sketches(text)
 
 

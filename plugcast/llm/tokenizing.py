@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from plugcast.llm.batches import slices, split_words
+from plugcast.llm.batches import slices, split_words, then_release_memory
 
 TOKEN_BYTES = 4
 MAX_REMEMBERED_WORDS = 700_000
@@ -64,7 +64,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str | Path, max_tokens: int
 
     texts = docs.select("doc_id", "text")
     id_type = texts.schema[0].dataType.simpleString()
-    return texts.mapInArrow(cut, f"doc_id {id_type}, piece int, start long, length long, token_ids binary")
+    schema = f"doc_id {id_type}, piece int, start long, length long, token_ids binary"
+    return texts.mapInArrow(lambda batches: then_release_memory(cut(batches)), schema)
 
 
 class Encoder:
