@@ -75,10 +75,10 @@ def recurring_lines(
     # Counts are stored before they are joined back, since Spark splits a hot key only between two plain inputs.
     templates = checkpoint(_templates(suspects, min_documents, similarity))
     parsed = checkpoint(suspects.join(templates, "shape").select("document", "line_number", "share", "template_id"))
-    recurring = checkpoint(_in_many_texts(parsed, "template_id", min_documents))
+    recurring = lookup_table(_in_many_texts(parsed, "template_id", min_documents))
     if max_share < 1:
         found = parsed.join(recurring, "template_id", "left_semi")
-        recurring = checkpoint(_beside_own_content(found, min_documents, max_share))
+        recurring = lookup_table(_beside_own_content(found, min_documents, max_share))
     return parsed.drop("share").join(recurring, "template_id", "left_semi")
 
 
