@@ -2,7 +2,7 @@
 
 import ipaddress
 import re
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -26,6 +26,8 @@ VALUES = {
     "2020-02-29": "date",
     "02/29/2020": "date",
     "29.02.2020": "date",
+    "29/02/2020": "date",
+    "2020/02/29": "date",
 }
 
 
@@ -63,6 +65,29 @@ def test_a_value_stays_linked_across_its_spellings(pseudonyms):
     assert (pseudonyms["02/29/2020"], pseudonyms["29.02.2020"]) == (f"{day:%m/%d/%Y}", f"{day:%d.%m.%Y}")
 
 
+def test_a_date_with_a_written_month_is_linked_with_its_numeric_form(spark, pseudonyms):
+    def spelt(day: date) -> str:
+        return f"{day:%B} {day.day}, {day.year}; {day.day} {day:%B %Y} or {day:%b} {day.day} {day.year}, 31 June 2020"
+
+    (row,) = rows_of(pseudonymize(corpus(spark, [spelt(date(2020, 2, 29))]), KEY))
+    assert row["text"] == spelt(date.fromisoformat(pseudonyms["2020-02-29"]))
+
+
+def test_day_first_and_month_first_dates_never_share_a_pseudonym(spark):
+    days = [date(2020, 1, 1) + timedelta(n) for n in range(366)]
+    text = " ".join(sorted({f"{day:{layout}}" for day in days for layout in ("%d/%m/%Y", "%m/%d/%Y")}))
+    hidden = pseudonymize(corpus(spark, [text]), KEY)
+    (row,) = rows_of(hidden)
+    assert len(row["spans"]) == len(set(row["text"].split())) == len(text.split())
+    assert rows_of(pseudonymize(hidden, KEY, restore=True))[0]["text"] == text
+
+
+def test_a_bank_account_ends_at_the_length_of_its_country(spark):
+    account, endings = "ES91 2100 0418 4502 0005 1332", ["", " BIC", " 100 EUR", " 2021"]
+    texts = [row["text"] for row in rows_of(pseudonymize(corpus(spark, [account + each for each in endings]), KEY))]
+    assert texts[0] != account and texts == [texts[0] + each for each in endings]
+
+
 def test_lookalikes_that_fail_validation_stay(spark):
     text = "4111111111111112; 2021-02-29; 666-12-3456; 256.1.1.1; 1.2.3.4.5; DE88 3704 0044 0532 0130 00; v2.0; a@b"
     assert rows_of(pseudonymize(corpus(spark, [text]), KEY)) == [{"doc_id": 0, "text": text, "spans": []}]
