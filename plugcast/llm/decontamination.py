@@ -15,6 +15,8 @@ from plugcast.runtime import checkpoint, lookup_table
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 TOKEN = r"\p{L}[\p{L}\p{M}]*+|\p{N}++(?:[.,]\p{N}++)*+|[%°\p{Sc}]"
+# Four capitalised words with only a few short ones between them.
+TITLE_CASE = r"\p{Lu}\p{Ll}++(?:\P{L}++(?:\p{Ll}{1,4}+\P{L}++){0,3}+\p{Lu}\p{L}*+){3}"
 
 # Numbers that are written as words.
 NUMBER_WORDS = (
@@ -71,12 +73,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     """One row per document and item (`item_id`, `text`) of `benchmark` that it contains by `rules`.
 
     The columns are `document`, `item_id`, `coverage`, `matched_tokens`, `slots` and `changed_slots`. Punctuation
-    is ignored, and a copy may be all in upper or lower case. Items shorter than a window, null ones included, and
-    windows that are mostly placeholders could match by chance and never match. Repeated items count once.
+    is ignored, and a copy may be in upper, lower or title case. Items shorter than a window, null ones included,
+    and windows that are mostly placeholders could match by chance and never match. Repeated items count once.
     """
     items = lookup_table(_readings(benchmark))
     texts = docs.select(document_key(), "text")
-    windows = texts.select("document", _numbered_windows(_template(_tokens()), rules).alias("start", "window"))
+    spelt = texts.withColumn("text", F.explode(_spellings(F.col("text"))))
+    windows = spelt.select("document", _numbered_windows(_template(_tokens()), rules).alias("start", "window"))
     hits = windows.join(lookup_table(_window_index(items, rules)), "window")
 
     matched_tokens = F.size("aligned")
@@ -102,6 +105,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     )
 
 
+def _spellings(text: Column) -> Column:
+    """A text, and its lower case too if it has a stretch in title case, whose words would all be taken for names."""
+    return F.when(text.rlike(TITLE_CASE), F.array(text, F.lower(text))).otherwise(F.array(text))
+
+
 def _tokens() -> Column:
     return F.regexp_extract_all("text", F.lit(TOKEN), 0)
 
