@@ -13,6 +13,16 @@ FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 SSN_PARTS = ([*range(1, 666), *range(667, 900)], range(1, 100), range(1, 10_000))
 # The values of an IPv4 octet by its number of digits.
 OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
+MONTHS = "January February March April May June July August September October November December".split()
+# The countries whose bank account numbers end in a full group of four, by their groups after the check digits.
+# Only this length tells where such a number ends and a short word after it begins.
+IBAN_GROUPS = {
+    3: "BE",
+    4: "AT BA EE KZ LT LU MN XK",
+    5: "AD CZ ES MD PK RO SA SE SK TN VG",
+    6: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    7: "LC",
+}
 
 
 @dataclass(frozen=True)
@@ -98,27 +108,59 @@ def _ipv4(value: str, cipher: Feistel) -> str | None:
     return ".".join(map(str, cipher.permute_places(octets, ranges, "ipv4")))
 
 
-def _date(value: str, cipher: Feistel) -> str | None:
-    separator = next(symbol for symbol in value if not symbol.isdigit())
-    order = {"-": ("year", "month", "day"), "/": ("month", "day", "year"), ".": ("day", "month", "year")}[separator]
+def _other_day(cipher: Feistel, year: int, month: int, day: int) -> date | None:
     try:
-        day = date(**dict(zip(order, map(int, value.split(separator)))))
+        number = (date(year, month, day) - FIRST_DAY).days
     except ValueError:
         return None
-    if not FIRST_DAY <= day <= LAST_DAY:
+    days = (LAST_DAY - FIRST_DAY).days + 1
+    return FIRST_DAY + timedelta(cipher.permute(number, days, "date")) if 0 <= number < days else None
+
+
+def _date(value: str, cipher: Feistel) -> str | None:
+    """With slashes the month comes before the day, unless the first number is too large for a month."""
+    separator = next(symbol for symbol in value if not symbol.isdigit())
+    parts = value.split(separator)
+    if len(parts[0]) == 4:
+        order = ("year", "month", "day")
+    elif separator == "/" and int(parts[0]) <= len(MONTHS):
+        order = ("month", "day", "year")
+    else:
+        order = ("day", "month", "year")
+    if not (other := _other_day(cipher, **dict(zip(order, map(int, parts))))):
         return None
-    day = FIRST_DAY + timedelta(cipher.permute((day - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1, "date"))
-    return separator.join(f"{getattr(day, part):02}" for part in order)
+    # A day-first date must not turn into one that reads as month-first. Following the cycle keeps it one-to-one.
+    while separator == "/" and order[0] == "day" and other.day <= len(MONTHS):
+        other = _other_day(cipher, other.year, other.month, other.day)
+    return separator.join(f"{getattr(other, part):02}" for part in order)
 
 
+def _written_date(value: str, cipher: Feistel) -> str | None:
+    name, (day, year) = re.search("[A-Za-z]+", value)[0], re.findall("[0-9]+", value)
+    month = next(number for number, each in enumerate(MONTHS, 1) if each.startswith(name))
+    if not (other := _other_day(cipher, int(year), month, int(day))):
+        return None
+    other_name = MONTHS[other.month - 1]
+    parts = {name: other_name if name in MONTHS else other_name[:3], day: other.day, year: other.year}
+    return re.sub("[A-Za-z0-9]+", lambda part: str(parts[part[0]]), value)
+
+
+_MONTH = f"(?:{'|'.join([*MONTHS, *(name[:3] for name in MONTHS)])})"
+_IBAN_OF_FULL_GROUPS = "|".join(
+    rf"(?:{'|'.join(countries.split())})\d\d(?: [A-Z0-9]{{4}}){{{groups}}}\b"
+    for groups, countries in IBAN_GROUPS.items()
+)
+
 # Where several formats are valid at one place, the first wins.
 FORMATS = (
     Format("email", r"[\w.%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
+    Format("iban", _IBAN_OF_FULL_GROUPS, _iban),
     Format("iban", r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _iban),
     Format("card", r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})\b(?!\.\d)", _card),
     Format("ssn", r"\d{3}-\d\d-\d{4}\b(?!-\d)", _ssn),
     Format("phone", r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}\b", _phone),
     Format("phone", r"\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){6,12}\b", _phone),
     Format("ipv4", r"\d{1,3}(?:\.\d{1,3}){3}\b(?!\.\d)", _ipv4),
-    Format("date", r"\d{4}-\d\d-\d\d(?!\d)|\d\d?/\d\d?/\d{4}\b|\d\d?\.\d\d?\.\d{4}\b", _date),
+    Format("date", r"\d{4}([-/])\d\d\1\d\d(?!\d)|\d\d?([/.])\d\d?\2\d{4}\b", _date),
+    Format("date", rf"(?:{_MONTH} \d\d?,?|\d\d? {_MONTH}) \d{{4}}\b", _written_date),
 )

@@ -19,7 +19,7 @@ from plugcast.llm.personal_formats import FORMATS, Format
 
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _RESULT = pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN)})
-# Every value has one of these characters, at most `_LONGEST_LEAD` characters after its start and in the same word.
+# Every value has one of these characters within `_LONGEST_LEAD` of its start, in its first word or right after it.
 _TRIGGER = "[0-9@]"
 _LONGEST_LEAD = 64
 # A value does not start inside a word or after the point of a decimal number.
@@ -30,9 +30,10 @@ def pseudonymize(docs: DataFrame, key: bytes, formats: Sequence[Format] = FORMAT
     """Replace the valid values of `formats` in `text`, and add their `spans`.
 
     A span has `kind`, `start` and `end` (code points of the new text, end exclusive). Cards and bank accounts
-    get correct check digits, dates are real days of 1900 to 2099, and separators stay; only a one-digit day or
-    month is widened. Values that fail their validation stay as they are. With `restore`, the same key turns
-    pseudonyms back into the originals, so it must be kept as secret as the data.
+    get correct check digits, dates are real days of 1900 to 2099, and separators stay. Only dates can change in
+    length: a one-digit day or month is widened, and beside a written month the day has no leading zero. Values
+    that fail their validation stay as they are. With `restore`, the same key turns pseudonyms back into the
+    original values, so it must be kept as secret as the data.
 
     A null or empty text stays so and has no spans. Repeated rows, null ids, other columns and empty tables follow
     the conventions of this package. Texts without a digit or @ are not sent to Python.
@@ -69,7 +70,7 @@ class _Rewriter:
         position = 0
         while trigger := self._trigger.search(text, position):
             earliest = max(position, trigger.start() - _LONGEST_LEAD)
-            earliest = max(earliest, text.rfind(" ", earliest, trigger.start()))
+            earliest = max(earliest, text.rfind(" ", earliest, max(trigger.start() - 1, 0)))
             starts = (start.start() for start in self._start.finditer(text, earliest, trigger.end()))
             value = next(filter(None, (self._value_at(text, start) for start in starts)), None)
             position = value[2] if value else trigger.end()
