@@ -24,6 +24,8 @@ BLOCK = 256
 # What a phrase costs besides its place in the reference. It keeps a very short reference from winning.
 PHRASE_OVERHEAD_BITS = 8
 PADDING = 0xFF
+# The tasks' samples meet in this many pools before they meet in one, so that no task receives them all.
+SAMPLE_POOLS = 1024
 
 
 def learn_references(
@@ -40,8 +42,9 @@ def learn_references(
     sample = (
         labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
         .select("lang", draw.alias("draw"), F.substring("text", start, excerpt_chars).alias("excerpt"))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-        .where(F.col("rank") <= sample_documents)
+        .withColumn("pool", F.spark_partition_id() % SAMPLE_POOLS)
+        .transform(_least_draws, sample_documents, within=["lang", "pool"])
+        .transform(_least_draws, sample_documents, within=["lang"])
         .groupBy("lang")
         .agg(F.concat_ws(" ", F.sort_array(F.collect_set("excerpt"))))
     )
@@ -109,6 +112,11 @@ class PhraseCounter:
         return phrases
 
 
+def _least_draws(excerpts: DataFrame, count: int, within: list[str]) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(*within).orderBy("draw"))
+    return excerpts.withColumn("rank", rank).where(F.col("rank") <= count).drop("rank")
+
+
 def _suffix_automaton(symbols: list[int], width: int) -> array:
     """At `state * width + symbol`, the next state. State 0 is the start, and as a target it means no move."""
     no_moves = array("i", [0] * width)

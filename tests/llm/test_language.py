@@ -46,6 +46,13 @@ def test_held_out_documents_are_recognised_without_their_labels(spark, data_dir)
     assert [(row["lang_pred"], row["score"]) for row in again] == [(row["lang_pred"], row["score"]) for row in rows]
 
 
+def test_the_sample_does_not_depend_on_how_tasks_are_pooled(spark, monkeypatch):
+    labelled = corpus(spark, [prose(n, 40) for n in range(200)]).withColumn("lang", F.lit("only"))
+    in_one_task = learn_references(labelled.coalesce(1), sample_documents=7)
+    monkeypatch.setattr("plugcast.llm.language.SAMPLE_POOLS", 3)
+    assert learn_references(labelled.repartition(11), sample_documents=7) == in_one_task
+
+
 def test_other_scripts_work_and_the_whole_text_counts(spark):
     samples = [(n, prose(n, 80, parts), lang) for lang, parts in SYLLABLES.items() for n in range(20)]
     samples += [(0, "b", "tiny"), (1, None, "void"), (2, "123", "digits"), (3, "unlabelled", None)]
