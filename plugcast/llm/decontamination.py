@@ -15,8 +15,8 @@ from plugcast.runtime import checkpoint, lookup_table
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 TOKEN = r"\p{L}[\p{L}\p{M}]*+|\p{N}++(?:[.,]\p{N}++)*+|[%°\p{Sc}]"
-# Four capitalised words with only a few short ones between them.
-TITLE_CASE = r"\p{Lu}\p{Ll}++(?:\P{L}++(?:\p{Ll}{1,4}+\P{L}++){0,3}+\p{Lu}\p{L}*+){3}"
+# Four capitalised words of one sentence, with only a few short ones between them.
+TITLE_CASE = r"\p{Lu}\p{Ll}++(?:[^\p{L}.!?]++(?:\p{Ll}{1,4}+[^\p{L}.!?]++){0,3}+\p{Lu}\p{L}*+){3}"
 
 # Numbers that are written as words.
 NUMBER_WORDS = (
