@@ -1,9 +1,9 @@
 """Line deduplication by log-style templates, in built-in Spark functions.
 
 Lines descend a tree of fixed depth: first by their number of tokens, then by their leading tokens (He et al.,
-"Drain", 2017). Instead of merging lines one after another, all lines of a leaf vote on each position, which
-needs no order and no leaf in one task. Tokens with little support become wildcards, and what remains is the
-line's template.
+"Drain", 2017). Instead of merging lines one after another, related lines of a leaf vote on each position, which
+needs no order and no leaf in one task. Their consensus is the template of all lines that agree with it, so a
+family of variants costs linear work. Each line that this leaves open is compared with the other lines themselves.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -51,8 +51,9 @@ def recurring_lines(
     """`document`, `line_number` (from 0) and `template_id` of each line whose template recurs.
 
     A template recurs if it is in at least `min_documents` different texts; exact copies of a document count
-    once, so they do not erase each other. Lines share a template if they have the same number of tokens, the
-    same first `depth` tokens, and the same tokens in at least the share `similarity` of all positions.
+    once, so they do not erase each other. A template is a line, or the consensus of several. A line has it if both
+    have the same number of tokens, the same first `depth` tokens, and the same tokens in at least the share
+    `similarity` of all positions. Of several recurring templates, the least id is given.
     Variable fields count as the same token, unless a line has nothing else. Blank lines have no template.
 
     With a `max_share` below 1, a text counts only if recurring lines make up at most that share of its bytes.
@@ -69,8 +70,8 @@ def recurring_lines(
     # A leaf with few texts cannot hold a recurring template, and most lines of prose end in such a leaf.
     suspects = checkpoint(
         lines.join(lookup_table(_in_many_texts(lines, "leaf", min_documents)), "leaf", "left_semi")
-        .select("document", "line_number", share, "leaf", let(words_of(F.col("line")), _masked).alias("tokens"))
-        .withColumn("shape", F.xxhash64("leaf", "tokens"))
+        .withColumn("masked", F.concat_ws(" ", let(words_of(F.col("line")), _masked)))
+        .select("document", "line_number", share, "leaf", "masked", F.xxhash64("leaf", "masked").alias("shape"))
     )
     # Counts are stored before they are joined back, since Spark splits a hot key only between two plain inputs.
     templates = checkpoint(_templates(suspects, min_documents, similarity))
@@ -78,8 +79,9 @@ def recurring_lines(
     recurring = lookup_table(_in_many_texts(parsed, "template_id", min_documents))
     if max_share < 1:
         found = parsed.join(recurring, "template_id", "left_semi")
-        recurring = lookup_table(_beside_own_content(found, min_documents, max_share))
-    return parsed.drop("share").join(recurring, "template_id", "left_semi")
+        recurring = lookup_table(_in_many_texts(_beside_own_content(found, max_share), "template_id", min_documents))
+    dropped = parsed.join(recurring, "template_id")
+    return dropped.groupBy("document", "line_number").agg(F.min("template_id").alias("template_id"))
 
 
 def _mask(token: Column) -> Column:
@@ -102,28 +104,86 @@ def _in_many_texts(lines: DataFrame, key: str, min_documents: int) -> DataFrame:
     return counts.where(F.col("texts") >= min_documents).select(key)
 
 
-def _beside_own_content(recurring: DataFrame, min_documents: int, max_share: float) -> DataFrame:
-    """The templates that are in enough texts of which the `recurring` lines make up at most `max_share`."""
-    lines = recurring.select("document.text_hash", "line_number", "share.*", "template_id").distinct()
-    texts = lines.groupBy("text_hash", "text_bytes").agg(
-        F.sum("line_bytes").alias("recurring_bytes"), F.collect_set("template_id").alias("templates")
-    )
-    with_content = texts.where(F.col("recurring_bytes") <= max_share * F.col("text_bytes"))
-    counts = with_content.select(F.explode("templates").alias("template_id")).groupBy("template_id").count()
-    return counts.where(F.col("count") >= min_documents).select("template_id")
+def _beside_own_content(recurring: DataFrame, max_share: float) -> DataFrame:
+    """The `recurring` lines of the texts of which they make up at most `max_share`."""
+    lines = recurring.select("document.text_hash", "line_number", "share.*").distinct()
+    texts = lines.groupBy("text_hash", "text_bytes").agg(F.sum("line_bytes").alias("recurring_bytes"))
+    with_content = texts.where(F.col("recurring_bytes") <= max_share * F.col("text_bytes")).select("text_hash")
+    return recurring.join(lookup_table(with_content), F.col("document.text_hash") == F.col("text_hash"), "left_semi")
 
 
 def _templates(suspects: DataFrame, min_documents: int, similarity: float) -> DataFrame:
-    """The `template_id` of each distinct masked line (`shape`) that enough other lines resemble."""
-    shapes = suspects.groupBy("shape", "leaf", "tokens").agg(F.count_distinct("document.text_hash").alias("texts"))
-    votes = checkpoint(shapes).select("shape", "leaf", "texts", F.posexplode("tokens").alias("position", "token"))
-    votes = votes.select("shape", "texts", F.xxhash64("leaf", "position", "token").alias("field"))
-    tally = checkpoint(votes.groupBy("field").agg(F.sum("texts").alias("support")))
-    ranked = F.sort_array(F.collect_list(F.struct("support", "field")), asc=False)
-    lines = votes.join(tally, "field").groupBy("shape").agg(ranked.alias("fields"))
-
-    # The weakest token that the template cannot do without sets the bar; those far below it are variable.
-    needed = F.ceil(F.round(F.size("fields") * similarity, 9)).cast("int")
-    bar = F.element_at("fields", needed)["support"]
-    constants = F.filter("fields", lambda each: (2 * each["support"] > bar) & (each["support"] >= min_documents))
-    return lines.where(bar >= min_documents).select("shape", F.xxhash64(constants["field"]).alias("template_id"))
+    """Rows of a distinct masked line (`shape`) and a `template_id` that it agrees with, its own among them."""
+    shapes = checkpoint(
+        suspects.groupBy("shape", "leaf", "masked").agg(F.count_distinct("document.text_hash").alias("texts"))
+    )
+    with_probes = shapes.join(_probes(shapes, similarity), "shape")
+    probed = checkpoint(with_probes.withColumn("fields", _fields()).drop("masked"))
+    voted = checkpoint(_agreeing(probed, _consensus(probed), "fields", similarity))
+
+    occurrences = suspects.join(voted, "shape")
+    settled = voted.join(lookup_table(_in_many_texts(occurrences, "template_id", min_documents)), "template_id")
+    unsettled = checkpoint(probed.join(settled.select("shape"), "shape", "left_anti"))
+    pairs = _agreeing(unsettled, probed.withColumnRenamed("shape", "template_id"), "probes", similarity)
+    both_ways = pairs.selectExpr("stack(2, shape, template_id, template_id, shape) AS (shape, template_id)")
+    return voted.union(both_ways).union(shapes.select("shape", F.col("shape").alias("template_id"))).distinct()
+
+
+def _fields() -> Column:
+    """A hash of each token of a masked line together with its leaf and position."""
+    return F.transform(F.split("masked", " "), lambda token, position: F.xxhash64("leaf", position, token))
+
+
+def _needed(fields: str, similarity: float) -> Column:
+    return F.ceil(F.round(F.size(fields) * similarity, 9)).cast("int")
+
+
+def _probes(shapes: DataFrame, similarity: float) -> DataFrame:
+    """The `probes` of each shape that may agree with another: the shared ones of its rarest fields, rarest first.
+
+    One field more is taken than may differ, so two shapes that agree always have a probe in common.
+    """
+    crowded = lookup_table(shapes.groupBy("leaf").count().where("count > 1").select("leaf"))
+    votes = shapes.join(crowded, "leaf", "left_semi").select("shape", F.explode(_fields()).alias("field"))
+    tally = checkpoint(votes.groupBy("field").agg(F.count("*").alias("support")).where("support > 1"))
+    ranked = F.sort_array(F.collect_list(F.struct(F.coalesce("support", F.lit(1)).alias("support"), "field")))
+    lines = votes.join(tally.hint("shuffle_hash"), "field", "left").groupBy("shape").agg(ranked.alias("ranked"))
+    rarest = F.slice("ranked", 1, F.size("ranked") - _needed("ranked", similarity) + 1)
+    probes = F.filter(rarest, lambda each: each["support"] > 1)["field"]
+    return lines.select("shape", probes.alias("probes")).where(F.size("probes") > 0)
+
+
+def _consensus(probed: DataFrame) -> DataFrame:
+    """The `template_id` and `fields` that win the vote at each position, in a leaf and in each family within it.
+
+    A family has the same last probe: the rarest field that is left when as many are set aside as may differ.
+    """
+    voters = probed.select("texts", "fields", F.explode(F.array("leaf", F.element_at("probes", -1))).alias("family"))
+    several = lookup_table(voters.groupBy("family").count().where("count > 1").select("family"))
+    return checkpoint(
+        voters.join(several, "family", "left_semi")
+        .select("family", "texts", F.posexplode("fields").alias("position", "field"))
+        .groupBy("family", "position", "field")
+        .agg(F.sum("texts").alias("votes"))
+        .groupBy("family", "position")
+        .agg(F.max(F.struct("votes", "field"))["field"].alias("field"))
+        .groupBy("family")
+        .agg(F.sort_array(F.collect_list(F.struct("position", "field")))["field"].alias("fields"))
+        .select(F.xxhash64("fields").alias("template_id"), "fields")
+        .distinct()
+    )
+
+
+def _agreeing(probed: DataFrame, templates: DataFrame, indexed: str, similarity: float) -> DataFrame:
+    """The `shape` and `template_id` that agree, sought where a probe is in the template's array `indexed`."""
+    index = templates.select("template_id", F.explode(indexed).alias("probe"))
+    return (
+        probed.select("shape", F.explode("probes").alias("probe"))
+        .join(index, "probe")
+        .select("shape", "template_id")
+        .distinct()
+        .join(probed.select("shape", "fields"), "shape")
+        .join(templates.select("template_id", F.col("fields").alias("wanted")), "template_id")
+        .where(F.size(F.array_intersect("fields", "wanted")) >= _needed("fields", similarity))
+        .select("shape", "template_id")
+    )

@@ -62,3 +62,26 @@ def test_at_full_similarity_it_equals_counting_lines(spark, min_documents):
     counts = Counter(line for text in set(texts) for line in set(text.split("\n")))
     expected = ["\n".join(line for line in text.split("\n") if counts[line] < min_documents) for text in texts]
     assert cleaned(spark, texts, min_documents=min_documents, depth=1, similarity=1.0) == expected
+
+
+def edited(line: str, seed: int, *positions: int) -> str:
+    """`line` with made-up words at `positions`."""
+    return " ".join(f"x{prose(seed, 1)}" if at in positions else word for at, word in enumerate(line.split()))
+
+
+def test_rare_variants_go_with_their_frequent_line(spark):
+    line = prose(0, 20)
+    variants = [edited(line, 1, 7), edited(line, 2, 4, 19), edited(line, 3, 5, 9, 12, 15)]
+    too_far = edited(line, 4, 3, 6, 8, 10, 11)
+    texts = [f"{prose(n + 1, 9)}\n{each}" for n, each in enumerate([*[line] * 10, *variants, too_far])]
+    assert cleaned(spark, texts) == [*(prose(n + 1, 9) for n in range(13)), texts[-1]]
+
+
+def test_scattered_edits_of_several_lines_in_one_leaf_are_counted_together(spark):
+    draw, first, second = random.Random(0), f"we all say {prose(0, 37)}", f"we all say {prose(1, 37)}"
+    lines = [edited(first, n, 3 + n % 37) for n in range(100)]
+    lines += [edited(second, n, *draw.sample(range(3, 40), 8)) for n in range(30)]
+    lines += [edited(prose(2, 10), n, 3 + n) for n in range(5)]
+    too_few = [edited(prose(3, 10), n, 3 + n) for n in range(4)]
+    own = [prose(n + 10, 9) for n in range(len(lines))]
+    assert cleaned(spark, [*map("\n".join, zip(own, lines)), *too_few]) == own + too_few
