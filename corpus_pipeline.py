@@ -17,7 +17,7 @@ from plugcast.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 MIN_LANGUAGE_SCORE = 0.5
-# A text with more than this share of recurring lines is taken for a near copy, not for a page with boilerplate.
+# A text with more than this share of recurring lines may be a near copy, so it counts only once those are merged.
 MAX_BOILERPLATE_SHARE = 0.5
 
 
@@ -34,24 +34,24 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove recurring lines, and the documents that had nothing else; `n_chars` follows a changed text.
 
-    Lines that recur only among near copies stay, so that the next stage can keep one whole copy.
+    Lines that may recur only among near copies are left to the next stage, which can keep one whole copy.
     Null and empty texts pass unchanged. Repeated rows count once and are cleaned alike.
     """
-    untouched = F.col("n_dropped_lines") == 0
-    return (
-        drop_recurring_lines(docs.select(COLUMNS), max_share=MAX_BOILERPLATE_SHARE)
-        .where(untouched | F.col("text").rlike(WORD))
-        .withColumn("n_chars", F.when(untouched, F.col("n_chars")).otherwise(F.length("text")))
-        .select(COLUMNS)
-    )
+    return _with_content(drop_recurring_lines(docs.select(COLUMNS), max_share=MAX_BOILERPLATE_SHARE))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near copies (five-word shingles, similarity 0.8).
 
+    Each group is then one text, so lines that still recur go whatever their share of a text. Texts that this
+    turns into near copies are merged too.
     Of repeated rows one stays. Documents without words or without an id belong to no group and stay.
     """
-    return drop_near_duplicates(docs.select(COLUMNS))
+    originals = drop_near_duplicates(docs.select(COLUMNS))
+    cleaned = stored(drop_recurring_lines(originals), "cleaned-texts")
+    if cleaned.where("n_dropped_lines > 0").isEmpty():
+        return originals
+    return drop_near_duplicates(_with_content(cleaned))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -85,3 +85,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def _with_content(cleaned: DataFrame) -> DataFrame:
+    """The results of `drop_recurring_lines` that it did not empty, with `n_chars` following a changed text."""
+    untouched = F.col("n_dropped_lines") == 0
+    return (
+        cleaned.where(untouched | F.col("text").rlike(WORD))
+        .withColumn("n_chars", F.when(untouched, F.col("n_chars")).otherwise(F.length("text")))
+        .select(COLUMNS)
+    )
