@@ -37,7 +37,8 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Lines that may recur only among near copies are left to the next stage, which can keep one whole copy.
     Null and empty texts pass unchanged. Repeated rows count once and are cleaned alike.
     """
-    return _with_content(drop_recurring_lines(docs.select(COLUMNS), max_share=MAX_BOILERPLATE_SHARE))
+    cleaned = drop_recurring_lines(docs.select(COLUMNS), max_share=MAX_BOILERPLATE_SHARE, passage_words=None)
+    return _with_content(cleaned)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,10 +6,13 @@ needs no order and no leaf in one task. Their consensus is the template of all l
 family of variants costs linear work. Each line that this leaves open is compared with the other lines themselves.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plugcast.llm.documents import document_key, let, with_findings, words_of
+from plugcast.llm.documents import BLANKS, document_key, let, with_findings
 from plugcast.runtime import checkpoint, lookup_table
 
 WILDCARD = "<*>"
@@ -18,7 +21,12 @@ VARIABLE_FIELD = r"[0-9@]|://"
 
 
 def drop_recurring_lines(
-    docs: DataFrame, min_documents: int = 5, depth: int = 3, similarity: float = 0.8, max_share: float = 1.0
+    docs: DataFrame,
+    min_documents: int = 5,
+    depth: int = 3,
+    similarity: float = 0.8,
+    max_share: float = 1.0,
+    passage_words: int | None = 50,
 ) -> DataFrame:
     """Remove from `text` every line that `recurring_lines` finds, and add `n_lines` and `n_dropped_lines`.
 
@@ -26,7 +34,7 @@ def drop_recurring_lines(
     lines; a text of recurring lines only becomes empty. Repeated rows, null ids, other columns and empty tables
     follow the conventions of this package.
     """
-    recurring = recurring_lines(docs, min_documents, depth, similarity, max_share)
+    recurring = recurring_lines(docs, min_documents, depth, similarity, max_share, passage_words)
     findings = recurring.groupBy("document").agg(F.collect_set("line_number").alias("line_numbers"))
 
     def cleaned(found: Column) -> Column:
@@ -46,7 +54,12 @@ def drop_recurring_lines(
 
 
 def recurring_lines(
-    docs: DataFrame, min_documents: int = 5, depth: int = 3, similarity: float = 0.8, max_share: float = 1.0
+    docs: DataFrame,
+    min_documents: int = 5,
+    depth: int = 3,
+    similarity: float = 0.8,
+    max_share: float = 1.0,
+    passage_words: int | None = 50,
 ) -> DataFrame:
     """`document`, `line_number` (from 0) and `template_id` of each line whose template recurs.
 
@@ -56,31 +69,43 @@ def recurring_lines(
     `similarity` of all positions. Of several recurring templates, the least id is given.
     Variable fields count as the same token, unless a line has nothing else. Blank lines have no template.
 
+    A line of over `passage_words` tokens recurs from two different texts on. In fewer than `min_documents` it is
+    content, so it is not listed for the text with the least id or its exact copies. None turns this rule off.
+
     With a `max_share` below 1, a text counts only if recurring lines make up at most that share of its bytes.
     Near copies then do not erase each other either, and still lose the lines that recur in other texts.
     """
     if min_documents < 2 or depth < 1 or not (0 < similarity <= 1 and 0 < max_share <= 1):
         raise ValueError("Expected min_documents >= 2, depth >= 1, and similarity and max_share in (0, 1]")
     share = F.struct(F.octet_length("line").alias("line_bytes"), "text_bytes").alias("share")
+    size = F.octet_length("spaced") - F.octet_length(F.replace("spaced", F.lit(" "))) + 1
+    head = F.transform(F.split(F.substring_index("spaced", " ", depth), " "), _mask)
+    is_passage = F.lit(False) if passage_words is None else F.col("size") > passage_words
+    # Generators keep Spark from computing these columns again in each filter and join on them.
     lines = (
         docs.select(document_key(), F.octet_length("text").alias("text_bytes"), "text")
         .select("document", "text_bytes", F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
-        .select("*", F.explode(let(words_of(F.col("line")), lambda tokens: _leaf(tokens, depth))).alias("leaf"))
+        .select("document", "line_number", share, F.explode(F.array(_single_spaced(F.col("line")))).alias("spaced"))
+        .where(F.col("spaced") != "")
+        .withColumn("size", F.explode(F.array(size)))
+        .withColumns({"leaf": F.xxhash64("size", head), "min_texts": F.when(is_passage, 2).otherwise(min_documents)})
     )
     # A leaf with few texts cannot hold a recurring template, and most lines of prose end in such a leaf.
+    masked = F.concat_ws(" ", let(F.split("spaced", " "), _masked)).alias("masked")
     suspects = checkpoint(
-        lines.join(lookup_table(_in_many_texts(lines, "leaf", min_documents)), "leaf", "left_semi")
-        .withColumn("masked", F.concat_ws(" ", let(words_of(F.col("line")), _masked)))
-        .select("document", "line_number", share, "leaf", "masked", F.xxhash64("leaf", "masked").alias("shape"))
+        lines.join(lookup_table(_in_many_texts(lines, "leaf").select("leaf")), "leaf", "left_semi")
+        .select("document", "line_number", "share", "leaf", "min_texts", masked)
+        .withColumn("shape", F.xxhash64("leaf", "masked"))
     )
     # Counts are stored before they are joined back, since Spark splits a hot key only between two plain inputs.
-    templates = checkpoint(_templates(suspects, min_documents, similarity))
-    parsed = checkpoint(suspects.join(templates, "shape").select("document", "line_number", "share", "template_id"))
-    recurring = lookup_table(_in_many_texts(parsed, "template_id", min_documents))
+    templates = checkpoint(_templates(suspects, similarity))
+    parsed = checkpoint(suspects.join(templates, "shape").drop("shape", "leaf", "masked"))
+    recurring = lookup_table(_in_many_texts(parsed, "template_id"))
     if max_share < 1:
         found = parsed.join(recurring, "template_id", "left_semi")
-        recurring = lookup_table(_in_many_texts(_beside_own_content(found, max_share), "template_id", min_documents))
-    dropped = parsed.join(recurring, "template_id")
+        recurring = lookup_table(_in_many_texts(_beside_own_content(found, max_share), "template_id"))
+    is_repeat = F.col("document.text_hash") != F.col("first_text")
+    dropped = parsed.join(recurring, "template_id").where((F.col("texts") >= min_documents) | is_repeat)
     return dropped.groupBy("document", "line_number").agg(F.min("template_id").alias("template_id"))
 
 
@@ -93,15 +118,18 @@ def _masked(tokens: Column) -> Column:
     return F.when(has_constant, F.transform(tokens, _mask)).otherwise(tokens)
 
 
-def _leaf(tokens: Column, depth: int) -> Column:
-    """An array of the line's one leaf, or null for a blank line."""
-    path = F.xxhash64(F.size(tokens), F.transform(F.slice(tokens, 1, depth), _mask))
-    return F.when(F.size(tokens) > 0, F.array(path))
+def _single_spaced(line: Column) -> Column:
+    """A line's tokens with one space between them. Most lines are so already, and are spared the costly pattern."""
+    is_irregular = reduce(or_, (line.contains(blank) for blank in ("  ", *"\t\v\f\r")))
+    return F.trim(F.when(is_irregular, F.regexp_replace(line, BLANKS, " ")).otherwise(line))
 
 
-def _in_many_texts(lines: DataFrame, key: str, min_documents: int) -> DataFrame:
-    counts = lines.groupBy(key).agg(F.count_distinct("document.text_hash").alias("texts"))
-    return counts.where(F.col("texts") >= min_documents).select(key)
+def _in_many_texts(lines: DataFrame, key: str) -> DataFrame:
+    """Each `key` that is in its `min_texts` or more, with the number of `texts` and the hash of the `first_text`."""
+    counts = lines.groupBy(key, "min_texts").agg(
+        F.count_distinct("document.text_hash").alias("texts"), F.min("document")["text_hash"].alias("first_text")
+    )
+    return counts.where("texts >= min_texts").drop("min_texts")
 
 
 def _beside_own_content(recurring: DataFrame, max_share: float) -> DataFrame:
@@ -112,7 +140,7 @@ def _beside_own_content(recurring: DataFrame, max_share: float) -> DataFrame:
     return recurring.join(lookup_table(with_content), F.col("document.text_hash") == F.col("text_hash"), "left_semi")
 
 
-def _templates(suspects: DataFrame, min_documents: int, similarity: float) -> DataFrame:
+def _templates(suspects: DataFrame, similarity: float) -> DataFrame:
     """Rows of a distinct masked line (`shape`) and a `template_id` that it agrees with, its own among them."""
     shapes = checkpoint(
         suspects.groupBy("shape", "leaf", "masked").agg(F.count_distinct("document.text_hash").alias("texts"))
@@ -121,8 +149,8 @@ def _templates(suspects: DataFrame, min_documents: int, similarity: float) -> Da
     probed = checkpoint(with_probes.withColumn("fields", _fields()).drop("masked"))
     voted = checkpoint(_agreeing(probed, _consensus(probed), "fields", similarity))
 
-    occurrences = suspects.join(voted, "shape")
-    settled = voted.join(lookup_table(_in_many_texts(occurrences, "template_id", min_documents)), "template_id")
+    recurring = lookup_table(_in_many_texts(suspects.join(voted, "shape"), "template_id").select("template_id"))
+    settled = voted.join(recurring, "template_id")
     unsettled = checkpoint(probed.join(settled.select("shape"), "shape", "left_anti"))
     pairs = _agreeing(unsettled, probed.withColumnRenamed("shape", "template_id"), "probes", similarity)
     both_ways = pairs.selectExpr("stack(2, shape, template_id, template_id, shape) AS (shape, template_id)")

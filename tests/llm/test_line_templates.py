@@ -85,3 +85,13 @@ def test_scattered_edits_of_several_lines_in_one_leaf_are_counted_together(spark
     too_few = [edited(prose(3, 10), n, 3 + n) for n in range(4)]
     own = [prose(n + 10, 9) for n in range(len(lines))]
     assert cleaned(spark, [*map("\n".join, zip(own, lines)), *too_few]) == own + too_few
+
+
+def test_a_long_line_in_few_texts_stays_only_in_the_first(spark):
+    twice, varied, short, common = prose(100, 51), prose(101, 80), prose(102, 50), prose(103, 60)
+    padded = " " + varied.replace(" ", " \t ") + "\r"
+    shared = [[twice, short], [twice, short, varied], [padded], [edited(varied, 0, 40)], []]
+    staying = [[twice, short], [short, varied], [], [], []]
+    texts = ["\n".join([prose(n, 9), *lines, common]) for n, lines in enumerate(shared)]
+    expected = ["\n".join([prose(n, 9), *lines]) for n, lines in enumerate(staying)]
+    assert cleaned(spark, [*texts, texts[0]]) == [*expected, expected[0]]
