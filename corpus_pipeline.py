@@ -11,7 +11,8 @@ from plugcast.llm.decontamination import drop_contaminated
 from plugcast.llm.documents import WORD
 from plugcast.llm.line_templates import drop_recurring_lines
 from plugcast.llm.near_duplicates.groups import drop_near_duplicates
-from plugcast.llm.queries import BENCHMARK, DOCUMENTS, packing_manifest, with_predicted_language
+from plugcast.llm.packing import pack_pieces
+from plugcast.llm.queries import BENCHMARK, DOCUMENTS, SEQUENCE_TOKENS, checksummed_pieces, with_predicted_language
 from plugcast.runtime import stored
 from plugcast.sources.tables import read_table
 
@@ -64,11 +65,12 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place in a sequence of 2048 tokens.
+    """One row per piece of a document, with its `token_ids` and its place in a sequence of 2048 tokens.
 
+    `packing.assemble_sequences` needs nothing but these rows to give one row per sequence.
     Null and empty texts are one end token. Repeated rows are each packed.
     """
-    return packing_manifest(docs)
+    return pack_pieces(checksummed_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [

@@ -111,10 +111,15 @@ def with_predicted_language(docs: DataFrame) -> DataFrame:
     return identify_language(docs, learn_references(docs.where(~_is_held_out())))
 
 
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of `docs` that fit a sequence, with their `token_ids` and the checksum `ids_crc32`."""
+    pieces = cut_into_pieces(docs, tokenizer_path(TOKENIZER), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
+
+
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """The packed pieces of `docs` with a checksum in place of their token ids, which then need no shuffle."""
-    pieces = cut_into_pieces(docs, tokenizer_path(TOKENIZER), SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), SEQUENCE_TOKENS)
+    return pack_pieces(checksummed_pieces(docs).drop("token_ids"), SEQUENCE_TOKENS)
 
 
 def _is_held_out() -> Column:
