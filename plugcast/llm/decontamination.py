@@ -4,6 +4,7 @@ Texts become templates in which those three are typed placeholders. Windows of t
 with the benchmark's, and the values in the matched slots are then compared. Only built-in Spark functions run.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from plugcast.llm.documents import document_key, let, window_hashes
 from plugcast.llm.stop_words import STOP_WORDS
-from plugcast.runtime import checkpoint, lookup_table
+from plugcast.runtime import checkpoint, collect_at_most, lookup_table
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 TOKEN = r"\p{L}[\p{L}\p{M}]*+|\p{N}++(?:[.,]\p{N}++)*+|[%°\p{Sc}]"
@@ -73,19 +74,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     """One row per document and item (`item_id`, `text`) of `benchmark` that it contains by `rules`.
 
     The columns are `document`, `item_id`, `coverage`, `matched_tokens`, `slots` and `changed_slots`. Punctuation
-    is ignored, and a copy may be in upper, lower or title case. Items shorter than a window, null ones included,
-    and windows that are mostly placeholders could match by chance and never match. Repeated items count once.
+    is ignored, and a copy may be in upper, lower or title case. Items shorter than a window, and windows that are
+    mostly placeholders, would match by chance as templates, so they must occur with their own values; a short item
+    must occur whole. Items without tokens, null ones included, never match. Repeated items count once.
     """
     items = lookup_table(_readings(benchmark))
+    index = lookup_table(_window_index(items, rules))
+    widths = collect_at_most(index.where("literal").select("width").distinct(), rules.window, "widths of windows")
     texts = docs.select(document_key(), "text")
     spelt = texts.withColumn("text", F.explode(_spellings(F.col("text"))))
     windows = spelt.select("document", _numbered_windows(_template(_tokens()), rules).alias("start", "window"))
-    hits = windows.join(lookup_table(_window_index(items, rules)), "window")
+    hits = windows.join(index.where("NOT literal"), "window")
+    if widths:
+        literal = _literal_windows(texts, [row.width for row in widths])
+        hits = hits.unionByName(literal.join(index.where("literal"), ["window", "width"]))
 
     matched_tokens = F.size("aligned")
     coverage = matched_tokens / F.size("item_template")
     candidates = checkpoint(
-        _alignments(hits, rules)
+        _alignments(hits)
         .join(items, "reading")
         .where((coverage >= rules.min_coverage) | (matched_tokens >= rules.min_tokens))
         .select("document", "item_id", coverage.alias("coverage"), matched_tokens.alias("matched_tokens"), _slots())
@@ -160,21 +167,43 @@ def _readings(benchmark: DataFrame) -> DataFrame:
 
 
 def _window_index(items: DataFrame, rules: LeakRules) -> DataFrame:
+    """Every `window` of every reading, hashed by its values where it is `literal`. A short item is one window."""
     windows = items.select("*", _numbered_windows(F.col("item_template"), rules).alias("item_start", "window"))
     placeholders = F.size(F.filter(F.slice("item_template", F.col("item_start") + 1, rules.window), _is_slot))
-    return windows.where(3 * placeholders <= 2 * rules.window).select("window", "reading", "item_start")
+    full = windows.withColumns({"width": F.lit(rules.window), "literal": 3 * placeholders > 2 * rules.window})
+    short = items.where(F.size("item_values").between(1, rules.window - 1)).withColumns(
+        {"item_start": F.lit(0), "width": F.size("item_values"), "literal": F.lit(True)}
+    )
+    values = F.slice("item_values", F.col("item_start") + 1, F.col("width"))
+    window = F.when(F.col("literal"), _hashes_by_width(values, range(1, rules.window + 1))[0])
+    return full.unionByName(short, allowMissingColumns=True).select(
+        window.otherwise(F.col("window")).alias("window"), "reading", "item_start", "width", "literal"
+    )
+
+
+def _literal_windows(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """The `start` and hash of every `window` of each `width`, without placeholders."""
+    values = texts.select("document", F.transform(_tokens(), _folded).alias("values"))
+    return values.withColumn("width", F.explode(F.lit(list(widths)))).select(
+        "document", "width", F.posexplode(_hashes_by_width(F.col("values"), widths)).alias("start", "window")
+    )
+
+
+def _hashes_by_width(tokens: Column, widths: Sequence[int]) -> Column:
+    """The window hashes for the row's `width`, which is one of `widths`."""
+    return F.coalesce(*(F.when(F.col("width") == width, window_hashes(tokens, width)) for width in widths))
 
 
-def _alignments(hits: DataFrame, rules: LeakRules) -> DataFrame:
+def _alignments(hits: DataFrame) -> DataFrame:
     """Per document and reading, `aligned`: each covered `item_place` with the `place` of its token in the document.
 
     Windows with the same shift belong to one copy. A token that several copies cover goes with the fullest,
     and among equals with the first.
     """
-    copies = hits.groupBy("document", "reading", (F.col("start") - F.col("item_start")).alias("shift")).agg(
+    copies = hits.groupBy("document", "reading", "width", (F.col("start") - F.col("item_start")).alias("shift")).agg(
         F.collect_set("item_start").alias("starts")
     )
-    covered = F.array_distinct(F.flatten(F.transform("starts", lambda at: F.sequence(at, at + rules.window - 1))))
+    covered = F.array_distinct(F.flatten(F.transform("starts", lambda at: F.sequence(at, at + F.col("width") - 1))))
     return (
         copies.select("*", F.size("starts").alias("n"), F.explode(covered).alias("item_place"))
         .groupBy("document", "reading", "item_place")
