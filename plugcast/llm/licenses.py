@@ -8,16 +8,17 @@ import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from plugcast.llm.alignment import Alignment, align
+from plugcast.llm.alignment import MATCH, Alignment, align
 from plugcast.llm.batches import slices
 from plugcast.llm.documents import with_fields
-from plugcast.llm.license_templates import TEMPLATES
+from plugcast.llm.license_templates import GRANTS, TEMPLATES
 
 # Any run of GRAM + WINNOW - 1 words of a template contains one of its fingerprints.
 GRAM, WINNOW = 3, 3
@@ -25,11 +26,14 @@ GRAM, WINNOW = 3, 3
 BAND = 12
 # A place is aligned if it has at least this share of a template's fingerprints.
 MIN_SEED_SHARE = 0.15
-# In a template of fewer words, a single word such as a version decides the licence, so all must be there.
+# In a template of fewer words, one word such as a version decides the licence, so all but fillers must be there.
 NOTICE_WORDS = 20
+# The words of a notice that tell neither the licence's name nor its version.
+FILLERS = frozenset("a an the terms and conditions of license licence version ver v international".split())
 MAX_TEMPLATE_CHARS = 16 << 20
 
-_WORD = re.compile(r"[^\W_]+")
+# The v of "v2.0" is a word of its own.
+_WORD = re.compile(r"[vV](?=\d)|[^\W_]+")
 _MATCHES = pa.list_(
     pa.struct({"license_id": pa.string(), "coverage": pa.float64(), "start": pa.int64(), "end": pa.int64()})
 )
@@ -40,10 +44,11 @@ def scan_licenses(
 ) -> DataFrame:
     """Add `licenses`: the places where `templates`, pairs of licence id and text, occur, in order.
 
-    Each has `license_id`, `coverage` (the share of the template's words that are matched, at least
-    `min_coverage`) and `start` and `end` (code points, end exclusive). Case, punctuation, comment marks and line
-    breaks are ignored. Short notices must occur word for word. Of overlapping matches the best-aligned stays;
-    ties go to the higher coverage, then to the earlier template.
+    Each has `license_id`, `coverage` (the share of the template's words that are matched) and `start` and `end`
+    (code points, end exclusive). A match needs `min_coverage` of the template, or of its granting passage if it is
+    a built-in licence text. Case, punctuation, comment marks and line breaks are ignored. Short notices must occur
+    word for word, apart from `FILLERS`. Of overlapping matches the best-aligned stays; ties go to the higher
+    coverage, then to the earlier template.
 
     A null or empty text has no matches. Repeated rows, null ids, other columns and empty tables follow the
     conventions of this package. The index, whose size is checked, goes to every task, and nothing is shuffled.
@@ -67,6 +72,31 @@ def winnow(words: Sequence[str]) -> set[int]:
     return {min(window, key=hashes.__getitem__) for window in windows}
 
 
+class Notice:
+    """A short template, whose `required` words must occur in order with nothing but fillers between them."""
+
+    def __init__(self, words: Sequence[str]):
+        # A single word would match by chance, so a template with no more than that needs its fillers too.
+        self._fillers = FILLERS if sum(word not in FILLERS for word in words) > 1 else frozenset()
+        places = [place for place, word in enumerate(words) if word not in self._fillers]
+        self.required = [words[place] for place in places]
+        self._before, self._after = words[: places[0]], words[places[-1] + 1 :]
+
+    def match(self, words: Sequence[str], start: int) -> Alignment | None:
+        """The notice whose first required word is at `start`, with those of its outer fillers that are there."""
+        end = start
+        for wanted in self.required:
+            while end < len(words) and words[end] in self._fillers:
+                end += 1
+            if end == len(words) or words[end] != wanted:
+                return None
+            end += 1
+        before = _equal_run(self._before[::-1], words[max(start - len(self._before), 0) : start][::-1])
+        after = _equal_run(self._after, words[end : end + len(self._after)])
+        matched = len(self.required) + before + after
+        return Alignment(MATCH * matched, matched, start - before, end + after)
+
+
 class TemplateIndex:
     """An inverted index from fingerprints to their places in the templates."""
 
@@ -74,25 +104,30 @@ class TemplateIndex:
         self._min_coverage = min_coverage
         self._ids = [license_id for license_id, _ in templates]
         self._templates = [_words(text) for _, text in templates]
-        self._postings, self._min_seeds = defaultdict(list), []
+        self._lengths = [len(words) for words in self._templates]
+        self._owners = list(range(len(templates)))
+        for number, (_, text) in enumerate(templates):
+            if text in GRANTS:
+                self._templates.append(_words(GRANTS[text]))
+                self._owners.append(number)
+        self._postings, self._min_seeds, self._notices = defaultdict(list), {}, defaultdict(list)
         for number, words in enumerate(self._templates):
             if len(words) < GRAM:
                 raise ValueError(f"A template of {self._ids[number]} has fewer than {GRAM} words")
+            if len(words) < NOTICE_WORDS:
+                notice = Notice(words)
+                self._notices[notice.required[0]].append((number, notice))
+                continue
             places = winnow(words)
-            self._min_seeds.append(len(places) * (1 if len(words) < NOTICE_WORDS else MIN_SEED_SHARE))
+            self._min_seeds[number] = len(places) * MIN_SEED_SHARE
             for place in places:
                 self._postings[tuple(words[place : place + GRAM])].append((number, place))
 
     def scan(self, text: str) -> list[tuple[str, float, int, int]]:
         words = _words(text)
-        if self._postings.keys().isdisjoint(_grams(words)):
+        found = [*self._quoted(words), *self._named(words)]
+        if not found:
             return []
-        found = []
-        for number, low, high in self._candidates(words):
-            alignment = align(self._templates[number], words, low - BAND, high + BAND)
-            if self._suffices(alignment, len(self._templates[number])):
-                found.append((alignment, alignment.matched / len(self._templates[number]), number))
-
         places, taken, matches = [word.span() for word in _WORD.finditer(text)], set(), []
         for alignment, coverage, number in sorted(found, key=lambda each: (-each[0].score, -each[1], each[2])):
             if taken.isdisjoint(extent := range(alignment.start, alignment.end)):
@@ -100,10 +135,23 @@ class TemplateIndex:
                 matches.append((self._ids[number], coverage, places[extent[0]][0], places[extent[-1]][1]))
         return sorted(matches, key=lambda match: match[2])
 
-    def _suffices(self, alignment: Alignment, length: int) -> bool:
-        if length < NOTICE_WORDS:
-            return alignment.matched == length == alignment.end - alignment.start
-        return alignment.matched / length >= self._min_coverage
+    def _quoted(self, words: Sequence[str]) -> Iterator[tuple[Alignment, float, int]]:
+        """Alignment, coverage and number of the long templates. A granting passage counts as part of its whole text."""
+        if self._postings.keys().isdisjoint(_grams(words)):
+            return
+        for number, low, high in self._candidates(words):
+            alignment, owner = align(self._templates[number], words, low - BAND, high + BAND), self._owners[number]
+            if alignment.matched / len(self._templates[number]) >= self._min_coverage:
+                yield alignment, alignment.matched / self._lengths[owner], owner
+
+    def _named(self, words: Sequence[str]) -> Iterator[tuple[Alignment, float, int]]:
+        """The same for the short notices."""
+        if self._notices.keys().isdisjoint(words):
+            return
+        for at, word in enumerate(words):
+            for number, notice in self._notices.get(word, ()):
+                if alignment := notice.match(words, at):
+                    yield alignment, 1.0, number
 
     def _candidates(self, words: Sequence[str]) -> Iterator[tuple[int, int, int]]:
         """Templates with the lowest and highest diagonal of each cluster of their fingerprints in a document."""
@@ -122,6 +170,10 @@ def _words(text: str) -> list[str]:
     return _WORD.findall(text.replace("İ", "I").lower())
 
 
+def _equal_run(first: Sequence[str], second: Sequence[str]) -> int:
+    return sum(1 for _ in takewhile(lambda pair: pair[0] == pair[1], zip(first, second)))
+
+
 def _grams(words: Sequence[str]) -> Iterable[tuple[str, ...]]:
     return zip(*(words[offset:] for offset in range(GRAM)))
 

@@ -51,6 +51,33 @@ def test_rewrapped_edited_partial_and_repeated_texts(spark):
     assert coverages == [[1], [(words - 3) / words], [(words - 20) / words], [], [1, 1], [], []]
 
 
+def test_a_licence_is_measured_against_its_whole_text(spark):
+    endings = {
+        "MIT": "OTHER DEALINGS IN THE SOFTWARE",
+        "BSD-2-Clause": "POSSIBILITY OF SUCH DAMAGE",
+        "BSD-3-Clause": "POSSIBILITY OF SUCH DAMAGE",
+        "ISC": "PERFORMANCE OF THIS SOFTWARE",
+        "Unlicense": "unlicense.org",
+    }
+    grant = LICENSE_TEXTS["MIT"].split(" THE SOFTWARE IS PROVIDED")[0]
+    *whole, [partial] = matches(spark, [*(LICENSE_TEXTS[name] for name in endings), grant])
+    for (name, ending), [match] in zip(endings.items(), whole):
+        assert match["license_id"] == name and LICENSE_TEXTS[name][: match["end"]].endswith(ending)
+    assert partial["license_id"] == "MIT" and 0.5 < partial["coverage"] < 0.6
+
+
+def test_a_notice_needs_its_name_and_version_but_not_its_fillers(spark):
+    notices = {
+        "Licensed under the Apache License 2.0": ["Apache-2.0"],
+        "Released under MIT License": ["MIT"],
+        "Distributed under the terms of the GNU General Public Licence v3": ["GPL-3.0"],
+        "Licensed under the GNU Lesser General Public License 3": ["LGPL-3.0"],
+        "Licensed under the Apache License 1.1": [],
+        "Released under the License": [],
+    }
+    assert [[match["license_id"] for match in found] for found in matches(spark, [*notices])] == [*notices.values()]
+
+
 def test_own_templates_tie_by_their_order(spark):
     templates = [("first", "shared words here"), ("second", "Shared words, here")]
     assert [match["license_id"] for match in matches(spark, ["shared words here"], templates=templates)[0]] == ["first"]
