@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plugcast.llm.documents import BLANKS, document_key, let, with_findings
-from plugcast.runtime import checkpoint, lookup_table
+from plugcast.runtime import checkpoint, lookup_table, stored
 
 WILDCARD = "<*>"
 # Tokens that are variable by their look: anything with a digit, a mail address or a URL.
@@ -98,7 +98,7 @@ def recurring_lines(
         .withColumn("shape", F.xxhash64("leaf", "masked"))
     )
     # Counts are stored before they are joined back, since Spark splits a hot key only between two plain inputs.
-    templates = checkpoint(_templates(suspects, similarity))
+    templates = stored(_templates(suspects, similarity), "line-templates")
     parsed = checkpoint(suspects.join(templates, "shape").drop("shape", "leaf", "masked"))
     recurring = lookup_table(_in_many_texts(parsed, "template_id"))
     if max_share < 1:
@@ -146,13 +146,15 @@ def _templates(suspects: DataFrame, similarity: float) -> DataFrame:
         suspects.groupBy("shape", "leaf", "masked").agg(F.count_distinct("document.text_hash").alias("texts"))
     )
     with_probes = shapes.join(_probes(shapes, similarity), "shape")
-    probed = checkpoint(with_probes.withColumn("fields", _fields()).drop("masked"))
-    voted = checkpoint(_agreeing(probed, _consensus(probed), "fields", similarity))
+    probed = stored(with_probes.withColumn("fields", _fields()).drop("masked"), "line-probes")
+    consensus = _consensus(probed)
+    voted = checkpoint(_agreeing(_candidates(probed, consensus, "fields"), probed, consensus, similarity))
 
     recurring = lookup_table(_in_many_texts(suspects.join(voted, "shape"), "template_id").select("template_id"))
     settled = voted.join(recurring, "template_id")
     unsettled = checkpoint(probed.join(settled.select("shape"), "shape", "left_anti"))
-    pairs = _agreeing(unsettled, probed.withColumnRenamed("shape", "template_id"), "probes", similarity)
+    others = probed.withColumnRenamed("shape", "template_id")
+    pairs = _agreeing(_candidates(unsettled, others, "probes"), probed, others, similarity)
     both_ways = pairs.selectExpr("stack(2, shape, template_id, template_id, shape) AS (shape, template_id)")
     return voted.union(both_ways).union(shapes.select("shape", F.col("shape").alias("template_id"))).distinct()
 
@@ -171,8 +173,7 @@ def _probes(shapes: DataFrame, similarity: float) -> DataFrame:
 
     One field more is taken than may differ, so two shapes that agree always have a probe in common.
     """
-    crowded = lookup_table(shapes.groupBy("leaf").count().where("count > 1").select("leaf"))
-    votes = shapes.join(crowded, "leaf", "left_semi").select("shape", F.explode(_fields()).alias("field"))
+    votes = shapes.select("shape", F.explode(_fields()).alias("field"))
     tally = checkpoint(votes.groupBy("field").agg(F.count("*").alias("support")).where("support > 1"))
     ranked = F.sort_array(F.collect_list(F.struct(F.coalesce("support", F.lit(1)).alias("support"), "field")))
     lines = votes.join(tally.hint("shuffle_hash"), "field", "left").groupBy("shape").agg(ranked.alias("ranked"))
@@ -187,14 +188,13 @@ def _consensus(probed: DataFrame) -> DataFrame:
     A family has the same last probe: the rarest field that is left when as many are set aside as may differ.
     """
     voters = probed.select("texts", "fields", F.explode(F.array("leaf", F.element_at("probes", -1))).alias("family"))
-    several = lookup_table(voters.groupBy("family").count().where("count > 1").select("family"))
     return checkpoint(
-        voters.join(several, "family", "left_semi")
-        .select("family", "texts", F.posexplode("fields").alias("position", "field"))
+        voters.select("family", "texts", F.posexplode("fields").alias("position", "field"))
         .groupBy("family", "position", "field")
-        .agg(F.sum("texts").alias("votes"))
+        .agg(F.sum("texts").alias("votes"), F.count("*").alias("voters"))
         .groupBy("family", "position")
-        .agg(F.max(F.struct("votes", "field"))["field"].alias("field"))
+        .agg(F.max(F.struct("votes", "field"))["field"].alias("field"), F.sum("voters").alias("voters"))
+        .where("voters > 1")
         .groupBy("family")
         .agg(F.sort_array(F.collect_list(F.struct("position", "field")))["field"].alias("fields"))
         .select(F.xxhash64("fields").alias("template_id"), "fields")
@@ -202,15 +202,16 @@ def _consensus(probed: DataFrame) -> DataFrame:
     )
 
 
-def _agreeing(probed: DataFrame, templates: DataFrame, indexed: str, similarity: float) -> DataFrame:
-    """The `shape` and `template_id` that agree, sought where a probe is in the template's array `indexed`."""
+def _candidates(probed: DataFrame, templates: DataFrame, indexed: str) -> DataFrame:
+    """Each `shape` and `template_id` where a probe of the shape is in the template's array `indexed`."""
     index = templates.select("template_id", F.explode(indexed).alias("probe"))
+    return probed.select("shape", F.explode("probes").alias("probe")).join(index, "probe").drop("probe").distinct()
+
+
+def _agreeing(candidates: DataFrame, probed: DataFrame, templates: DataFrame, similarity: float) -> DataFrame:
+    """The `candidates` whose shape and template are equal in at least the share `similarity` of their fields."""
     return (
-        probed.select("shape", F.explode("probes").alias("probe"))
-        .join(index, "probe")
-        .select("shape", "template_id")
-        .distinct()
-        .join(probed.select("shape", "fields"), "shape")
+        candidates.join(probed.select("shape", "fields"), "shape")
         .join(templates.select("template_id", F.col("fields").alias("wanted")), "template_id")
         .where(F.size(F.array_intersect("fields", "wanted")) >= _needed("fields", similarity))
         .select("shape", "template_id")

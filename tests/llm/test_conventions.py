@@ -11,6 +11,7 @@ from plugcast.llm.licenses import scan_licenses
 from plugcast.llm.near_duplicates.groups import near_duplicate_groups
 from plugcast.llm.pseudonyms import pseudonymize
 from plugcast.llm.quality import apply_quality_rules
+from plugcast.runtime import stored
 from tests.llm.samples import corpus, prose, rows_of
 
 ITEM = prose(1, 30)
@@ -83,6 +84,11 @@ def test_operators_on_single_documents_do_not_shuffle(spark, data_dir, capsys, o
     "operator", [line_templates.drop_recurring_lines, decontaminate, credentials.scan_credentials, apply_quality_rules]
 )
 def test_native_operators_run_neither_python_nor_cross_joins(spark, data_dir, capsys, monkeypatch, operator):
+    def explained_and_stored(frame, label):
+        frame.explain()
+        return stored(frame, label)
+
+    monkeypatch.setattr(line_templates, "stored", explained_and_stored)
     for module in (line_templates, decontamination, credentials):
         for lineage_cut in ("checkpoint", "lookup_table"):
             monkeypatch.setattr(module, lineage_cut, lambda frame: frame, raising=False)
