@@ -20,7 +20,8 @@ IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 class Detector:
     """Finds `value` after `context`, leftmost first and without overlaps, then drops values under `min_length`.
 
-    Both are Java regular expressions without capturing groups. The span is that of the value.
+    Both are Java regular expressions without capturing groups. The span is that of the value, and the match
+    begins with the context.
     """
 
     kind: str
@@ -84,17 +85,17 @@ WITH detectors(kind, place, pattern, min_length) AS (VALUES
     FROM documents
 ), matched AS (
     SELECT *, regexp_extract_all(body, '(?s).*?' || pattern) AS stretches,
-           regexp_extract_all(body, pattern, 1) AS found
+           regexp_extract_all(body, pattern) AS matches, regexp_extract_all(body, pattern, 1) AS found
     FROM subjects JOIN detectors USING (place)
 ), spans AS (
     SELECT *, sum(length(stretch)) OVER (PARTITION BY doc_id, kind ORDER BY number) AS stop
     FROM (SELECT doc_id, kind, place, min_length, unnest(stretches) AS stretch, length(unnest(found)) AS size,
-                 unnest(range(len(found))) AS number FROM matched)
+                 length(unnest(matches)) AS width, unnest(range(len(found))) AS number FROM matched)
     QUALIFY size >= min_length
 )
 SELECT doc_id, count(*) FILTER (kind = 'assign') AS n_assign, count(*) FILTER (kind = 'access') AS n_access,
        count(*) FILTER (kind = 'hex') AS n_hex,
-       sha256(coalesce(string_agg(kind || ':' || (stop - size) || ':' || stop, ',' ORDER BY stop - size, place), ''))
+       sha256(coalesce(string_agg(kind || ':' || (stop - width) || ':' || stop, ',' ORDER BY stop - width, place), ''))
            AS base_sha256
 FROM documents LEFT JOIN spans USING (doc_id)
 GROUP BY doc_id
@@ -108,7 +109,7 @@ def scan_credentials(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS,
     if a complementary part lies in the same scope, at most `reach` characters away and not overlapping it:
     a secret complements an identifier or an endpoint, and the reverse. Strong spans are always reported. Weak
     ones are reported if linked, unless they only repeat a strong span. Spans are ordered by start, and ties by
-    the order of `detectors`.
+    the order of `detectors`. `match_start` is where the whole match begins, with a context such as `token = `.
 
     A null or empty text has no spans. Repeated rows and null ids each get their row, other columns are left
     out, and an empty table gives no rows. Only spans and keys are shuffled, never texts.
@@ -116,7 +117,8 @@ def scan_credentials(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS,
     parts = checkpoint(_parts(docs, detectors))
     linked = _linked_parts(parts, reach).withColumn("linked", F.lit(True))
     reported = parts.join(linked, ["document", "start", "detector"], "left").where(~F.col("weak") | F.col("linked"))
-    span = F.struct("start", "end", "kind", "role", "weak", F.col("linked").isNotNull().alias("linked"))
+    is_linked = F.col("linked").isNotNull().alias("linked")
+    span = F.struct("start", "end", "kind", "role", "weak", is_linked, "match_start")
     ordered = F.sort_array(F.collect_list(F.struct("start", "detector", span.alias("span"))))["span"]
     found = reported.groupBy("document").agg(ordered.alias("spans"))
     rows = docs.select("doc_id", document_key()).join(found, "document", "left")
@@ -124,17 +126,20 @@ def scan_credentials(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS,
 
 
 def _matches(detector: Detector, number: int) -> Column:
-    """Per match, the length of its value and how far its end lies beyond the end of the match before."""
+    """Per match, its length, that of its value, and how far its end lies beyond the end of the match before."""
     pattern = f"(?:{detector.context})({detector.value})"
 
     def measured(values: Column) -> Column:
         stretches = F.regexp_extract_all("text", F.lit(rf"\G(?s:.*?){pattern}"), 0)
+        wholes = F.regexp_extract_all("text", F.lit(pattern), 0) if detector.context else values
+        pairs = F.zip_with(stretches, wholes, lambda stretch, whole: F.array(F.length(stretch), F.length(whole)))
         return F.transform(
-            F.when(F.size(values) > 0, stretches).otherwise(F.array()),
-            lambda stretch, i: F.struct(
+            F.when(F.size(values) > 0, pairs).otherwise(F.array()),
+            lambda pair, i: F.struct(
                 F.lit(number).alias("detector"),
                 i.alias("ordinal"),
-                F.length(stretch).alias("advance"),
+                pair[0].alias("advance"),
+                pair[1].alias("match_length"),
                 F.length(values[i]).alias("length"),
             ),
         )
@@ -166,7 +171,8 @@ def _parts(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
         .withColumn("scope", F.count_if(F.col("role").isNull()).over(document.orderBy("start")))
         .withColumn("is_new", only_weak | ~F.col("weak"))
         .where(F.col("role").isNotNull() & F.col("is_new"))
-        .select("document", "scope", "start", "end", "detector", "kind", "role", "weak")
+        .withColumn("match_start", F.col("end") - F.col("match_length"))
+        .select("document", "scope", "start", "end", "detector", "kind", "role", "weak", "match_start")
     )
 
 

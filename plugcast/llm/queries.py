@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plugcast.llm.credentials import STRONG_DETECTORS, scan_credentials
+from plugcast.llm.credentials import DETECTORS, STRONG_DETECTORS, scan_credentials
 from plugcast.llm.decontamination import flag_contamination
 from plugcast.llm.language import identify_language, learn_references
 from plugcast.llm.licenses import scan_licenses
@@ -78,13 +78,22 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, counts and a digest of its certain secrets, and all spans including linked weak parts."""
+    """Per document, counts and a digest of its certain secrets, and all spans including linked weak parts.
+
+    A certain secret is reported as its whole match, so an assignment begins at its keyword.
+    """
     scanned = scan_credentials(read_table(spark, data_dir, DOCUMENTS))
+    kinds = F.lit([detector.kind for detector in DETECTORS])
+
+    def reported(span: Column) -> Column:
+        start = F.when(span["weak"], span["start"]).otherwise(span["match_start"]).alias("start")
+        place = F.array_position(kinds, span["kind"]).alias("place")
+        return F.struct(start, place, *(span[name].alias(name) for name in ("end", "kind", "weak")))
 
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    return scanned.select(
+    return scanned.withColumn("spans", F.sort_array(F.transform("spans", reported))).select(
         "doc_id",
         *(count(detector.kind) for detector in STRONG_DETECTORS),
         F.sha2(_listed(F.filter("spans", lambda span: ~span["weak"])), 256).alias("base_sha256"),

@@ -1,5 +1,6 @@
 """Every credential here is made up for the test."""
 
+import hashlib
 import random
 import re
 
@@ -71,3 +72,18 @@ def test_the_reach_is_the_gap_between_two_parts(spark):
 
 def test_a_dump_of_many_credentials_is_reported_whole(spark):
     assert found_in(spark, [f"{ACCESS} {RANDOM}\n" * 5000]) == [[("access", ACCESS), ("random", RANDOM)] * 5000]
+
+
+def test_the_query_reports_an_assignment_from_its_keyword_on(spark, tmp_path):
+    expected = {
+        f'😀 token = "{HEX}"': "assign:2:43,hex:11:43",
+        f"{HEX}api_key:{ACCESS}": "hex:0:33,assign:32:60,access:40:60",
+        "PASSWORD = abcdefg": "",
+        None: "",
+    }
+    docs = corpus(spark, expected)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.credential_spans(spark, str(tmp_path))
+    digests = [(spans, hashlib.sha256(spans.encode()).hexdigest()) for spans in expected.values()]
+    assert [(row["spans"], row["base_sha256"]) for row in rows_of(found)] == digests
+    assert_same_rows(found.drop("spans"), query_documents(STRONG_SPANS_SQL, docs))
