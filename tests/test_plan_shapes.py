@@ -3,6 +3,7 @@
 import re
 import threading
 import time
+from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from plugcast import runtime
 from plugcast.features import catalog, table
+from plugcast.features.examples import Examples
 from plugcast.models.preparation import Categories, category_slots
 from plugcast.operators import cleaning, splits
 from plugcast.plans import inputs
@@ -138,3 +140,19 @@ def test_a_cluster_session_must_name_its_shared_folder():
     on_cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(on_cluster)
+
+
+def with_bytes_stored(spark, action):
+    """The result of `action`, and the size of the files that it adds to the shared folder."""
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(folder.rglob("*"))
+    result = action()
+    return result, sum(path.stat().st_size for path in set(folder.rglob("*")) - before if path.is_file())
+
+
+def test_stored_features_with_few_values_take_under_a_byte_each(spark):
+    features = {f"x{n}": F.expr(f"sqrt(nullif(pmod(xxhash64(id, {n}), 16), 0) + {n}.5D)") for n in range(20)}
+    examples = Examples.assemble(spark.range(20_000).withColumns(features), features)
+    kept, size = with_bytes_stored(spark, examples.compacted)
+    assert size < 20 * 20_000
+    assert sorted(kept.rows.collect()) == examples.rows.collect()
