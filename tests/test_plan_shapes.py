@@ -156,3 +156,8 @@ def test_stored_features_with_few_values_take_under_a_byte_each(spark):
     kept, size = with_bytes_stored(spark, examples.compacted)
     assert size < 20 * 20_000
     assert sorted(kept.rows.collect()) == examples.rows.collect()
+
+
+def test_the_rows_of_the_studies_are_stored_by_column(spark, data_dir, plan_of, monkeypatch):
+    monkeypatch.setattr(inputs, "STUDY_CANDIDATES", catalog.pick(catalog.CORE, ["lag_1h_sessions"]))
+    assert operators(plan_of(load_network(spark, data_dir).study_data.train.rows), "Scan parquet") == 1
