@@ -7,15 +7,18 @@ from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from plugcast import runtime
 from plugcast.features import catalog, table
 from plugcast.features.examples import Examples
+from plugcast.models.fitted import Model, Scorer
+from plugcast.models.linear import Linear
 from plugcast.models.preparation import Categories, category_slots
 from plugcast.operators import cleaning, splits
-from plugcast.plans import inputs
+from plugcast.plans import inputs, studies
 from plugcast.queries import features, forecasts, reports, sessions, usage
 from plugcast.queries.tables import load_log, load_network
 from plugcast.sources.session_log import read_session_log
@@ -161,3 +164,11 @@ def test_stored_features_with_few_values_take_under_a_byte_each(spark):
 def test_the_rows_of_the_studies_are_stored_by_column(spark, data_dir, plan_of, monkeypatch):
     monkeypatch.setattr(inputs, "STUDY_CANDIDATES", catalog.pick(catalog.CORE, ["lag_1h_sessions"]))
     assert operators(plan_of(load_network(spark, data_dir).study_data.train.rows), "Scan parquet") == 1
+
+
+def test_rows_with_predicted_demand_are_stored_by_column(spark, plan_of):
+    examples = Examples.assemble(spark.range(3).selectExpr("id", "id AS x"), ["x"])
+    model = Model("session_count", Scorer(("x",), np.zeros(1), Linear(-1.0, np.array([2.0, 0, 0]))))
+    rows = studies.with_predicted_demand(examples, model).rows
+    assert operators(plan_of(rows), "Scan parquet") == 1
+    assert sorted(rows.collect()) == [(0, [0, 0], 0), (1, [1, 1], 1), (2, [2, 3], 3)]
