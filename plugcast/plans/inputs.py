@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plugcast.columns import DEMAND, ENERGY, HISTORY, HOUR, MEASURES, PANEL_KEY, SERIES
@@ -24,6 +24,21 @@ CORE_BY_NAME = pick(CORE, sorted(CORE))
 
 # About 128 MB of doubles.
 VALUES_PER_TASK = 16_000_000
+# However narrow the rows are, every sort of a task holds all of them with their names.
+ROWS_PER_TASK = 250_000
+
+
+def count_panel_rows(rows: DataFrame, first: Column, last: Column) -> int:
+    """The hours from the earliest `first` to the latest `last` of each series, added over all series."""
+    hours = micros_between(F.min(first), F.max(last)) / (60 * MICROS_PER_MINUTE) + 1
+    return int(rows.groupBy(*SERIES).agg(hours.alias("hours")).agg(F.sum("hours")).first()[0] or 0)
+
+
+def panel_with_room(busy: DataFrame, panel_rows: int, features: int) -> DataFrame:
+    """The panel in enough tasks for its rows and so many features. Spark would size the shuffle by its few bytes."""
+    by_size = max(panel_rows * (len(MEASURES) + features) / VALUES_PER_TASK, panel_rows / ROWS_PER_TASK)
+    tasks = max(busy.sparkSession.sparkContext.defaultParallelism, math.ceil(by_size))
+    return fill_idle_hours(busy.repartition(tasks, *SERIES))
 
 
 class CleanedLog:
@@ -58,16 +73,12 @@ class Network:
     def __init__(self, sessions: DataFrame, test_share: float = TEST_SHARE):
         self.spark, self.test_share = sessions.sparkSession, test_share
         self.busy_hours = checkpoint(busy_hours(sessions))
-        hours = micros_between(F.min(HOUR), F.max(HOUR)) / (60 * MICROS_PER_MINUTE) + 1
-        spans = self.busy_hours.groupBy(*SERIES).agg(hours.alias("hours"))
-        self.panel_rows = int(spans.agg(F.sum("hours")).first()[0] or 0)
+        self.panel_rows = count_panel_rows(self.busy_hours, F.col(HOUR), F.col(HOUR))
         self.panel = self.panel_with_room(0)
 
     def panel_with_room(self, features: int) -> DataFrame:
-        """The panel in enough tasks for so many features. Spark would size the shuffle by its few bytes."""
-        by_size = math.ceil(self.panel_rows * (len(MEASURES) + features) / VALUES_PER_TASK)
-        tasks = max(self.spark.sparkContext.defaultParallelism, by_size)
-        return fill_idle_hours(self.busy_hours.repartition(tasks, *SERIES))
+        """The panel in enough tasks for so many features."""
+        return panel_with_room(self.busy_hours, self.panel_rows, features)
 
     @cached_property
     def hourly(self) -> DataFrame:

@@ -8,43 +8,47 @@ from plugcast.features.kinds import FeatureSet
 from plugcast.features.table import with_features
 from plugcast.plans.publishing import publish_feature_groups
 from plugcast.plans.studies import PREDICTED_DEMAND_FEATURE
-from plugcast.queries.tables import load_network, load_panel
+from plugcast.queries.tables import load_network, load_panel_with_room
 from plugcast.runtime import checkpoint
 from plugcast.sources.results import ResultFolder
 
 
-def _keyed(panel: DataFrame, features: FeatureSet) -> DataFrame:
-    return with_features(panel, features).select(*PANEL_KEY, *features)
+def _series_features(spark: SparkSession, data_dir: str, features: FeatureSet) -> DataFrame:
+    return with_features(load_panel_with_room(spark, data_dir, len(features)), features)
+
+
+def _keyed(spark: SparkSession, data_dir: str, features: FeatureSet) -> DataFrame:
+    return _series_features(spark, data_dir, features).select(*PANEL_KEY, *features)
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar parts, holiday and rush-hour flags and their cyclical encodings, per station-hour."""
-    return _keyed(load_panel(spark, data_dir), catalog.CALENDAR)
+    return _keyed(spark, data_dir, catalog.CALENDAR)
 
 
 def series_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's demand, energy and occupancy from one hour to two weeks earlier."""
-    return _keyed(load_panel(spark, data_dir), catalog.SERIES_LAGS)
+    return _keyed(spark, data_dir, catalog.SERIES_LAGS)
 
 
 def rolling_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, deviation, minimum, maximum and sum of demand over the last 6 hours to 2 weeks."""
-    return _keyed(load_panel(spark, data_dir), catalog.ROLLING_DEMAND)
+    return _keyed(spark, data_dir, catalog.ROLLING_DEMAND)
 
 
 def rolling_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moving statistics of each station's past energy and occupancy."""
-    return _keyed(load_panel(spark, data_dir), catalog.ROLLING_ENERGY)
+    return _keyed(spark, data_dir, catalog.ROLLING_ENERGY)
 
 
 def ewm_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exponentially smoothed levels of each station's past demand and energy."""
-    return _keyed(load_panel(spark, data_dir), catalog.SMOOTHED_LEVELS)
+    return _keyed(spark, data_dir, catalog.SMOOTHED_LEVELS)
 
 
 def expanding_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's means so far, over all hours and over those in the same calendar slot."""
-    return _keyed(load_panel(spark, data_dir), catalog.EXPANDING_MEANS)
+    return _keyed(spark, data_dir, catalog.EXPANDING_MEANS)
 
 
 def system_load_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,12 +58,12 @@ def system_load_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def momentum_ratio_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trends, differences and ratios between a station's last hours, day and week."""
-    return _keyed(load_panel(spark, data_dir), catalog.MOMENTUM)
+    return _keyed(spark, data_dir, catalog.MOMENTUM)
 
 
 def energy_interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Past energy times the calendar, per session and per occupied minute."""
-    return _keyed(load_panel(spark, data_dir), catalog.ENERGY_INTERACTIONS)
+    return _keyed(spark, data_dir, catalog.ENERGY_INTERACTIONS)
 
 
 def feature_table_core(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +78,7 @@ def feature_table_extended(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lag_alignment_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Whether the weekly lag really is the demand of exactly one week earlier."""
-    report = checkpoint(audit.lag_alignment(with_features(load_panel(spark, data_dir), catalog.SERIES_LAGS)))
+    report = checkpoint(audit.lag_alignment(_series_features(spark, data_dir, catalog.SERIES_LAGS)))
     ResultFolder(spark, output_dir).write_csv("lag_alignment_audit", report)
     return report
 

@@ -1,11 +1,12 @@
 """The tables of a data folder, and the stages that most queries start from."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plugcast.models.terms import Term, read_terms
-from plugcast.operators.cleaning import clean_sessions
-from plugcast.operators.panel import station_hour_panel
-from plugcast.plans.inputs import Network
+from plugcast.operators.cleaning import clean_sessions, fingerprinted_sessions
+from plugcast.operators.panel import busy_hours, station_hour_panel
+from plugcast.plans.inputs import Network, count_panel_rows, panel_with_room
 from plugcast.sources.tables import has_table, read_table
 
 SESSION_LOG = "charging_sessions"
@@ -33,6 +34,13 @@ def load_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_hour_panel(load_sessions(spark, data_dir))
 
 
+def load_panel_with_room(spark: SparkSession, data_dir: str, features: int) -> DataFrame:
+    """The lazy panel in tasks of bounded size. Copies cannot lengthen a series, so its rows are counted with them."""
+    log = load_log(spark, data_dir)
+    rows = count_panel_rows(fingerprinted_sessions(log), F.col("session_start"), F.col("session_end"))
+    return panel_with_room(busy_hours(clean_sessions(log)), rows, features)
+
+
 def load_network(spark: SparkSession, data_dir: str) -> Network:
     return Network(load_sessions(spark, data_dir))
 

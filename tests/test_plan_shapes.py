@@ -172,3 +172,18 @@ def test_rows_with_predicted_demand_are_stored_by_column(spark, plan_of):
     rows = studies.with_predicted_demand(examples, model).rows
     assert operators(plan_of(rows), "Scan parquet") == 1
     assert sorted(rows.collect()) == [(0, [0, 0], 0), (1, [1, 1], 1), (2, [2, 3], 3)]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        features.expanding_means,
+        features.ewm_features,
+        features.rolling_energy,
+        features.momentum_ratio_features,
+        features.rolling_demand,
+    ],
+)
+def test_series_feature_tasks_follow_the_rows_of_the_panel(spark, data_dir, plan_of, monkeypatch, query):
+    monkeypatch.setattr(inputs, "ROWS_PER_TASK", usage.station_hour_panel(spark, data_dir).count() / 10.5)
+    assert re.search(r"hashpartitioning\(station_name#\d+, location_name#\d+, 11\)", plan_of(query(spark, data_dir)))
