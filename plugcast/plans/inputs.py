@@ -21,6 +21,7 @@ from plugcast.operators.splits import TEST_SHARE, TemporalSplit, split_hours
 from plugcast.runtime import checkpoint
 
 CORE_BY_NAME = pick(CORE, sorted(CORE))
+EXAMPLE_COLUMNS = (*PANEL_KEY, HISTORY, DEMAND, ENERGY)
 
 # About 128 MB of doubles.
 VALUES_PER_TASK = 16_000_000
@@ -94,11 +95,13 @@ class Network:
 
     def examples(self, features: FeatureSet) -> Examples:
         """Every panel row with its targets and the given features. Nothing is stored."""
-        return Examples.assemble(self.feature_table(features), features, (*PANEL_KEY, HISTORY, DEMAND, ENERGY))
+        return Examples.assemble(self.feature_table(features), features, EXAMPLE_COLUMNS)
 
     def train_examples(self, features: FeatureSet) -> Examples:
-        """The train rows, for jobs that need their features only once."""
-        return self.examples(features).where(self.split.is_train)
+        """The train rows, for jobs that need their features only once. No feature looks ahead to the test hours."""
+        earlier = self.panel_with_room(len(features)).where(self.split.is_before_cutoff)
+        table = with_features(earlier, features, self.hourly)
+        return Examples.assemble(table, features, EXAMPLE_COLUMNS).where(self.split.is_train)
 
     def model_data(self, features: FeatureSet, rule: AuditRule, compact: bool = False) -> ModelData:
         """Compute and store the features of the train and test rows; `compact` spends time to save disk."""

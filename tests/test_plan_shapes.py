@@ -187,3 +187,11 @@ def test_rows_with_predicted_demand_are_stored_by_column(spark, plan_of):
 def test_series_feature_tasks_follow_the_rows_of_the_panel(spark, data_dir, plan_of, monkeypatch, query):
     monkeypatch.setattr(inputs, "ROWS_PER_TASK", usage.station_hour_panel(spark, data_dir).count() / 10.5)
     assert re.search(r"hashpartitioning\(station_name#\d+, location_name#\d+, 11\)", plan_of(query(spark, data_dir)))
+
+
+def test_train_features_are_not_computed_for_test_hours(spark, data_dir, plan_of):
+    network, wanted = load_network(spark, data_dir), catalog.pick(catalog.CORE, ["station_share_lag_24h"])
+    train = network.train_examples(wanted).rows
+    plan = plan_of(train)
+    assert re.search(r"Condition : .* < \d{4}-\d\d-\d\d", plan).start() < plan.index("lag(session_count")
+    assert sorted(train.collect()) == sorted(network.examples(wanted).where(network.split.is_train).rows.collect())
