@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plugcast.runtime import SEED, checkpoint
+from plugcast.runtime import SEED, checkpoint, lookup_table
 
 Order = Sequence[Column | str]
 
@@ -33,7 +33,8 @@ def with_rank(frame: DataFrame, order: Order, name: str, within: Sequence[str] =
         .agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"))
         .select("_group", "_range", (rows_so_far - F.col("_last")).alias("_shift"))
     )
-    return placed.join(shifts, ["_group", "_range"]).select(*frame.columns, F.expr(f"_place + _shift AS {name}"))
+    shifted = placed.join(lookup_table(shifts) if within else F.broadcast(shifts), ["_group", "_range"])
+    return shifted.select(*frame.columns, F.expr(f"_place + _shift AS {name}"))
 
 
 def top_rows(frame: DataFrame, order: Order, limit: int, rank_name: str) -> DataFrame:

@@ -17,7 +17,7 @@ from plugcast.features.examples import Examples
 from plugcast.models.fitted import Model, Scorer
 from plugcast.models.linear import Linear
 from plugcast.models.preparation import Categories, category_slots
-from plugcast.operators import cleaning, splits
+from plugcast.operators import cleaning, ranking, splits
 from plugcast.plans import inputs, studies
 from plugcast.queries import features, forecasts, reports, sessions, usage
 from plugcast.queries.tables import load_log, load_network
@@ -195,3 +195,12 @@ def test_train_features_are_not_computed_for_test_hours(spark, data_dir, plan_of
     plan = plan_of(train)
     assert re.search(r"Condition : .* < \d{4}-\d\d-\d\d", plan).start() < plan.index("lag(session_count")
     assert sorted(train.collect()) == sorted(network.examples(wanted).where(network.split.is_train).rows.collect())
+
+
+@pytest.mark.parametrize("within", [[], ["side"]])
+def test_ranked_rows_are_not_shuffled_again_after_their_sort(spark, plan_of, within):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    ranked = ranking.with_rank(session.range(100).withColumn("side", F.col("id") % 2), ["id"], "rank", within)
+    assert operators(plan_of(ranked), "BroadcastHashJoin") == 1
+    assert [row["rank"] for row in sorted(ranked.collect())] == [n // (1 + len(within)) + 1 for n in range(100)]
