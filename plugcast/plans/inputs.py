@@ -68,12 +68,13 @@ class ModelData:
 class Network:
     """The hourly history of a charging network, for jobs that read it more than once.
 
-    Only busy hours are stored. Idle ones are generated after the shuffle that readers need anyway.
+    Only busy hours are stored. Idle ones are generated after the shuffle that readers need anyway. The hours
+    of a series are stored side by side, so that its names compress to almost nothing in each of those shuffles.
     """
 
     def __init__(self, sessions: DataFrame, test_share: float = TEST_SHARE):
         self.spark, self.test_share = sessions.sparkSession, test_share
-        self.busy_hours = checkpoint(busy_hours(sessions))
+        self.busy_hours = checkpoint(busy_hours(sessions).sortWithinPartitions(*PANEL_KEY))
         self.panel_rows = count_panel_rows(self.busy_hours, F.col(HOUR), F.col(HOUR))
         self.panel = self.panel_with_room(0)
 

@@ -204,3 +204,9 @@ def test_ranked_rows_are_not_shuffled_again_after_their_sort(spark, plan_of, wit
     ranked = ranking.with_rank(session.range(100).withColumn("side", F.col("id") % 2), ["id"], "rank", within)
     assert operators(plan_of(ranked), "BroadcastHashJoin") == 1
     assert [row["rank"] for row in sorted(ranked.collect())] == [n // (1 + len(within)) + 1 for n in range(100)]
+
+
+def test_the_busy_hours_of_a_series_are_stored_side_by_side(spark, data_dir):
+    busy = load_network(spark, data_dir).busy_hours
+    keys = busy.select(F.spark_partition_id(), "station_name", "location_name", "hour_ts").collect()
+    assert keys and keys == sorted(keys)
