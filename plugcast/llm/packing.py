@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plugcast.operators.ranking import with_rank
-from plugcast.runtime import checkpoint, collect_at_most, small_table
+from plugcast.runtime import collect_at_most, lookup_table, small_table, stored
 
 # `copies` slots of one length, side by side from `first_offset`, in each of a run of equal sequences.
 SLOTS = "length long, first_rank long, last_rank long, copies long, first_sequence long, first_offset long"
@@ -26,22 +26,28 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = 2048) -> DataFrame:
     take their slots in the order of `doc_id` and `piece`, so the result does not depend on partitioning. A
     length that is null or outside 1 to `max_tokens` is an error. Repeated rows, null ids, other columns and empty
     tables follow the conventions of this package.
+
+    Only the keys are sorted. Other columns, such as token ids, are stored once, compressed, and joined to their places.
     """
-    rows = checkpoint(pieces.select("length", "doc_id", "piece", F.struct("*").alias("row")))
+    keys = ["length", "doc_id", "piece"]
+    number = F.monotonically_increasing_id().alias("number")
+    rows = stored(pieces.select(*keys, number, F.struct("*").alias("row")), "pieces")
     histogram = dict(collect_at_most(rows.groupBy("length").count(), max_tokens, "different lengths"))
     if not all(length is not None and 1 <= length <= max_tokens for length in histogram):
         raise ValueError(f"Every piece must have 1 to {max_tokens} tokens")
     slots = small_table(pieces.sparkSession, _slots(best_two_fit(histogram, max_tokens)), SLOTS)
-    return (
-        with_rank(rows, ["doc_id", "piece"], "rank", within=["length"])
+    places = (
+        with_rank(rows.select(*keys, "number"), ["doc_id", "piece"], "rank", within=["length"])
         .join(F.broadcast(slots), "length")
         .where("rank BETWEEN first_rank AND last_rank")
         .select(
-            *(F.col("row")[name].alias(name) for name in pieces.drop("sequence_id", "offset").columns),
+            "number",
             F.expr("first_sequence + (rank - first_rank) DIV copies AS sequence_id"),
             F.expr("first_offset + (rank - first_rank) % copies * length AS offset"),
         )
     )
+    own = (F.col("row")[name].alias(name) for name in pieces.drop("sequence_id", "offset").columns)
+    return rows.join(lookup_table(places, otherwise="shuffle_hash"), "number").select(*own, "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

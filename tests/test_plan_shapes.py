@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from plugcast import runtime
 from plugcast.features import catalog, table
 from plugcast.features.examples import Examples
+from plugcast.llm.packing import pack_pieces
 from plugcast.models.fitted import Model, Scorer
 from plugcast.models.linear import Linear
 from plugcast.models.preparation import Categories, category_slots
@@ -210,3 +211,15 @@ def test_the_busy_hours_of_a_series_are_stored_side_by_side(spark, data_dir):
     busy = load_network(spark, data_dir).busy_hours
     keys = busy.select(F.spark_partition_id(), "station_name", "location_name", "hour_ts").collect()
     assert keys and keys == sorted(keys)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, runtime.MAX_BROADCAST_BYTES])
+def test_packing_stores_the_content_of_pieces_only_once(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    noise = "unhex(array_join(transform(sequence(1, 100), n -> sha2(id || ' ' || n, 256)), '')) AS token_ids"
+    pieces = spark.range(300).selectExpr("nullif(id % 7, 0) AS doc_id", "0 AS piece", "800L AS length", noise)
+    packed, size = with_bytes_stored(spark, lambda: pack_pieces(pieces))
+    assert size < 1.2 * 300 * 3200
+    rows = packed.collect()
+    assert sorted(row["token_ids"] for row in rows) == sorted(row["token_ids"] for row in pieces.collect())
+    assert sorted(row[-2:] for row in rows) == [(sequence, offset) for sequence in range(150) for offset in (0, 800)]
