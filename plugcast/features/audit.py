@@ -4,17 +4,20 @@ import math
 from dataclasses import dataclass
 from functools import cached_property
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plugcast.columns import DEMAND, HOUR, PANEL_KEY, SERIES, require_columns
-from plugcast.features.examples import INPUTS, Examples
+from plugcast.features.examples import Examples
 from plugcast.features.naming import feature_family
-from plugcast.functions.cells import finite, is_finite
+from plugcast.functions.cells import is_finite
 from plugcast.functions.metrics import comparable
-from plugcast.functions.sketches import distinct_estimate, quantile_estimate
+from plugcast.functions.sketches import DISTINCT_PRECISION
+from plugcast.operators.partials import FAN_IN
+from plugcast.operators.quantiles import exact_quantiles, histograms
 from plugcast.operators.ranking import top_rows
-from plugcast.runtime import small_table
+from plugcast.runtime import checkpoint, small_table
 
 KEEP = "keep"
 
@@ -23,6 +26,8 @@ ROUNDING = 1e-12
 
 # Spark sorts all rows instead of hashing them once a task holds 128 groups of sketches.
 SKETCH_GROUPS = 96
+# So many evenly spaced values stand in for a chunk of rows, which moves a rank by less than 0.8% of the rows.
+LANDMARKS = 128
 
 
 @dataclass(frozen=True)
@@ -87,24 +92,43 @@ def _feature_names(examples: Examples) -> DataFrame:
     return small_table(examples.rows.sparkSession, enumerate(examples.features), "group int, feature string")
 
 
-def approximate_statistics(examples: Examples) -> DataFrame:
-    """Each feature's value count, median and distinct count at six decimals, from one pass of sketches."""
-    offsets = range(0, len(examples.features), SKETCH_GROUPS)
-    plain = examples.rows.withColumn(INPUTS, examples.inputs)
-    side_by_side = plain.withColumn("place", F.explode(F.lit(list(range(SKETCH_GROUPS)))))
-    values = side_by_side.select(
-        "place", *(finite(F.get(INPUTS, F.col("place") + offset)).alias(f"value{offset}") for offset in offsets)
-    )
+def _condensed(values: np.ndarray) -> list[tuple]:
+    """The landmarks of some values, how many values each stands for, and the distinct values in millionths."""
+    values, count = np.sort(values), min(len(values), LANDMARKS)
+    cuts, rounded = np.arange(count + 1) * len(values) // count, np.rint(values * 1e6) + 0.0
+    return [(values[(cuts[:-1] + cuts[1:]) // 2], np.diff(cuts), rounded[np.r_[True, rounded[1:] > rounded[:-1]]])]
 
-    def estimates(offset: int) -> str:
-        value = f"value{offset}"
-        digest = f"IF({value} IS NULL, NULL, xxhash64(rint({value} * 1e6) + 0D))"
-        return f"""struct(place + {offset} AS group, count({value}) AS value_count,
-            {quantile_estimate(value, 0.5)} AS approx_median, {distinct_estimate(digest)} AS approx_distinct)"""
 
-    found = values.groupBy("place").agg(F.expr(f"array({', '.join(map(estimates, offsets))}) AS found"))
-    named = _feature_names(examples).join(found.select(F.inline("found")), "group", "left").drop("group")
-    return named.fillna(0, ["value_count", "approx_distinct"])
+def approximate_statistics(examples: Examples) -> DataFrame:
+    """Each feature's value count, median and distinct count at six decimals, from one pass over the rows.
+
+    Tasks condense their rows first: the sketches see a value once per chunk, and the median is that of the landmarks.
+    """
+    chunks = examples.vectors().per_group(_condensed, "value array<double>, copies array<long>, rounded array<double>")
+    values = chunks.select("*", F.posexplode("rounded")).selectExpr(
+        "group", "xxhash64(col) AS digest", "IF(pos = 0, struct(group, value, copies), NULL) AS landmarks"
+    )
+    sketches = (
+        f"hll_sketch_agg(IF(group DIV {SKETCH_GROUPS} = {layer}, digest, NULL), {DISTINCT_PRECISION})"
+        for layer in range(len(examples.features) // SKETCH_GROUPS + 1)
+    )
+    placed = values.selectExpr("*", f"group % {SKETCH_GROUPS} AS place", f"spark_partition_id() DIV {FAN_IN} AS branch")
+    summaries = checkpoint(
+        placed.groupBy("place", "branch").agg(
+            F.expr(f"array({', '.join(sketches)}) AS sketches"), F.collect_list("landmarks").alias("landmarks")
+        )
+    )
+    by_feature = summaries.select("place", F.posexplode("sketches")).groupBy(F.expr(f"place + pos * {SKETCH_GROUPS}"))
+    distinct = dict(by_feature.agg(F.expr("hll_sketch_estimate(hll_union_agg(col))")).collect())
+    landmarks = summaries.selectExpr("inline(landmarks)").selectExpr("group", "inline(arrays_zip(value, copies))")
+    coarse = histograms(landmarks)
+    medians = exact_quantiles(landmarks, [0.5], coarse)
+    rows = [
+        (name, coarse[at].total, medians[at][0], distinct[at]) if at in coarse else (name, 0, None, 0)
+        for at, name in enumerate(examples.features)
+    ]
+    schema = "feature string, value_count long, approx_median double, approx_distinct long"
+    return small_table(examples.rows.sparkSession, rows, schema)
 
 
 def target_correlation(examples: Examples, target: str = DEMAND, min_pairs: int = 11) -> DataFrame:

@@ -63,3 +63,10 @@ def test_one_pass_counts_the_rows_and_the_values(packed, numbers):
     assert found == {name: (column.count(), column.min(), column.max()) for name, column in numbers.items()}
     with patch.object(type(packed.rows), "count", side_effect=AssertionError):
         assert packed.count == ROWS
+
+
+def test_estimates_from_condensed_chunks_keep_their_bounds(packed, numbers):
+    for name, count, median, distinct in audit.approximate_statistics(packed).collect():
+        values = numbers[name].dropna()
+        assert count == len(values) and (values < median).mean() <= 0.51 and (values <= median).mean() >= 0.49
+        assert distinct == pytest.approx(values.round(6).nunique(), rel=0.05)
