@@ -9,13 +9,15 @@ from threading import Lock
 from typing import TypeVar
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plugcast.columns import SERIES
 from plugcast.features.examples import INPUTS, Examples
-from plugcast.functions.arrays import array_literal, double_sql
-from plugcast.functions.cells import finite, is_finite
+from plugcast.functions.arrays import double_sql, to_matrix
+from plugcast.functions.cells import is_finite
+from plugcast.operators.partials import PartialSums
 from plugcast.operators.quantiles import Histogram, exact_quantile, exact_quantiles, histograms, merged
 from plugcast.operators.ranking import with_rank
 from plugcast.runtime import checkpoint, concurrently, may_broadcast, small_table
@@ -42,19 +44,27 @@ class Preparation:
     def fills(self) -> np.ndarray:
         """The exact median of each feature."""
         coarse = {at: self.train.histograms[name] for name, at in zip(self.features, self.positions)}
-        medians = exact_quantiles(self.train.values(), [0.5], coarse)
-        return np.array([medians[at][0] for at in self.positions])
+        medians = self.train.vectors().medians(coarse)
+        return np.array([medians[at] for at in self.positions])
 
     @cached_property
     def scales(self) -> list[tuple[float, float]]:
-        """Mean and population deviation of each filled feature; a deviation of 0 becomes 1."""
-        fills = np.zeros(len(self.train.features))
-        fills[self.positions] = self.fills
-        values = self.train.rows.select(F.posexplode(self.train.inputs).alias("position", "value"))
-        filled = F.coalesce(finite(F.col("value")), array_literal(fills)[F.col("position")])
-        moments = values.select("position", filled.alias("value")).groupBy("position")
-        found = {at: (mean, sd or 1.0) for at, mean, sd in moments.agg(F.avg("value"), F.stddev_pop("value")).collect()}
-        return [found[at] for at in self.positions]
+        """Mean and population deviation of each filled feature; a deviation of 0 becomes 1.
+
+        Values are measured from the median, which lies within one deviation of the mean, so no precision is lost.
+        """
+        if not self.features:
+            return []
+        positions, fills = self.positions, self.fills
+
+        def summarize(batch: pa.RecordBatch) -> np.ndarray:
+            gaps = to_matrix(batch[INPUTS]).take(positions, axis=1) - fills
+            gaps[~np.isfinite(gaps)] = 0
+            return np.array([gaps.sum(axis=0), np.einsum("ij,ij->j", gaps, gaps)])
+
+        shifts, squares = PartialSums(self.train.rows.select(INPUTS)).of(summarize).reshape(2, -1) / self.train.count
+        spreads = np.sqrt(np.maximum(squares - shifts**2, 0))
+        return [(float(center), float(spread) or 1.0) for center, spread in zip(fills + shifts, spreads)]
 
     def statistics(self) -> DataFrame:
         """One row per feature with its fill value, how often that is needed, its centre and its spread."""
@@ -66,7 +76,7 @@ class Preparation:
         return small_table(self.train.rows.sparkSession, rows, schema)
 
     def standardized(self, examples: Examples) -> Column:
-        """The filled, centred and scaled features of `examples`, as an array."""
+        """The filled, centred and scaled features of `examples`, which must not be packed, as an array."""
         values = (
             f"(IF(abs({INPUTS}[{at}]) < double('inf'), {INPUTS}[{at}], {double_sql(fill)}) - {double_sql(center)})"
             f" * {double_sql(1 / spread)}"

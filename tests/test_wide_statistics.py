@@ -70,3 +70,9 @@ def test_estimates_from_condensed_chunks_keep_their_bounds(packed, numbers):
         values = numbers[name].dropna()
         assert count == len(values) and (values < median).mean() <= 0.51 and (values <= median).mean() >= 0.49
         assert distinct == pytest.approx(values.round(6).nunique(), rel=0.05)
+
+
+def test_scales_keep_their_precision_far_from_zero(packed, numbers):
+    filled = numbers.fillna(numbers.median())
+    expected = np.transpose([filled.mean(), filled.std(ddof=0)])
+    np.testing.assert_allclose(Preparation(packed, numbers).scales, expected, rtol=1e-12)
