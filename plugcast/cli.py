@@ -72,7 +72,7 @@ def merge_panel(spark: SparkSession, arguments: argparse.Namespace, results: Res
 def report_usage(spark: SparkSession, arguments: argparse.Namespace, results: ResultFolder) -> DataFrame:
     """Write the exploration report on network usage."""
     log = CleanedLog(_log(spark, arguments))
-    return usage_report(log, Network(log.sessions), results)
+    return usage_report(log, Network(log.sessions, session_count=log.session_count), results)
 
 
 def train(spark: SparkSession, arguments: argparse.Namespace, results: ResultFolder) -> DataFrame:
