@@ -76,3 +76,8 @@ def test_scales_keep_their_precision_far_from_zero(packed, numbers):
     filled = numbers.fillna(numbers.median())
     expected = np.transpose([filled.mean(), filled.std(ddof=0)])
     np.testing.assert_allclose(Preparation(packed, numbers).scales, expected, rtol=1e-12)
+
+
+def test_distinct_counts_are_exact_over_several_hands(packed, numbers):
+    found = audit.FeatureAudit(packed, audit.STUDY_RULE).table().select("feature", "n_unique")
+    assert dict(found.collect()) == {name: len(set(column.dropna())) for name, column in numbers.items()}
