@@ -81,3 +81,11 @@ def test_scales_keep_their_precision_far_from_zero(packed, numbers):
 def test_distinct_counts_are_exact_over_several_hands(packed, numbers):
     found = audit.FeatureAudit(packed, audit.STUDY_RULE).table().select("feature", "n_unique")
     assert dict(found.collect()) == {name: len(set(column.dropna())) for name, column in numbers.items()}
+
+
+def test_every_fold_gets_its_exact_medians_from_one_reading_of_the_rows(packed, numbers):
+    ends, read = (1001, 4000), tallies.Vectors._per_chunk
+    with patch.object(tallies.Vectors, "_per_chunk", autospec=True, side_effect=read) as passes:
+        training = Training(packed, numbers, "number", [F.col("number") < end for end in ends])
+    np.testing.assert_allclose(training.fills, [numbers[:end].median() for end in (*ends, ROWS)], rtol=1e-15)
+    assert (training.row_counts, passes.call_count) == ([*ends, ROWS], 2)
