@@ -38,7 +38,7 @@ def load_panel_with_room(spark: SparkSession, data_dir: str, features: int) -> D
     """The lazy panel in tasks of bounded size. Copies cannot lengthen a series, so its rows are counted with them."""
     log = load_log(spark, data_dir)
     rows = count_panel_rows(fingerprinted_sessions(log), F.col("session_start"), F.col("session_end"))
-    return panel_with_room(busy_hours(clean_sessions(log)), rows, features)
+    return panel_with_room(busy_hours(clean_sessions(log), log.count()), rows, features)
 
 
 def load_network(spark: SparkSession, data_dir: str) -> Network:

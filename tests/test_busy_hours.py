@@ -28,3 +28,9 @@ def test_sessions_that_span_days_count_once_in_each_hour(spark):
 def test_feature_tables_shuffle_sessions_into_tasks_of_bounded_size(spark, data_dir, monkeypatch):
     monkeypatch.setattr(panel, "SESSIONS_PER_TASK", tables.load_log(spark, data_dir).count() / 6.5)
     assert tables.load_network(spark, data_dir).busy_hours.rdd.getNumPartitions() == 7
+
+
+def test_series_features_shuffle_sessions_rather_than_their_hours(spark, data_dir, capsys, monkeypatch):
+    monkeypatch.setattr(panel, "SESSIONS_PER_TASK", tables.load_log(spark, data_dir).count() / 6.5)
+    features.rolling_energy(spark, data_dir).explain()
+    assert re.search(r"hashpartitioning\(station_name#\d+, location_name#\d+, day#\d+, 7\)", capsys.readouterr().out)
