@@ -40,7 +40,8 @@ def refresh_forecast(
     """
     cleaned = CleanedLog(log)
     results.write_json("cleaning_report", cleaned.report)
-    forecast = recursive_forecast(Network(cleaned.sessions).panel, model, CORE, horizon)
+    network = Network(cleaned.sessions, session_count=cleaned.session_count)
+    forecast = recursive_forecast(network.panel, model, CORE, horizon)
     new_run = results.write_parquet("new_forecast_run", as_next_run(forecast, earlier_runs))
     served = ServedForecast(results.spark, results.path_of("served_forecast"))
     all_runs = earlier_runs.select(new_run.columns).union(new_run)

@@ -34,3 +34,10 @@ def test_series_features_shuffle_sessions_rather_than_their_hours(spark, data_di
     monkeypatch.setattr(panel, "SESSIONS_PER_TASK", tables.load_log(spark, data_dir).count() / 6.5)
     features.rolling_energy(spark, data_dir).explain()
     assert re.search(r"hashpartitioning\(station_name#\d+, location_name#\d+, day#\d+, 7\)", capsys.readouterr().out)
+
+
+def test_the_forecast_refresh_sizes_its_tasks_by_the_sessions_of_all_sources(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(inputs, "busy_hours", Mock(wraps=panel.busy_hours))
+    runs.forecast_refresh_run(spark, data_dir)
+    sessions, count = inputs.busy_hours.call_args.args
+    assert count == sessions.count()
