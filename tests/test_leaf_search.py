@@ -5,6 +5,7 @@ from unittest.mock import patch
 import numpy as np
 
 from plugcast.models import trees
+from plugcast.models.fitted import Predictor
 
 
 def random_splits(random: np.random.Generator) -> np.ndarray:
@@ -27,3 +28,17 @@ def test_each_range_is_tested_once_for_all_trees():
     with patch.object(trees, "_in_range", wraps=trees._in_range) as tested:
         np.testing.assert_array_equal(trees.find_leaves(splits, bins), expected)
     assert tested.call_count == len(np.unique(splits[:, :, 1:].reshape(-1, 3), axis=0))
+
+
+def test_a_rearranged_input_has_only_its_own_splits_tested_again():
+    random = np.random.default_rng(1)
+    edges, values = np.tile([0.5, 1.5, 2.5], (3, 1)), random.integers(-9, 9, (5, 255)).astype(float)
+    ensemble = trees.TreeEnsemble(edges, 1, random_splits(random), values, 0.5, False)
+    inputs = random.integers(-1, 4, (5, 501)).astype(float)
+    swaps = [(row, random.permutation(501)) for row in range(5) for _ in range(2)]
+    variants, expected = ensemble.predict_variants(inputs, swaps), Predictor.predict_variants(ensemble, inputs, swaps)
+    np.testing.assert_array_equal(next(variants), next(expected))
+    for row, _ in swaps[1:]:
+        with patch.object(trees, "_in_range", wraps=trees._in_range) as tested:
+            np.testing.assert_array_equal(next(variants), next(expected))
+        assert {call.args[1] for call in tested.call_args_list} == {row}
