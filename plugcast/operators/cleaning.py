@@ -1,5 +1,6 @@
 """From raw text cells to clean sessions, with an account of every row that is dropped."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,6 +34,12 @@ FINGERPRINT = "fingerprint"
 RESERVED_NAMES = (*CLEAN_COLUMNS, *IDENTITY, "midnight", "clock_end", "copies", "reject_reason")
 COPIES_PER_TASK = 1_000_000
 
+# A task that looks for copies holds all its distinct rows.
+COMPARED_ROWS_PER_TASK = 100_000
+# Rows are dealt to those tasks in lots. A lot has all rows of some station-days.
+STATION_DAY = (*SERIES, "session_date")
+LOTS_PER_TASK = 64
+
 
 def further_columns(log: DataFrame) -> list[str]:
     """The columns of a log beyond the 15 known cells."""
@@ -62,13 +69,23 @@ def comparable_cells(cells: DataFrame) -> DataFrame:
     return numbers.withColumns({text: F.expr(f"IF({name} IS NULL, {text}, NULL)") for name, text in UNREADABLE.items()})
 
 
-def distinct_rows(log: DataFrame, further: Sequence[str] = ()) -> DataFrame:
+def distinct_rows(log: DataFrame, further: Sequence[str] = (), row_count: int | None = None) -> DataFrame:
     """One row per set of equal raw rows, with their number in `copies`. `further` cells must be equal too.
 
-    Copies collapse before the shuffle, so one row repeated any number of times causes no skew.
+    Copies collapse before the shuffle, so one row repeated any number of times causes no skew. For that, a task
+    holds all the rows that it reads. Given the rough `row_count` of a large log, only the rows of crowded lots take
+    that way, and the others go straight to tasks of bounded size. Finding the lots costs a scan of three columns.
     """
-    identity = [*IDENTITY, *(present(name).alias(name) for name in further)]
-    return comparable_cells(raw_cells(log, further)).groupBy(*identity).agg(F.count("*").alias("copies"))
+    others = [present(name).alias(name) for name in further]
+    cells = comparable_cells(raw_cells(log, further)).select(*IDENTITY, *others)
+    identity, copies = [quoted(name) for name in cells.columns], F.count("*").alias("copies")
+    if row_count is None or row_count <= COMPARED_ROWS_PER_TASK:
+        return cells.groupBy(*identity).agg(copies)
+    tasks = max(log.sparkSession.sparkContext.defaultParallelism, math.ceil(row_count / COMPARED_ROWS_PER_TASK))
+    lot = F.pmod(F.hash(*STATION_DAY), F.lit(tasks * LOTS_PER_TASK))
+    crowded = [row[0] for row in cells.groupBy(lot).count().where(F.col("count") > COMPARED_ROWS_PER_TASK).collect()]
+    dealt = cells.where(~lot.isin(crowded)).repartition(tasks, *STATION_DAY).groupBy(*identity).agg(copies)
+    return dealt.union(cells.where(lot.isin(crowded)).groupBy(*identity).agg(copies)) if crowded else dealt
 
 
 def _parsed(cells: DataFrame) -> DataFrame:
@@ -117,9 +134,10 @@ def parse_sessions(log: DataFrame) -> DataFrame:
     return _parsed(comparable_cells(raw_cells(log))).select(*PARSED_COLUMNS)
 
 
-def judge_sessions(log: DataFrame, further: Sequence[str] = ()) -> DataFrame:
+def judge_sessions(log: DataFrame, further: Sequence[str] = (), row_count: int | None = None) -> DataFrame:
     """The distinct rows of a log, parsed, with `copies` and `reject_reason`."""
-    return _judged(distinct_rows(log, further)).select(*CLEAN_COLUMNS, *map(quoted, further), "copies", "reject_reason")
+    judged = _judged(distinct_rows(log, further, row_count))
+    return judged.select(*CLEAN_COLUMNS, *map(quoted, further), "copies", "reject_reason")
 
 
 def sound_sessions(judged: DataFrame) -> DataFrame:
@@ -127,9 +145,9 @@ def sound_sessions(judged: DataFrame) -> DataFrame:
     return judged.where("reject_reason IS NULL").drop("copies", "reject_reason")
 
 
-def clean_sessions(log: DataFrame) -> DataFrame:
-    """The sessions of a log without repeated, incomplete and impossible ones."""
-    return sound_sessions(judge_sessions(log))
+def clean_sessions(log: DataFrame, row_count: int | None = None) -> DataFrame:
+    """The sessions of a log without repeated, incomplete and impossible ones. A rough `row_count` sizes the tasks."""
+    return sound_sessions(judge_sessions(log, row_count=row_count))
 
 
 def _with_fingerprint(cells: DataFrame) -> DataFrame:

@@ -26,7 +26,8 @@ def load_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_sessions(load_log(spark, data_dir))
+    log = load_log(spark, data_dir)
+    return clean_sessions(log, log.count())
 
 
 def load_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,11 +39,14 @@ def load_panel_with_room(spark: SparkSession, data_dir: str, features: int) -> D
     """The lazy panel in tasks of bounded size. Copies cannot lengthen a series, so its rows are counted with them."""
     log = load_log(spark, data_dir)
     rows = count_panel_rows(fingerprinted_sessions(log), F.col("session_start"), F.col("session_end"))
-    return panel_with_room(busy_hours(clean_sessions(log), log.count()), rows, features)
+    count = log.count()
+    return panel_with_room(busy_hours(clean_sessions(log, count), count), rows, features)
 
 
 def load_network(spark: SparkSession, data_dir: str) -> Network:
-    return Network(load_sessions(spark, data_dir), session_count=load_log(spark, data_dir).count())
+    log = load_log(spark, data_dir)
+    count = log.count()
+    return Network(clean_sessions(log, count), session_count=count)
 
 
 def load_terms(spark: SparkSession, data_dir: str) -> list[Term]:
