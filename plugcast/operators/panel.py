@@ -77,6 +77,9 @@ def busy_hours(sessions: DataFrame, session_count: int | None = None) -> DataFra
     else:
         tasks = max(sessions.sparkSession.sparkContext.defaultParallelism, math.ceil(session_count / SESSIONS_PER_TASK))
         days = F.expr("explode(sequence(unix_date(date(session_start)), unix_date(date(session_end))))")
+        if session_count > SESSIONS_PER_TASK:
+            # Side by side, the sessions of a station-day repeat their names and times, which the shuffle compresses.
+            sessions = sessions.sortWithinPartitions(F.xxhash64(*SERIES, F.to_date("session_start")))
         hours = session_hours(sessions.withColumn("day", days).repartition(tasks, *SERIES, "day"), "day")
         station_hours = hours.where(f"unix_date(date({HOUR})) = day").groupBy(*PANEL_KEY, "day")
     return station_hours.agg(
