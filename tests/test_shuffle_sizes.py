@@ -1,6 +1,9 @@
 """What the feature tables of a network shuffle on their way."""
 
+from pyspark.sql import functions as F
+
 from plugcast.operators import panel
+from plugcast.plans import inputs
 
 
 def stays(spark, count: int):
@@ -23,3 +26,13 @@ def test_many_sessions_are_shuffled_side_by_side_with_those_of_their_station_day
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == 1 and "Sort [xxhash64(station_name" in plan.partition("Exchange")[2]
     assert sorted(map(str, busy.collect())) == sorted(map(str, panel.busy_hours(stays(spark, 60)).collect()))
+
+
+def test_network_totals_need_no_shuffle_by_series(spark, capsys, monkeypatch):
+    network = inputs.Network(stays(spark, 60))
+    monkeypatch.setattr(inputs, "checkpoint", lambda frame: frame)
+    network.hourly.explain()
+    assert "Exchange hashpartitioning(station_name" not in capsys.readouterr().out
+    expected = panel.network_load(network.panel, F.max("history_hours").alias("history_hours"))
+    assert network.hourly.dtypes == expected.dtypes
+    assert sorted(network.hourly.collect()) == sorted(expected.collect())
