@@ -14,7 +14,7 @@ from plugcast.sources.results import ResultFolder
 
 def ingest_log(log: DataFrame, results: ResultFolder, further: Sequence[str] = ()) -> DataFrame:
     """Publish `clean_sessions` and `cleaning_report`, and return the stored sessions."""
-    cleaned = CleanedLog(log, further)
+    cleaned = CleanedLog(log, further, log.count())
     results.write_json("cleaning_report", cleaned.report)
     return results.write_parquet("clean_sessions", cleaned.sessions)
 

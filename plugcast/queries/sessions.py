@@ -53,7 +53,8 @@ def rejected_sessions(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def cleaning_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How many raw rows each step of cleaning removes, and what is left."""
-    report = checkpoint(cleaning.cleaning_report(cleaning.judge_sessions(load_log(spark, data_dir))))
+    log = load_log(spark, data_dir)
+    report = checkpoint(cleaning.cleaning_report(cleaning.judge_sessions(log, row_count=log.count())))
     ResultFolder(spark, output_dir).write_json("cleaning_report", report)
     return report
 

@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from plugcast.operators import cleaning
+from plugcast.plans.inputs import CleanedLog
 from plugcast.queries import features
 from tests.samples import commuter_sessions, make_log
 
@@ -30,3 +32,12 @@ def test_no_task_holds_the_rows_that_it_reads_from_the_log(spark, tmp_path, caps
     reading = capsys.readouterr().out.rpartition("Exchange ")[2]
     assert re.match(r"hashpartitioning\(station_name#\d+, location_name#\d+, session_date#\d+, 5\)", reading)
     assert "Aggregate" not in reading and "Sort" not in reading
+
+
+def test_jobs_clean_a_log_with_further_columns_in_bounded_tasks(spark, monkeypatch):
+    rows = commuter_sessions(days=6)
+    log = make_log(spark, rows).withColumn("fee.net", F.explode(F.lit(["1", "NA", "n/a"])))
+    monkeypatch.setattr(cleaning, "COMPARED_ROWS_PER_TASK", 3 * len(rows) / 3.5)
+    judged = CleanedLog(log, ["fee.net"], 3 * len(rows)).judged
+    assert judged.rdd.getNumPartitions() == 4
+    assert sorted(map(str, judged.collect())) == sorted(map(str, CleanedLog(log, ["fee.net"]).judged.collect()))
